@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netsift.plans import access
+from netsift.plans import access, cli
+from netsift.sources import captures
 from netsift.sources.tables import read_table
 
 # Audit window and site of the access reports.
@@ -68,3 +69,82 @@ def unknown_endpoints_by_switch(spark: SparkSession, base_dir: str) -> DataFrame
 
 def auth_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return access.ingest_flags(_t(spark, base_dir, "auth_log"))
+
+
+# --- saved command output -------------------------------------------------
+
+def capture_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return captures.capture_lines(captures.unique_captures(_t(spark, base_dir, "cli_captures")))
+
+
+def latest_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return captures.latest_captures(_t(spark, base_dir, "cli_captures"))
+
+
+def screen_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return captures.screen_captures(_t(spark, base_dir, "cli_captures"))
+
+
+def config_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.config_blocks(_t(spark, base_dir, "cli_captures"))
+
+
+def svi_helpers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.svi_helpers(_t(spark, base_dir, "cli_captures"))
+
+
+def connected_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.connected_routes(_t(spark, base_dir, "cli_captures"))
+
+
+def cdp_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.cdp_neighbors(_t(spark, base_dir, "cli_captures"))
+
+
+def interface_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.interface_status(_t(spark, base_dir, "cli_captures"))
+
+
+def mac_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.mac_table_rows(_t(spark, base_dir, "cli_captures"))
+
+
+def sorted_mac_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.sorted_mac_table(_t(spark, base_dir, "cli_captures"))
+
+
+def vlan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.vlan_table(_t(spark, base_dir, "cli_captures"))
+
+
+def memory_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.memory_usage(_t(spark, base_dir, "cli_captures"))
+
+
+def tracked_ips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.tracked_ips(_t(spark, base_dir, "cli_captures"))
+
+
+def ptr_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.ptr_records(_t(spark, base_dir, "cli_captures"))
+
+
+def device_serials(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.device_serials(_t(spark, base_dir, "cli_captures"))
+
+
+def extract_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.extract_records(_t(spark, base_dir, "cli_captures"), cli.BRIEF, cli.BRIEF_ROW,
+                               cli.BRIEF_FIELDS)
+
+
+def template_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.template_inventory(_t(spark, base_dir, "cli_captures"))
+
+
+def interface_netmasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.interface_netmasks(_t(spark, base_dir, "cli_captures"))
+
+
+def device_config_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cli.device_config_archive(_t(spark, base_dir, "cli_captures"))
