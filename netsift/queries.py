@@ -8,11 +8,17 @@ Report parameters are the documented defaults of each report.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from netsift.plans import access, cli
+from netsift.plans import access, changes, cli, dhcp, endpoints, inventory, ledger, probes
 from netsift.sources import captures
+from netsift.session import scratch_path
 from netsift.sources.tables import read_table
+from netsift.streaming import jobs as streams
 
 # Audit window and site of the access reports.
 AUDIT_AS_OF = "2026-12-01 00:00:00"
@@ -148,3 +154,242 @@ def interface_netmasks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_config_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return cli.device_config_archive(_t(spark, base_dir, "cli_captures"))
+
+
+# --- DHCP relays ----------------------------------------------------------
+
+def relay_interfaces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dhcp.relay_interfaces(_t(spark, base_dir, "cli_captures"))
+
+
+def subnet_dhcp(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dhcp.subnet_dhcp(relay_interfaces(spark, base_dir), _t(spark, base_dir, "dhcp_networks"))
+
+
+def dhcp_relay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dhcp.dhcp_relay_report(relay_interfaces(spark, base_dir), subnet_dhcp(spark, base_dir))
+
+
+def relay_subnets_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dhcp.relay_subnets_missing(relay_interfaces(spark, base_dir),
+                                      _t(spark, base_dir, "dhcp_networks"))
+
+
+def screen_subnets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dhcp.screen_subnets(_t(spark, base_dir, "input_files"))
+
+
+# --- MAC ledger -----------------------------------------------------------
+
+def mac_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.mac_baseline(_t(spark, base_dir, "cli_captures"))
+
+
+def new_macs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.new_macs(_t(spark, base_dir, "cli_captures"))
+
+
+def mac_port_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.mac_port_moves(_t(spark, base_dir, "cli_captures"))
+
+
+def endpoint_locator(spark: SparkSession, base_dir: str) -> DataFrame:
+    caps = _t(spark, base_dir, "cli_captures")
+    return ledger.endpoint_locator(caps, cli.ptr_records(caps), active_assets(spark, base_dir))
+
+
+def ledger_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    full = ledger.full_ledger(_t(spark, base_dir, "cli_captures"))
+    return ledger.migrate_ledger(full, ledger.swap_pairs(_t(spark, base_dir, "input_files")))
+
+
+# --- console-server inventory and API responses ---------------------------
+
+CATALOG_USERNAME = "netops"
+CATALOG_ROOT = "Consoles"
+FLATTEN_ENDPOINT = "ports"
+
+
+def node_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.node_records(_t(spark, base_dir, "console_nodes"))
+
+
+def oob_assets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.oob_assets(_t(spark, base_dir, "cmdb_ci"))
+
+
+def node_status_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.node_status_age(_t(spark, base_dir, "console_nodes"))
+
+
+def support_group_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.support_group_codes(_t(spark, base_dir, "cmdb_ci"))
+
+
+def node_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.node_inventory(_t(spark, base_dir, "console_nodes"), oob_assets(spark, base_dir),
+                                    cli.ptr_records(_t(spark, base_dir, "cli_captures")))
+
+
+def session_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.session_catalog(node_inventory(spark, base_dir), oob_assets(spark, base_dir),
+                                     CATALOG_USERNAME, CATALOG_ROOT)
+
+
+def inventory_source_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.inventory_source_mismatch(_t(spark, base_dir, "console_nodes"),
+                                               oob_assets(spark, base_dir))
+
+
+def snmp_firewall_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.snmp_firewall_audit(_t(spark, base_dir, "api_responses"))
+
+
+def api_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.api_flatten(_t(spark, base_dir, "api_responses"), FLATTEN_ENDPOINT)
+
+
+def json_key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.json_key_discovery(_t(spark, base_dir, "api_responses"))
+
+
+def api_report_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide per-device reports of every endpoint, unioned with columns aligned by name.
+
+    The column names of each endpoint are its discovered keys in first-seen
+    order: one small list per endpoint, bounded by the response schema.
+    """
+    responses = _t(spark, base_dir, "api_responses")
+    keys = inventory.json_key_discovery(responses).orderBy("endpoint", "pos").collect()
+    by_endpoint: dict[str, list[str]] = {}
+    for row in keys:
+        by_endpoint.setdefault(row["endpoint"], []).append(row["key"])
+    reports = [inventory.api_report(responses, ep, cols).withColumn("endpoint", F.lit(ep))
+               for ep, cols in sorted(by_endpoint.items())]
+    if not reports:
+        return spark.createDataFrame([], "Device string, response_id bigint, record_no int, endpoint string")
+    return inventory.union_reports(*reports)
+
+
+# --- endpoint export ------------------------------------------------------
+
+def vlan_endpoint_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return endpoints.vlan_endpoint_report(_t(spark, base_dir, "switch_endpoints"),
+                                          cli.ptr_records(_t(spark, base_dir, "cli_captures")))
+
+
+def distinct_endpoint_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return endpoints.distinct_endpoint_rows(_t(spark, base_dir, "switch_endpoints"))
+
+
+def endpoint_vlans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return endpoints.endpoint_vlans(_t(spark, base_dir, "switch_endpoints"))
+
+
+def endpoint_mac_formats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return endpoints.endpoint_mac_formats(_t(spark, base_dir, "switch_endpoints"))
+
+
+def address_octets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return endpoints.address_octets(_t(spark, base_dir, "switch_endpoints"))
+
+
+# --- configuration changes ------------------------------------------------
+
+def host_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.host_lists(_t(spark, base_dir, "input_files"))
+
+
+def command_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.command_plan(_t(spark, base_dir, "input_files"))
+
+
+def render_config_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.render_config_bundle(command_plan(spark, base_dir))
+
+
+def split_config_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.split_config_bundle(_t(spark, base_dir, "config_bundles"))
+
+
+def change_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.change_status(_t(spark, base_dir, "push_transcripts"))
+
+
+def rollout_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.rollout_progress(_t(spark, base_dir, "push_transcripts"))
+
+
+def startup_config_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.startup_config_assignment(device_serials(spark, base_dir),
+                                             _t(spark, base_dir, "input_files"))
+
+
+# --- reachability ---------------------------------------------------------
+
+PROBE_THRESHOLD_MS = 100.0
+SUMMARY_EVERY = 100
+COOLDOWN_S = 10.0
+RETRIES = 3
+
+
+def probe_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.classify_probes(_t(spark, base_dir, "ping_results"))
+
+
+def probe_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.probe_summary(probe_classification(spark, base_dir), PROBE_THRESHOLD_MS)
+
+
+def running_probe_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.running_probe_summary(probe_classification(spark, base_dir), SUMMARY_EVERY,
+                                        PROBE_THRESHOLD_MS)
+
+
+def probe_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.probe_alerts(probe_classification(spark, base_dir), PROBE_THRESHOLD_MS)
+
+
+def diagnostic_triggers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.diagnostic_triggers(probe_alerts(spark, base_dir), COOLDOWN_S)
+
+
+def retry_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.retry_history(probe_classification(spark, base_dir), RETRIES)
+
+
+def alert_log_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.alert_log_by_day(probe_alerts(spark, base_dir)).drop("line")
+
+
+# --- streaming forms ------------------------------------------------------
+# Each runs its stream over everything available, into a fresh folder under
+# the session's checkpoint folder, and returns what the sink then holds.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(run, "sink"), os.path.join(run, "checkpoint")
+
+
+def stream_probe_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "stream_probe_alerts")
+    streams.run_probe_alerts(spark, base_dir, sink, ckpt, PROBE_THRESHOLD_MS)
+    return streams.probe_alerts_result(spark, sink)
+
+
+def stream_probe_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "stream_probe_summary")
+    streams.run_probe_summary(spark, base_dir, sink, ckpt, PROBE_THRESHOLD_MS)
+    return streams.probe_summary_result(spark, sink)
+
+
+def stream_diagnostic_triggers(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "stream_diagnostic_triggers")
+    streams.run_diagnostic_triggers(spark, base_dir, sink, ckpt, COOLDOWN_S, PROBE_THRESHOLD_MS)
+    return streams.diagnostic_triggers_result(spark, sink)
+
+
+def stream_new_macs(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "stream_new_macs")
+    streams.run_new_macs(spark, base_dir, sink, ckpt)
+    return streams.new_macs_result(spark, sink)
