@@ -54,7 +54,7 @@ def screen_status(text: str = "text"):
 
 def screen_captures(captures: DataFrame) -> DataFrame:
     """Flag each distinct capture as 'empty', 'invalid' or 'ok' before parsing."""
-    return unique_captures(captures).withColumn("status", screen_status())
+    return unique_captures(captures).select(*CAPTURE_KEY, screen_status().alias("status"))
 
 
 def latest_captures(captures: DataFrame) -> DataFrame:
