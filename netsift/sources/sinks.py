@@ -23,18 +23,19 @@ def write_named_tables(tables: dict[str, DataFrame], out_dir: str,
     return paths
 
 
-def write_text_by(df: DataFrame, path: str, key: str, order: list[Column | str],
-                  line: str = "line") -> str:
+def write_text_by(df: DataFrame, path: str, key: str, order: list[str],
+                  line: str = "line", partitions: int | None = None) -> str:
     """Write ordered text lines, one output folder per value of ``key``.
 
-    Rows are hash-partitioned on the key so each key's lines land in one file,
-    and sorted within the partition, so the file holds them in ``order``.
+    Rows are range-partitioned on (key, order) and sorted within partitions,
+    so a key's lines may span several part files (no key is forced into one
+    task) and reading a key's part files in name order gives its lines in
+    ``order``.
     """
-    (df.select(key, *[c for c in order if isinstance(c, str) and c != key], line)
-       .repartition(key)
-       .sortWithinPartitions(key, *order)
-       .select(key, line)
-       .write.mode("overwrite").partitionBy(key).text(path))
+    cols = [key, *order]
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    (ranged.sortWithinPartitions(*cols).select(key, line)
+        .write.mode("overwrite").partitionBy(key).text(path))
     return path
 
 
