@@ -61,7 +61,10 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], bu
 
     within = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    joined = b.join(prior, [*by, "_bucket"], "inner")
+    # Every bucket has a totals row, so a left join keeps all rows; unlike an
+    # inner join it adds no null filter below the shared input, which lets
+    # Spark reuse one shuffle of that input for both branches.
+    joined = b.join(prior, [*by, "_bucket"], "left")
     out = joined
     for name, (kind, _) in specs.items():
         agg, combine = _KINDS[kind]
