@@ -68,3 +68,22 @@ def latest_usable(captures: DataFrame, command: str) -> DataFrame:
     one = captures.where(F.col("command") == command)
     latest = latest_per_key(one, ["device", "command"], ["captured_at", "text"], [])
     return latest.where(screen_status() == "ok")
+
+
+def read_capture_files(spark, path: str) -> DataFrame:
+    """Load saved command output from files laid out as
+    ``<root>/<device>/<command>/<captured_at>.txt``.
+
+    Each file is one capture, read whole. The command folder name uses '_'
+    for spaces; the file stem is the UTC capture time as 'yyyyMMddTHHmmss'
+    (file names carry no ':'). CR is kept here and removed by the parsers.
+    """
+    raw = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("value").alias("text"))
+    parts = F.split(F.regexp_replace(F.url_decode(F.col("_path")), r"^.*?/([^/]+)/([^/]+)/([^/]+)$",
+                                     "$1\u0001$2\u0001$3"), "\u0001")
+    stem = F.regexp_replace(F.get(parts, 2), r"\.[^.]*$", "")
+    return raw.select(
+        F.get(parts, 0).alias("device"),
+        F.regexp_replace(F.get(parts, 1), "_", " ").alias("command"),
+        F.to_timestamp(stem, "yyyyMMdd'T'HHmmss").alias("captured_at"), "text")
