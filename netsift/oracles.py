@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 _HERE = os.path.dirname(__file__)
-_FOLDERS = [os.path.join(_HERE, "plans")]
+_FOLDERS = [os.path.join(_HERE, "plans"), os.path.join(_HERE, "streaming")]
 
 
 def reference_sql() -> dict[str, str]:
