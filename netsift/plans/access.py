@@ -22,6 +22,13 @@ PLACEHOLDER_USERS = ["DUMMY", "ISEDUMMY"]
 WIRELESS_SERVICE = "Wireless 802.1x"
 ASSET_COLUMNS = ["cmdb_asset", "cmdb_status", "cmdb_class", "cmdb_location", "cmdb_url"]
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+AUDIT_EVENT_COLUMNS = ["event_id", "timestamp", "calling_station_id", "device_name", "nas_port_id",
+                       "ise_node", "policy_set_name", "access_service", "authentication_method",
+                       "authorization_rule", "authorization_profiles", "endpoint_profile"]
+RECENT_COLUMNS = ["event_id", "timestamp", "calling_station_id", "username", "device_name",
+                  "nas_port_id", "ise_node", "policy_set_name", "access_service",
+                  "authentication_method", "authentication_protocol", "authorization_rule",
+                  "authorization_profiles", "response_time"]
 
 
 def utc_timestamp(text: str) -> Column:
@@ -87,7 +94,9 @@ def wired_events(auth: DataFrame, as_of: str, days: int, prefix: str | None) ->
             & (F.col("access_service") != WIRELESS_SERVICE))
     if prefix is not None:
         cond = cond & F.col("device_name").startswith(prefix)
-    return distinct_events(auth.where(cond))
+    # Project before deduplicating: a distinct depends on every column it
+    # sees, so only the report's columns may reach it for the scan to prune.
+    return distinct_events(auth.where(cond).select(*AUDIT_EVENT_COLUMNS))
 
 
 def enrich(events: DataFrame, dimension: DataFrame, mac_col: str = "calling_station_id") -> DataFrame:
@@ -122,7 +131,7 @@ def recent_auth_report(auth: DataFrame, as_of: str, days: int = 10) -> DataFrame
     """All non-'DUMMY' authentications of the window, every switch and service."""
     kept = auth.where((F.col("timestamp") > window_start(as_of, days))
                       & F.col("username").isNotNull() & (F.col("username") != "DUMMY"))
-    ranked = newest_first(distinct_events(kept))
+    ranked = newest_first(distinct_events(kept.select(*RECENT_COLUMNS)))
     return ranked.select(
         "event_id", F.col("rank").cast("int").alias("rank"),
         F.date_format("timestamp", TIME_FORMAT).alias("timestamp"),
