@@ -393,3 +393,9 @@ def stream_new_macs(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, "stream_new_macs")
     streams.run_new_macs(spark, base_dir, sink, ckpt)
     return streams.new_macs_result(spark, sink)
+
+
+def stream_running_probe_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "stream_running_probe_summary")
+    streams.run_running_probe_summary(spark, base_dir, sink, ckpt, SUMMARY_EVERY, PROBE_THRESHOLD_MS)
+    return streams.running_probe_summary_result(spark, sink)

@@ -54,3 +54,20 @@ def test_declared_schema_is_enforced(spark):
     assert dict(df.dtypes)["timestamp"] == "timestamp"
     plan = df.where("username = 'x'").select("event_id")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "ReadSchema: struct<event_id:bigint,username:string>" in plan
+
+
+def test_read_nodes_from_saved_responses(spark):
+    from pyspark.sql import Row
+
+    from netsift.sources.api import read_nodes
+    from netsift.sources.tables import API_RESPONSES
+    body = json.dumps({"nodes": [
+        {"id": "n1", "name": "CS-1", "model": "M", "runtime_status": {"connection_status": "connected",
+                                                                      "change_delta": 61},
+         "interfaces": [{"name": "net1", "ipv4_addr": "192.0.2.5"}]},
+        {"id": "n2", "name": "cs-2", "interfaces": []}]})
+    resp = spark.createDataFrame([Row(1, "lh", "nodes", dt.datetime(2026, 11, 1), 200, body)], API_RESPONSES)
+    nodes = {r.id: r for r in read_nodes(resp).collect()}
+    assert nodes["n1"].runtime_status.change_delta == 61
+    assert nodes["n1"].interfaces[0].ipv4_addr == "192.0.2.5"
+    assert nodes["n2"].interfaces == []
