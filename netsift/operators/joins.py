@@ -7,19 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast; larger ones are joined by
-# shuffle, where adaptive execution splits any skewed key.
+# A side is broadcast only when it has at most this many rows and at most
+# this many bytes of values; larger ones are joined by shuffle, where adaptive
+# execution splits any skewed key.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, reading no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _value_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: string and binary lengths, 8 per other value."""
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif kind in ("array", "map", "struct"):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    total = F.lit(0).cast("long")
+    for size in sizes:
+        total = total + size
+    return total
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving its row count is bounded."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+             max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most
+    ``max_bytes`` of values, reading no more than ``max_rows + 1`` rows."""
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(_value_bytes(df)), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving its size is bounded."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_keys: Sequence[Column | str],

@@ -63,3 +63,13 @@ def test_cooldown_null_key_stays_with_the_scan(spark):
     df = spark.createDataFrame(rows, "target string, ts timestamp, probe_id long")
     got = cooldown_fire(df, ["target"], "ts", "probe_id", 10.0, hot_rows=0)
     assert sorted(r.probe_id for r in got.collect()) == [0, 2]
+
+
+def test_size_check_bounds_rows_and_bytes(spark):
+    from netsift.operators.joins import is_small
+    df = spark.createDataFrame([(i, "x" * 50, [1, 2]) for i in range(10)], "id long, s string, a array<int>")
+    assert is_small(df, max_rows=10, max_bytes=10_000)
+    assert not is_small(df, max_rows=9, max_bytes=10_000)
+    # 10 rows of 8 + 50 + len('[1,2]') bytes
+    assert is_small(df, max_rows=10, max_bytes=630) and not is_small(df, max_rows=10, max_bytes=629)
+    assert is_small(df.where("id < 0"))
