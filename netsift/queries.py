@@ -256,19 +256,17 @@ def json_key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
 def api_report_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide per-device reports of every endpoint, unioned with columns aligned by name.
 
-    The column names of each endpoint are its discovered keys in first-seen
-    order: one small list per endpoint, bounded by the response schema.
+    Columns follow the endpoints in name order, each endpoint's keys in
+    first-seen order, a key shared by endpoints appearing once. The key list
+    is small (bounded by the response schema) and names the pivot's columns.
     """
     responses = _t(spark, base_dir, "api_responses")
     keys = inventory.json_key_discovery(responses).orderBy("endpoint", "pos").collect()
-    by_endpoint: dict[str, list[str]] = {}
+    columns: list[str] = []
     for row in keys:
-        by_endpoint.setdefault(row["endpoint"], []).append(row["key"])
-    reports = [inventory.api_report(responses, ep, cols).withColumn("endpoint", F.lit(ep))
-               for ep, cols in sorted(by_endpoint.items())]
-    if not reports:
-        return spark.createDataFrame([], "Device string, response_id bigint, record_no int, endpoint string")
-    return inventory.union_reports(*reports)
+        if row["key"] not in columns:
+            columns.append(row["key"])
+    return inventory.api_reports_wide(responses, columns)
 
 
 # --- endpoint export ------------------------------------------------------

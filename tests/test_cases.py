@@ -229,6 +229,30 @@ def test_api_flatten_marks_missing_keys(spark):
     assert keys == [("a", 1), ("b", 2)]
 
 
+def test_wide_api_reports_equal_the_union_of_per_endpoint_reports(spark):
+    resp = spark.createDataFrame([
+        (1, "d1", "ports", T0, 200, '{"ports":[{"a":1,"b":"x"},{"b":null}]}'),
+        (2, "d2", "ports", T0, 200, '{"ports":{"a":[1,2]}}'),
+        (3, "d1", "nodes", T0, 200, '{"meta":0,"nodes":[{"c":true,"b":"y"}]}'),
+        (4, "d2", "nodes", T0, 500, '{"nodes":[{"z":1}]}'),
+        (5, "d3", "empty", T0, 200, '{"empty":[]}')], API_RESPONSES)
+    per = {"nodes": ["c", "b"], "ports": ["a", "b"]}
+    columns = ["c", "b", "a"]
+    wide = inventory.api_reports_wide(resp, columns)
+    reports = [inventory.api_report(resp, ep, cols).withColumn("endpoint", F.lit(ep))
+               for ep, cols in sorted(per.items())]
+    union = inventory.union_reports(*reports).select(*wide.columns)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+    assert rows(wide) == rows(union)
+    got = {(r.endpoint, r.response_id, r.record_no): (r.a, r.b, r.c) for r in wide.collect()}
+    assert got[("ports", 1, 1)] == ("N/A", None, None)
+    assert got[("ports", 2, 0)] == ("[1,2]", "N/A", None)
+    assert got[("nodes", 3, 0)] == (None, "y", "true")
+    assert len(got) == 4
+
+
 def test_rollout_halts_at_first_invalid(spark):
     rows = [("r", "d0", 0, 0, "conf t", "ok", None), ("r", "d1", 1, None, None, None, "timeout"),
             ("r", "d2", 2, 0, "bad", "% Invalid input detected", None), ("r", "d3", 3, 0, "x", "ok", None)]
