@@ -175,6 +175,11 @@ def relay_subnets_missing(spark: SparkSession, base_dir: str) -> DataFrame:
                                       _t(spark, base_dir, "dhcp_networks"))
 
 
+def relay_helper_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dhcp.relay_helper_drift(_t(spark, base_dir, "cli_captures"),
+                                   _t(spark, base_dir, "dhcp_networks"))
+
+
 def screen_subnets(spark: SparkSession, base_dir: str) -> DataFrame:
     return dhcp.screen_subnets(_t(spark, base_dir, "input_files"))
 
