@@ -126,3 +126,23 @@ def migrate_ledger(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
     out = src.join(checked_broadcast(pairs), "from_device", "inner")
     return out.select("from_device", F.col("to_device").alias("device"), "vlan", "mac", "type",
                       "port", "ip", "first_seen", "is_new")
+
+
+def mac_vlan_summary(captures: DataFrame) -> DataFrame:
+    """Per switch, VLAN and UTC day: distinct MACs seen (canonical form), the
+    most seen in one poll, and the switch's polls that day, to spot VLAN
+    sprawl. VLAN 'All' (switch-internal entries) is left out.
+
+    Every count is a grouped aggregate (distinct counts de-duplicate by key
+    first), so a switch polled all day is counted by many tasks.
+    """
+    rows = mac_table_rows(captures).where(F.col("vlan") != "All").select(
+        "device", "vlan", F.to_date("captured_at").alias("day"), "captured_at",
+        normalize_mac("mac").alias("canon")).distinct()
+    per_poll = rows.groupBy("device", "vlan", "day", "captured_at").agg(F.count(F.lit(1)).alias("_n"))
+    peak = per_poll.groupBy("device", "vlan", "day").agg(F.max("_n").alias("peak"))
+    seen = rows.groupBy("device", "vlan", "day").agg(F.count_distinct("canon").alias("macs"))
+    day_polls = rows.groupBy("device", "day").agg(F.count_distinct("captured_at").alias("polls"))
+    out = seen.join(peak, ["device", "vlan", "day"]).join(day_polls, ["device", "day"])
+    return out.select("device", "vlan", "day", F.col("macs").cast("long"),
+                      F.col("peak").cast("long"), F.col("polls").cast("long"))

@@ -194,6 +194,10 @@ def new_macs(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.new_macs(_t(spark, base_dir, "cli_captures"))
 
 
+def mac_vlan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.mac_vlan_summary(_t(spark, base_dir, "cli_captures"))
+
+
 def mac_port_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.mac_port_moves(_t(spark, base_dir, "cli_captures"))
 
