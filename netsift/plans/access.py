@@ -200,3 +200,35 @@ def ingest_flags(auth: DataFrame) -> DataFrame:
     reason = F.when(no_mac, F.lit("no_mac")).when(no_user, F.lit("no_user"))
     return per_event.select("event_id", "copies", reason.isNotNull().alias("quarantined"),
                             reason.alias("reason"))
+
+
+def auth_port_profiles(auth: DataFrame) -> DataFrame:
+    """Per switch port (device_name, nas_port_id): distinct events and
+    endpoints, how many authorization profiles it was given, the most given
+    one (ties to the smaller text) and when it was first and last seen.
+    A port given more than one profile is flagged as flapping.
+
+    Copies of an event count once. Every figure is a grouped aggregate that
+    combines map-side, so a port with a third of all events is spread over
+    all tasks before its one output row is formed.
+    """
+    events = distinct_events(auth.where(F.col("device_name").isNotNull()
+                                        & F.col("nas_port_id").isNotNull()).select(
+        "event_id", "timestamp", "calling_station_id", "device_name", "nas_port_id",
+        "authorization_profiles"))
+    port = ["device_name", "nas_port_id"]
+    mac = F.col("calling_station_id")
+    totals = events.groupBy(*port).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.when(mac != "", mac)).alias("endpoints"),
+        F.count_distinct("authorization_profiles").alias("profiles"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    per_profile = events.where(F.col("authorization_profiles").isNotNull()).groupBy(
+        *port, "authorization_profiles").agg(F.count(F.lit(1)).alias("_n"))
+    top = per_profile.groupBy(*port).agg(
+        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("authorization_profiles").alias("p"))).alias("_t"))
+    out = totals.join(top, port, "left")
+    return out.select(*port, F.col("events").cast("long"), F.col("endpoints").cast("long"),
+                      F.col("profiles").cast("long"), F.col("_t.p").alias("top_profile"),
+                      (-F.col("_t.neg")).cast("long").alias("top_profile_events"),
+                      "first_seen", "last_seen", (F.col("profiles") > 1).alias("flapping"))

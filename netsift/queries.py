@@ -73,6 +73,10 @@ def unknown_endpoints_by_switch(spark: SparkSession, base_dir: str) -> DataFrame
     return access.unknown_endpoints_by_switch(events, active_assets(spark, base_dir))
 
 
+def auth_port_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access.auth_port_profiles(_t(spark, base_dir, "auth_log"))
+
+
 def auth_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return access.ingest_flags(_t(spark, base_dir, "auth_log"))
 
