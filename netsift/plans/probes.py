@@ -134,6 +134,33 @@ def retry_history(probes: DataFrame, retries: int = 3) -> DataFrame:
                          F.col("ok").alias("succeeded"))
 
 
+def probe_outages(probes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Outages: maximal runs of consecutive failed probes of a run and target.
+
+    Probes are ordered by (ts, probe_id). The running count of ok probes is
+    the same for every failed probe between two ok ones, so it names the
+    outage; the ok probe that ends it is the one whose running count is one
+    more. Running counts come per time bucket (see running_totals), so a
+    target that fails for days is counted by many tasks. recovered_at is
+    null while the target is still down at the end of the data.
+    """
+    order = [F.col("ts").asc(), F.col("probe_id").asc()]
+    counted = running_totals(probes, KEY, order, time_bucket("ts", bucket_seconds),
+                             {"_oks": ("sum", F.col("ok").cast("long"))})
+    failed = counted.where(~F.col("ok")).groupBy(*KEY, "_oks").agg(
+        F.min(F.struct("ts", "probe_id")).alias("_first"), F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("failed"),
+        F.count_if(F.col("status") == "dns_error").alias("dns_errors"))
+    recovered = counted.where(F.col("ok")).select(
+        *KEY, (F.col("_oks") - 1).alias("_oks"), F.col("ts").alias("recovered_at"))
+    out = failed.join(recovered, [*KEY, "_oks"], "left")
+    down = (F.unix_micros("recovered_at") - F.unix_micros("_first.ts")) / F.lit(1_000_000.0)
+    return out.select(*KEY, F.col("_first.probe_id").alias("first_probe_id"),
+                      F.col("_first.ts").alias("start_ts"), "end_ts",
+                      F.col("failed").cast("long"), F.col("dns_errors").cast("long"),
+                      "recovered_at", down.alias("down_s"))
+
+
 def alert_log_by_day(alerts: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """The alert log split by UTC day, each day's lines numbered in time order.
 

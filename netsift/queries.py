@@ -357,6 +357,10 @@ def running_probe_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                         PROBE_THRESHOLD_MS)
 
 
+def probe_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.probe_outages(probe_classification(spark, base_dir))
+
+
 def probe_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return probes.probe_alerts(probe_classification(spark, base_dir), PROBE_THRESHOLD_MS)
 

@@ -161,6 +161,15 @@ def test_cooldown_fires_at_0_10_20(spark):
     assert fired == [T0, T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=20)]
 
 
+def test_outages_are_runs_of_failed_probes(spark):
+    raw = _pings(spark, [(0, 0, "time=5ms"), (1, 1, "Request timed out."),
+                         (2, 1, "Ping request could not find host x."), (4, 0, "time=5ms"),
+                         (5, 0, "time=6ms"), (9, 1, "Request timed out.")])
+    got = sorted((r.first_probe_id, r.failed, r.dns_errors, r.down_s, r.recovered_at is None)
+                 for r in probes.probe_outages(probes.classify_probes(raw)).collect())
+    assert got == [(1, 2, 1, 3.0, False), (5, 1, 0, None, True)]
+
+
 def test_retry_history(spark):
     raw = _pings(spark, [(0, 1, "x"), (1, 1, "x"), (2, 0, "time=1ms"), (3, 0, "time=1ms")])
     p = probes.classify_probes(raw)
