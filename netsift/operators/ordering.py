@@ -78,3 +78,31 @@ def ordered_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                       name: str = "pos", bucket_desc: bool = False) -> DataFrame:
     """Add the 1-based position of each row in ``order`` within its ``by`` group."""
     return running_totals(df, by, order, bucket, {}, bucket_desc=bucket_desc, position=name)
+
+
+def previous_values(df: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column,
+                    columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add each row's previous row's ``columns`` in its ``by`` group, as
+    ``prefix + column`` (null on a group's first row).
+
+    ``order`` names ascending columns giving a total order within a group;
+    ``bucket`` must not decrease along it. Inside a bucket the previous row
+    comes from a window over that bucket only; the first row of a bucket
+    takes the last row of the group's nearest earlier bucket from a small
+    table with one row per (group, bucket).
+    """
+    b = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    staged = b.select("*", F.row_number().over(within).alias("_rn"),
+                      *[F.lag(c).over(within).alias(f"_w_{c}") for c in columns])
+    last = b.groupBy(*by, "_bucket").agg(
+        F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+                       *[F.col(c).alias(c) for c in columns])).alias("_last"))
+    buckets = Window.partitionBy(*by).orderBy("_bucket")
+    carry = last.select(*by, "_bucket", F.lag("_last").over(buckets).alias("_carry"))
+    joined = staged.join(carry, [*by, "_bucket"], "left")
+    out = joined
+    for c in columns:
+        out = out.withColumn(f"{prefix}{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}"))
+                             .otherwise(F.col(f"_w_{c}")))
+    return out.drop("_bucket", "_rn", "_carry", *[f"_w_{c}" for c in columns])

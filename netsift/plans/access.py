@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from netsift.functions.macs import is_canonical_mac, normalize_mac
 from netsift.operators.joins import lookup
-from netsift.operators.ordering import ordered_positions, time_bucket
+from netsift.operators.ordering import ordered_positions, previous_values, time_bucket
 from netsift.operators.selection import greatest_per_key
 
 NOT_FOUND = "Not Found"
@@ -232,3 +232,30 @@ def auth_port_profiles(auth: DataFrame) -> DataFrame:
                       F.col("profiles").cast("long"), F.col("_t.p").alias("top_profile"),
                       (-F.col("_t.neg")).cast("long").alias("top_profile_events"),
                       "first_seen", "last_seen", (F.col("profiles") > 1).alias("flapping"))
+
+
+def endpoint_port_moves(auth: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Authentications of an endpoint MAC on another switch port than its
+    previous authentication: moved, re-patched or cloned devices.
+
+    Distinct events with a non-empty MAC, a switch and a port, per exact MAC
+    in (timestamp, event_id) order. The previous event comes from time
+    buckets (see previous_values), so a MAC that authenticates all day is
+    handled by many tasks.
+    """
+    events = distinct_events(auth.where(
+        F.col("calling_station_id").isNotNull() & (F.col("calling_station_id") != "")
+        & F.col("device_name").isNotNull() & F.col("nas_port_id").isNotNull()).select(
+        "event_id", "timestamp", "calling_station_id", "device_name", "nas_port_id"))
+    paired = previous_values(events, ["calling_station_id"], ["timestamp", "event_id"],
+                             time_bucket("timestamp", bucket_seconds),
+                             ["device_name", "nas_port_id"])
+    moved = paired.where(F.col("prev_device_name").isNotNull() & (
+        (F.col("device_name") != F.col("prev_device_name"))
+        | (F.col("nas_port_id") != F.col("prev_nas_port_id"))))
+    return moved.select(F.col("calling_station_id").alias("mac"), "event_id",
+                        F.col("timestamp").alias("moved_at"),
+                        F.col("prev_device_name").alias("old_switch"),
+                        F.col("prev_nas_port_id").alias("old_port"),
+                        F.col("device_name").alias("new_switch"),
+                        F.col("nas_port_id").alias("new_port"))

@@ -77,6 +77,10 @@ def auth_port_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return access.auth_port_profiles(_t(spark, base_dir, "auth_log"))
 
 
+def endpoint_port_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access.endpoint_port_moves(_t(spark, base_dir, "auth_log"))
+
+
 def auth_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return access.ingest_flags(_t(spark, base_dir, "auth_log"))
 

@@ -170,6 +170,23 @@ def test_outages_are_runs_of_failed_probes(spark):
     assert got == [(1, 2, 1, 3.0, False), (5, 1, 0, None, True)]
 
 
+def test_endpoint_moves_follow_each_mac_across_hours(spark):
+    from netsift.plans import access
+    from netsift.sources.tables import AUTH_LOG
+    base = {f.name: None for f in AUTH_LOG.fields}
+
+    def event(i, hours, mac, switch, port):
+        return {**base, "event_id": i, "timestamp": T0 + dt.timedelta(hours=hours),
+                "calling_station_id": mac, "device_name": switch, "nas_port_id": port}
+    rows = [event(1, 0, "M", "s1", "p1"), event(2, 5, "M", "s1", "p1"), event(2, 5, "M", "s1", "p1"),
+            event(3, 30, "M", "s2", "p1"), event(4, 30.5, "N", "s1", "p1"), event(5, 31, "M", "s2", "p9"),
+            event(6, 32, "", "s3", "p1"), event(7, 33, "N", None, "p1")]
+    auth = spark.createDataFrame([tuple(r[f.name] for f in AUTH_LOG.fields) for r in rows], AUTH_LOG)
+    got = sorted((r.mac, r.event_id, r.old_switch, r.old_port, r.new_switch, r.new_port)
+                 for r in access.endpoint_port_moves(auth).collect())
+    assert got == [("M", 3, "s1", "p1", "s2", "p1"), ("M", 5, "s2", "p1", "s2", "p9")]
+
+
 def test_retry_history(spark):
     raw = _pings(spark, [(0, 1, "x"), (1, 1, "x"), (2, 0, "time=1ms"), (3, 0, "time=1ms")])
     p = probes.classify_probes(raw)

@@ -73,3 +73,19 @@ def test_size_check_bounds_rows_and_bytes(spark):
     # 10 rows of 8 + 50 + len('[1,2]') bytes
     assert is_small(df, max_rows=10, max_bytes=630) and not is_small(df, max_rows=10, max_bytes=629)
     assert is_small(df.where("id < 0"))
+
+
+def test_previous_values_match_by_hand(spark):
+    from netsift.operators.ordering import previous_values
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b", "c"]), rng.randrange(500), i, rng.choice(["p1", "p2", None]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t long, id long, v string")
+    got = {r.id: r.prev_v for r in previous_values(
+        df, ["k"], ["t", "id"], F.floor(F.col("t") / 37), ["v"]).collect()}
+    want = {}
+    for key in "abc":
+        ordered = sorted((t, i, v) for k, t, i, v in rows if k == key)
+        for n, (_, i, _) in enumerate(ordered):
+            want[i] = ordered[n - 1][2] if n else None
+    assert got == want
