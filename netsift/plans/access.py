@@ -217,21 +217,24 @@ def auth_port_profiles(auth: DataFrame) -> DataFrame:
         "event_id", "timestamp", "calling_station_id", "device_name", "nas_port_id",
         "authorization_profiles"))
     port = ["device_name", "nas_port_id"]
+    # Per (port, profile) first, then per port: plain aggregates that combine
+    # map-side, with no row expansion for the distinct counts.
+    per_profile = events.groupBy(*port, F.col("authorization_profiles").alias("p")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"))
+    totals = per_profile.groupBy(*port).agg(
+        F.sum("_n").alias("events"), F.count("p").alias("profiles"),
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"),
+        F.min(F.when(F.col("p").isNotNull(), F.struct((-F.col("_n")).alias("neg"), "p"))).alias("_t"))
     mac = F.col("calling_station_id")
-    totals = events.groupBy(*port).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(F.when(mac != "", mac)).alias("endpoints"),
-        F.count_distinct("authorization_profiles").alias("profiles"),
-        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-    per_profile = events.where(F.col("authorization_profiles").isNotNull()).groupBy(
-        *port, "authorization_profiles").agg(F.count(F.lit(1)).alias("_n"))
-    top = per_profile.groupBy(*port).agg(
-        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("authorization_profiles").alias("p"))).alias("_t"))
-    out = totals.join(top, port, "left")
-    return out.select(*port, F.col("events").cast("long"), F.col("endpoints").cast("long"),
-                      F.col("profiles").cast("long"), F.col("_t.p").alias("top_profile"),
-                      (-F.col("_t.neg")).cast("long").alias("top_profile_events"),
-                      "first_seen", "last_seen", (F.col("profiles") > 1).alias("flapping"))
+    endpoints = events.where(mac != "").select(*port, mac).distinct().groupBy(*port).agg(
+        F.count(F.lit(1)).alias("endpoints"))
+    totals = totals.join(endpoints, port, "left").withColumn(
+        "endpoints", F.coalesce("endpoints", F.lit(0)))
+    return totals.select(*port, F.col("events").cast("long"), F.col("endpoints").cast("long"),
+                         F.col("profiles").cast("long"), F.col("_t.p").alias("top_profile"),
+                         (-F.col("_t.neg")).cast("long").alias("top_profile_events"),
+                         "first_seen", "last_seen", (F.col("profiles") > 1).alias("flapping"))
 
 
 def endpoint_port_moves(auth: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
