@@ -93,11 +93,12 @@ def previous_values(df: DataFrame, by: Sequence[str], order: Sequence[str], buck
     """
     b = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    # One window pass gives the in-bucket previous values, the first row of
+    # each bucket, and its last row (the only one with no next row).
     staged = b.select("*", F.row_number().over(within).alias("_rn"),
+                      F.lead(F.lit(1)).over(within).isNull().alias("_tail"),
                       *[F.lag(c).over(within).alias(f"_w_{c}") for c in columns])
-    last = b.groupBy(*by, "_bucket").agg(
-        F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                       *[F.col(c).alias(c) for c in columns])).alias("_last"))
+    last = staged.where("_tail").select(*by, "_bucket", F.struct(*columns).alias("_last"))
     buckets = Window.partitionBy(*by).orderBy("_bucket")
     carry = last.select(*by, "_bucket", F.lag("_last").over(buckets).alias("_carry"))
     joined = staged.join(carry, [*by, "_bucket"], "left")
@@ -105,4 +106,4 @@ def previous_values(df: DataFrame, by: Sequence[str], order: Sequence[str], buck
     for c in columns:
         out = out.withColumn(f"{prefix}{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}"))
                              .otherwise(F.col(f"_w_{c}")))
-    return out.drop("_bucket", "_rn", "_carry", *[f"_w_{c}" for c in columns])
+    return out.drop("_bucket", "_rn", "_tail", "_carry", *[f"_w_{c}" for c in columns])
