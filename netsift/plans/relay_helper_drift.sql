@@ -34,7 +34,7 @@ relays AS (SELECT rt.device, rt.interface, rt.subnet FROM rt
            WHERE blk.helper AND rt.subnet IN (SELECT subnet FROM nets)),
 configured AS (
   SELECT DISTINCT r.device, r.interface, r.subnet,
-    string_split_regex(trim(regexp_extract(k.line, '^\s*ip helper-address\s+(\S.*)$', 1)), '\s+')[-1] AS helper
+    regexp_extract_all(k.line, '\S+')[-1] AS helper
   FROM relays r JOIN last_block lb ON lb.device = r.device AND lb.interface = r.interface
   JOIN kids k ON k.device = lb.device AND k.owner = lb.owner
   WHERE regexp_matches(k.line, '^\s*ip helper-address\s+(\S.*)$')

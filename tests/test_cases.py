@@ -187,6 +187,26 @@ def test_endpoint_moves_follow_each_mac_across_hours(spark):
     assert got == [("M", 3, "s1", "p1", "s2", "p1"), ("M", 5, "s2", "p1", "s2", "p9")]
 
 
+def test_helper_drift_against_members(spark):
+    from netsift.sources.tables import DHCP_NETWORKS
+    config = ("interface Vlan10\n ip address 10.0.1.1 255.255.255.0\n ip helper-address 10.250.0.11\n"
+              "interface Vlan20\n ip helper-address 10.250.0.11\n"
+              "interface Vlan20\n ip helper-address global 10.250.9.9\t\n"
+              "interface Vlan30\n ip helper-address 10.250.0.11\n")
+    routes = ("C        10.0.1.0/24 is directly connected, Vlan10\n"
+              "C        10.0.2.0/24 is directly connected, Vlan20\n"
+              "C        10.0.3.0/24 is directly connected, Vlan30\n")
+    caps = spark.createDataFrame([("sw1", "show running-config", T0, config),
+                                  ("sw1", "show ip route connected", T0, routes)], CLI_CAPTURES)
+    members = [{"ipv4addr": "10.250.0.11"}, {"ipv4addr": "10.250.1.11"}]
+    nets = spark.createDataFrame([("r1", "10.0.1.0/24", "default", [], members),
+                                  ("r2", "10.0.2.0/24", "default", [], members[:1])], DHCP_NETWORKS)
+    got = sorted(tuple(r) for r in dhcp.relay_helper_drift(caps, nets).collect())
+    assert got == [("sw1", "Vlan10", "10.0.1.0/24", "10.250.1.11", "missing"),
+                   ("sw1", "Vlan20", "10.0.2.0/24", "10.250.0.11", "missing"),
+                   ("sw1", "Vlan20", "10.0.2.0/24", "10.250.9.9", "extra")]
+
+
 def test_retry_history(spark):
     raw = _pings(spark, [(0, 1, "x"), (1, 1, "x"), (2, 0, "time=1ms"), (3, 0, "time=1ms")])
     p = probes.classify_probes(raw)
