@@ -97,7 +97,8 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def _chain_keys(hot: DataFrame, keys: Sequence[str], tiebreak: str, cooldown_us: int,
                 longest: int) -> DataFrame:
-    """Events of hot keys that fire, by pointer doubling from each first event."""
+    """Events of hot keys that fire, by pointer doubling from each first
+    event; ``longest`` bounds the number of events in any chain."""
     placed = _cut(ordered_positions(hot, keys, [F.col("_t").asc(), F.col(tiebreak).asc()],
                                     _bucket("_t"), name="_pos"))
     jump = _cut(_next_pointers(placed, keys, cooldown_us))
@@ -129,8 +130,13 @@ def cooldown_fire(events: DataFrame, keys: Sequence[str], ts: str, tiebreak: str
     if cooldown_us <= 0:
         return events
     staged = events.withColumn("_t", F.unix_micros(F.col(ts)))
-    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    longest = sizes.agg(F.max("_n")).first()[0] or 0
+    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                      (F.max("_t") - F.min("_t")).alias("_span"))
+    # A chain fires at most once per cooldown, so it is no longer than the
+    # key's time span over the cooldown, plus one, nor than its event count.
+    chain = F.least(F.col("_n"), F.floor(F.col("_span") / F.lit(cooldown_us)) + 1)
+    longest, longest_chain = sizes.agg(F.max("_n"), F.max(chain)).first()
+    longest = longest or 0
     if longest <= hot_rows:
         return _scan_keys(staged, keys, tiebreak, cooldown_us, partitions).drop("_t")
     # At most (all events / hot_rows) keys are hot, so their list is small.
@@ -142,5 +148,5 @@ def cooldown_fire(events: DataFrame, keys: Sequence[str], ts: str, tiebreak: str
     cold = staged.join(hot_keys, list(keys), "left_anti")
     hot = staged.join(hot_keys, list(keys), "left_semi")
     scanned = _scan_keys(cold, keys, tiebreak, cooldown_us, partitions)
-    chained = _chain_keys(hot, keys, tiebreak, cooldown_us, longest)
+    chained = _chain_keys(hot, keys, tiebreak, cooldown_us, int(longest_chain))
     return scanned.unionByName(chained).drop("_t")
