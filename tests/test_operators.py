@@ -89,3 +89,20 @@ def test_previous_values_match_by_hand(spark):
         for n, (_, i, _) in enumerate(ordered):
             want[i] = ordered[n - 1][2] if n else None
     assert got == want
+
+
+def test_lookup_beyond_the_broadcast_bound_shuffles_with_the_same_rows(spark):
+    from netsift.operators.joins import lookup
+    # One hot key holds a third of the facts; one key is missing from the dimension.
+    facts = spark.createDataFrame([(i, "hot" if i % 3 == 0 else f"k{i % 7}") for i in range(300)],
+                                  "id long, k string")
+    dim = spark.createDataFrame([("hot", "H"), *[(f"k{i}", None if i == 2 else f"v{i}") for i in range(6)]],
+                                "key string, v string")
+    small = lookup(facts, dim, ["k"], ["key"], ["v"], miss="Not Found")
+    big = lookup(facts, dim, ["k"], ["key"], ["v"], miss="Not Found", max_rows=0)
+    assert "broadcast" in small._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "broadcast" not in big._jdf.queryExecution().optimizedPlan().toString().lower()
+    rows = sorted(tuple(r) for r in small.collect())
+    assert rows == sorted(tuple(r) for r in big.collect())
+    got = dict((i, v) for i, _, v in rows)
+    assert got[0] == "H" and got[13] == "Not Found" and got[2] is None and len(rows) == 300
