@@ -365,6 +365,10 @@ def probe_outages(spark: SparkSession, base_dir: str) -> DataFrame:
     return probes.probe_outages(probe_classification(spark, base_dir))
 
 
+def probe_latency_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.probe_latency_daily(probe_classification(spark, base_dir))
+
+
 def probe_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return probes.probe_alerts(probe_classification(spark, base_dir), PROBE_THRESHOLD_MS)
 

@@ -307,3 +307,25 @@ def test_rollout_halts_at_first_invalid(spark):
     assert got == [("d0", "Successful"), ("d1", "timeout"), ("d2", "Invalid input"), ("d3", "Not attempted")]
     status = {r.device: r.status for r in changes.change_status(t).collect()}
     assert status == {"d0": "OK", "d1": "timeout", "d2": "Invalid input", "d3": "OK"}
+
+
+def test_daily_latency_percentiles_are_within_rank_bounds(spark):
+    import random
+    rng = random.Random(3)
+    rows = [(s * 30, 0 if rng.random() < 0.9 else 1, f"time={rng.randrange(1, 400)}ms") for s in range(2000)]
+    rows += [(90_000, 0, "time<1ms")]  # a reply without a number: ok, no latency
+    p = probes.classify_probes(_pings(spark, rows))
+    got = {r.day: r for r in probes.probe_latency_daily(p).collect()}
+    for d, r in got.items():
+        lats = sorted(x.latency_ms for x in p.collect() if x.ts.date() == d and x.latency_ms is not None)
+        n = len(lats)
+        assert r.sent == sum(1 for x in p.collect() if x.ts.date() == d)
+        if n == 0:
+            assert r.p50_ms is None and r.max_ms is None
+            continue
+        assert r.max_ms == lats[-1]
+        for q, v in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            lo = lats[max(0, int(q * n) - 2)]
+            hi = lats[min(n - 1, int(q * n) + 1)]
+            assert lo <= v <= hi, (d, q, v, lo, hi)
+    assert len(got) == 2
