@@ -129,7 +129,10 @@ def cooldown_fire(events: DataFrame, keys: Sequence[str], ts: str, tiebreak: str
     cooldown_us = int(round(cooldown_s * 1_000_000))
     if cooldown_us <= 0:
         return events
-    staged = events.withColumn("_t", F.unix_micros(F.col(ts)))
+    # The events are needed twice (their sizes choose the path, then the
+    # path itself); they are written once to the checkpoint folder so the
+    # input behind them is read and computed once.
+    staged = _cut(events.withColumn("_t", F.unix_micros(F.col(ts))))
     sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                       (F.max("_t") - F.min("_t")).alias("_span"))
     # A chain fires at most once per cooldown, so it is no longer than the
