@@ -8,8 +8,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution (partition
-# coalescing and skew-join splitting at run time), and no web UI.
+# coalescing and skew-join splitting at run time), no web UI, and removal of
+# checkpoint files once nothing references them (operators and streams
+# checkpoint intermediate tables into the shared folder on every run).
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
