@@ -246,13 +246,16 @@ def endpoint_port_moves(auth: DataFrame, bucket_seconds: int = 3600) -> DataFram
     buckets (see previous_values), so a MAC that authenticates all day is
     handled by many tasks.
     """
-    events = distinct_events(auth.where(
+    kept = auth.where(
         F.col("calling_station_id").isNotNull() & (F.col("calling_station_id") != "")
         & F.col("device_name").isNotNull() & F.col("nas_port_id").isNotNull()).select(
-        "event_id", "timestamp", "calling_station_id", "device_name", "nas_port_id"))
+        "event_id", "timestamp", "calling_station_id", "device_name", "nas_port_id")
+    # Copies of an event share its MAC and time, so one shuffle by (MAC,
+    # bucket) serves both the de-duplication and the ordered window.
+    bucket = time_bucket("timestamp", bucket_seconds)
+    events = kept.withColumn("_b", bucket).repartition("calling_station_id", "_b").distinct()
     paired = previous_values(events, ["calling_station_id"], ["timestamp", "event_id"],
-                             time_bucket("timestamp", bucket_seconds),
-                             ["device_name", "nas_port_id"])
+                             F.col("_b"), ["device_name", "nas_port_id"]).drop("_b")
     moved = paired.where(F.col("prev_device_name").isNotNull() & (
         (F.col("device_name") != F.col("prev_device_name"))
         | (F.col("nas_port_id") != F.col("prev_nas_port_id"))))
