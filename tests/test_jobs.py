@@ -96,3 +96,11 @@ def test_ledgers_per_replacement_device(spark, tmp_path):
     back = spark.read.parquet(path)
     assert back.count() == queries.ledger_migration(spark, BASE).count()
     assert os.path.isdir(os.path.join(str(tmp_path), "rejected_swaps"))
+
+
+def test_network_health_round_trip(spark, tmp_path):
+    paths = jobs.network_health(spark, BASE, str(tmp_path))
+    for name, path in paths.items():
+        want = getattr(queries, name)(spark, BASE)
+        back = spark.read.parquet(path).select(*want.columns)
+        assert rows_of_spark(back) == rows_of_spark(want), name
