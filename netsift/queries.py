@@ -327,6 +327,10 @@ def split_config_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.split_config_bundle(_t(spark, base_dir, "config_bundles"))
 
 
+def config_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.config_changes(_t(spark, base_dir, "cli_captures"))
+
+
 def change_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.change_status(_t(spark, base_dir, "push_transcripts"))
 

@@ -207,6 +207,18 @@ def test_helper_drift_against_members(spark):
                    ("sw1", "Vlan20", "10.0.2.0/24", "10.250.9.9", "extra")]
 
 
+def test_config_changes_compare_usable_captures_as_multisets(spark):
+    first = "hostname a\r\n!\ninterface Vlan1\n shutdown\n!\n\n"
+    failed = "% Invalid input detected at '^' marker."
+    second = "hostname a\n!\ninterface Vlan1\n no shutdown\n!\n!\n   \n"
+    c = caps(spark, [("sw", "show running-config", 0, first), ("sw", "show running-config", 60, failed),
+                     ("sw", "show running-config", 120, second), ("sw2", "show running-config", 0, first)])
+    got = sorted((r.device, r.line, r.change, r.lines, r.previous_at.second)
+                 for r in changes.config_changes(c).collect())
+    assert got == sorted([("sw", "!", "added", 1, 0), ("sw", " no shutdown", "added", 1, 0),
+                          ("sw", " shutdown", "removed", 1, 0)])
+
+
 def test_retry_history(spark):
     raw = _pings(spark, [(0, 1, "x"), (1, 1, "x"), (2, 0, "time=1ms"), (3, 0, "time=1ms")])
     p = probes.classify_probes(raw)
