@@ -176,8 +176,8 @@ def change_plans(spark: SparkSession, base_dir: str, out_dir: str) -> str:
 
 def network_health(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write the fleet health reports side by side as named tables: helper
-    drift, daily MACs per VLAN, port profiles and port moves, probe outages
-    and daily latency percentiles (split by day)."""
+    drift, daily MACs per VLAN, port profiles and port moves, probe outages,
+    daily latency percentiles (split by day) and config lines changed."""
     return write_named_tables({
         "relay_helper_drift": queries.relay_helper_drift(spark, base_dir),
         "mac_vlan_summary": queries.mac_vlan_summary(spark, base_dir),
@@ -185,4 +185,5 @@ def network_health(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str
         "endpoint_port_moves": queries.endpoint_port_moves(spark, base_dir),
         "probe_outages": queries.probe_outages(spark, base_dir),
         "probe_latency_daily": queries.probe_latency_daily(spark, base_dir),
+        "config_changes": queries.config_changes(spark, base_dir),
     }, out_dir, partition_by={"probe_latency_daily": ["day"]})
