@@ -80,7 +80,7 @@ def _pack_sets(batch: pa.RecordBatch) -> dict:
 
 
 def _link(table: pa.Table) -> pa.Table:
-    """Links that connect the similar sets among the rows (node, hashes)."""
+    """Link each row (node, hashes) to the smallest node that similar sets connect it to."""
     nodes = table["node"].to_numpy()
     sets = [np.frombuffer(b, np.uint64) for b in table["hashes"].to_pylist()]
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
@@ -90,7 +90,6 @@ def _link(table: pa.Table) -> pa.Table:
     distinct, words = np.unique(np.concatenate(sets), return_inverse=True)
     inside = np.zeros(len(distinct), np.int32)
     group = np.arange(len(sets))
-    links = []
     for i in range(len(sets) - 1):
         # Larger sets that can still reach the similarity.
         end = np.searchsorted(sizes, sizes[i] * 100 // SIMILARITY, "right")
@@ -102,10 +101,11 @@ def _link(table: pa.Table) -> pa.Table:
         alike = 100 * common >= SIMILARITY * (sizes[i] + sizes[i + 1:end] - common)
         for j in np.flatnonzero(alike) + i + 1:
             if group[i] != group[j]:
-                links.append((nodes[i], nodes[j]))
                 group[group == group[j]] = group[i]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
-                     "b": pa.array([b for _, b in links], pa.int64())})
+    least = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, nodes)
+    linked = nodes != least[group]
+    return pa.table({"a": nodes[linked], "b": least[group][linked]})
 
 
 def _comparison_tasks(blocks: DataFrame, summaries: DataFrame) -> DataFrame:
