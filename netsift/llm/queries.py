@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netsift.llm import bpe, decontamination, exact_dedup, language, near_dedup, warc
+from netsift.llm import bpe, decontamination, exact_dedup, language, near_dedup, pii, quality, warc
 from netsift.llm.frames import read_table
 from netsift.session import scratch_path
 
@@ -41,3 +41,13 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language.document_languages(read_table(spark, base_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.find_personal_data(read_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality score of every document."""
+    return quality.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))

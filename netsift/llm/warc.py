@@ -200,7 +200,9 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, with_payl
     ranges = archives.where("bytes > 0").select("path", F.explode(
         F.sequence(F.lit(0).cast("bigint"), F.col("bytes") - 1, F.lit(split_bytes).cast("bigint"))).alias("start"))
     ranges = ranges.withColumn("end", F.col("start") + split_bytes)
-    return ranges.repartition("path", "start").mapInArrow(
+    # A task for each range, however few rows name them.
+    splits = archives.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    return ranges.repartition(int(splits), "path", "start").mapInArrow(
         read, "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, "
               "record_type string, refers_to bigint")
 
