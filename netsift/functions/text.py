@@ -23,15 +23,3 @@ def lines_of(text: Column | str) -> Column:
 def tokens(line: Column | str) -> Column:
     """Maximal runs of non-white-space characters."""
     return F.regexp_extract_all(_col(line), F.lit(r"(\S+)"), 1)
-
-
-def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
-    """Group of the first regex match, null when there is none."""
-    found = F.regexp_extract_all(_col(text), F.lit(pattern), group)
-    return F.get(found, 0)
-
-
-def last_match(text: Column | str, pattern: str, group: int = 0) -> Column:
-    """Group of the last regex match, null when there is none."""
-    found = F.regexp_extract_all(_col(text), F.lit(pattern), group)
-    return F.try_element_at(found, F.lit(-1))

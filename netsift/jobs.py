@@ -130,10 +130,9 @@ def alert_log(spark: SparkSession, base_dir: str, out_dir: str) -> str:
 
 
 def config_bundles(spark: SparkSession, base_dir: str, out_dir: str) -> str:
-    """Write one bundle text per command plan list."""
-    rows = queries.render_config_bundle(spark, base_dir).withColumn(
-        "list", F.regexp_replace("list", "[^A-Za-z0-9._-]", "_"))
-    return write_text_by(rows, os.path.join(out_dir, "bundles"), "list", ["line_no"])
+    """Write one bundle file per command plan list; folders have the percent-encoded list path."""
+    rows = queries.render_config_bundle(spark, base_dir).withColumn("list", F.url_encode("list"))
+    return write_text_by(rows, os.path.join(out_dir, "bundles"), "list", ["line_no"], one_file=True)
 
 
 def session_catalog_csv(spark: SparkSession, base_dir: str, out_dir: str) -> str:

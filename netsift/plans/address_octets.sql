@@ -13,5 +13,5 @@ SELECT ip, CAST(octet_no AS INTEGER) AS octet_no, dec,
   CASE WHEN dec IS NOT NULL THEN '0b' || bin(dec) END AS bin,
   CASE WHEN dec IS NOT NULL THEN '0x' || lower(hex(dec)) END AS hex,
   (len(p) = 4 AND list_bool_and(list_transform(p, lambda e: regexp_full_match(e, '[0-9]+')
-     AND TRY_CAST(e AS INTEGER) <= 255))) AS valid
+     AND coalesce(TRY_CAST(e AS INTEGER) <= 255, false)))) AS valid
 FROM v

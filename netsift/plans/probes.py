@@ -23,8 +23,8 @@ def classify_probes(raw: DataFrame) -> DataFrame:
     'dns_error' when the output says the host is unknown, else 'unreachable'
     on a non-zero exit code, else 'reachable'. Latency is the number right
     after the first 'time=', null when absent (such as 'time<1ms') or not ok.
+    Repeated deliveries are dropped after the output text is reduced to these.
     """
-    probes = raw.distinct()
     out = F.col("stdout")
     status = (F.when(out.contains(DNS_ERROR_TEXT), F.lit("dns_error"))
               .when(F.col("return_code") != 0, F.lit("unreachable"))
@@ -32,10 +32,10 @@ def classify_probes(raw: DataFrame) -> DataFrame:
     number = F.regexp_extract(out, r"(?s)^.*?time=([0-9]*\.?[0-9]*)", 1)
     latency = F.nullif(number, F.lit("")).try_cast("double")
     ok = F.col("status") == "reachable"
-    return probes.select("probe_id", "run_id", "target", "ts", status.alias("status"),
+    return raw.select("probe_id", "run_id", "target", "ts", status.alias("status"),
                          latency.alias("_lat")).select(
         "probe_id", "run_id", "target", "ts", "status", ok.alias("ok"),
-        F.when(ok, F.col("_lat")).alias("latency_ms"))
+        F.when(ok, F.col("_lat")).alias("latency_ms")).distinct()
 
 
 def _high(threshold_ms: float) -> Column:

@@ -10,7 +10,7 @@ s AS (SELECT *, max(CASE WHEN banner THEN line_no END) OVER (PARTITION BY bundle
 d AS (SELECT s.*, regexp_replace(x.line, '^!+|!+$', '', 'g') AS device
       FROM s LEFT JOIN b x ON x.bundle_id = s.bundle_id AND x.line_no = s.sec),
 body AS (SELECT *, max(coalesce(sec, -1)) OVER (PARTITION BY bundle_id, device) AS last_sec
-         FROM d WHERE NOT banner)
+         FROM d)
 SELECT bundle_id, device, CAST(row_number() OVER (PARTITION BY bundle_id, device ORDER BY line_no) AS INTEGER) AS seq,
   line AS command
-FROM body WHERE coalesce(sec, -1) = last_sec
+FROM body WHERE NOT banner AND coalesce(sec, -1) = last_sec

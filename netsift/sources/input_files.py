@@ -38,6 +38,13 @@ def read_list(spark: SparkSession, path: str, header: bool = False) -> DataFrame
     return list_items(raw, "list", skip_header=header)
 
 
+def csv_fields(line: Column) -> Column:
+    """The trimmed fields of a CSV line; quoted ones may hold commas and doubled quotes."""
+    fields = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.transform(fields, lambda x: strip_ws(F.regexp_replace(
+        F.regexp_replace(strip_ws(x), r'^"(.*)"$', "$1"), '""', '"')))
+
+
 def csv_rows(files: DataFrame, kind: str, required: Sequence[str]) -> DataFrame:
     """Rows of CSV files with a header, as trimmed text of the required columns.
 
@@ -45,7 +52,7 @@ def csv_rows(files: DataFrame, kind: str, required: Sequence[str]) -> DataFrame:
     ``rejected_files`` lists such files.
     """
     chosen = files.where(F.col("kind") == kind).withColumn("_lines", lines_of("text"))
-    header = F.transform(F.split(F.get("_lines", 0), ",", -1), strip_ws)
+    header = csv_fields(F.get("_lines", 0))
     idx = {c: F.array_position(header, c) for c in required}
     ok = None
     for c in required:
@@ -54,15 +61,15 @@ def csv_rows(files: DataFrame, kind: str, required: Sequence[str]) -> DataFrame:
     good = chosen.where(ok).select("path", *[idx[c].alias(f"_i_{c}") for c in required],
                                    F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("row_no", "_row"))
     good = good.where(strip_ws(F.col("_row")) != "")
-    fields = F.split("_row", ",", -1)
+    fields = csv_fields(F.col("_row"))
     return good.select("path", "row_no", *[
-        strip_ws(F.get(fields, (F.col(f"_i_{c}") - 1).cast("int"))).alias(c) for c in required])
+        F.get(fields, (F.col(f"_i_{c}") - 1).cast("int")).alias(c) for c in required])
 
 
 def rejected_files(files: DataFrame, kind: str, required: Sequence[str]) -> DataFrame:
     """CSV files of ``kind`` whose header lacks a required column."""
     chosen = files.where(F.col("kind") == kind)
-    header = F.transform(F.split(F.get(lines_of("text"), 0), ",", -1), strip_ws)
+    header = csv_fields(F.get(lines_of("text"), 0))
     missing = F.filter(F.array(*[F.lit(c) for c in required]),
                        lambda c: ~F.array_contains(header, c))
     return chosen.select("path", missing.alias("missing")).where(F.size("missing") > 0)

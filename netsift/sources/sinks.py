@@ -24,16 +24,20 @@ def write_named_tables(tables: dict[str, DataFrame], out_dir: str,
 
 
 def write_text_by(df: DataFrame, path: str, key: str, order: list[str],
-                  line: str = "line", partitions: int | None = None) -> str:
+                  line: str = "line", partitions: int | None = None, one_file: bool = False) -> str:
     """Write ordered text lines, one output folder per value of ``key``.
 
     Rows are range-partitioned on (key, order) and sorted within partitions,
     so a key's lines may span several part files (no key is forced into one
     task) and reading a key's part files in name order gives its lines in
-    ``order``.
+    ``order``. With ``one_file`` each key's lines stand in a single file, written
+    by one task; use it only for keys with few lines, such as one saved file.
     """
     cols = [key, *order]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    if one_file:
+        ranged = df.repartition(key)
+    else:
+        ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     (ranged.sortWithinPartitions(*cols).select(key, line)
         .write.mode("overwrite").partitionBy(key).text(path))
     return path
@@ -45,7 +49,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool
     ``single_file`` gathers the report into one part file; use it only for
     reports bounded by the number of devices, never for event-level tables.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite")
         .option("header", header)
         .option("ignoreLeadingWhiteSpace", False)

@@ -341,3 +341,24 @@ def test_daily_latency_percentiles_are_within_rank_bounds(spark):
             hi = lats[min(n - 1, int(q * n) + 1)]
             assert lo <= v <= hi, (d, q, v, lo, hi)
     assert len(got) == 2
+
+
+def test_last_section_of_a_host_wins_even_when_empty(spark):
+    text = "head\n!!!sw1!!!\nvlan 1\n!!!sw2!!!\nvlan 2\n!!!sw1!!!\n"
+    bundles = spark.createDataFrame([("b", text)], "bundle_id string, text string")
+    assert [(r.device, r.command) for r in changes.split_config_bundle(bundles).where("command != ''").collect()] == [
+        ("sw2", "vlan 2")]
+
+
+def test_number_too_large_for_an_octet_is_invalid(spark):
+    from netsift.functions.addresses import is_ipv4
+    row = spark.createDataFrame([("1.2.3.99999999999",)], "ip string").select(is_ipv4("ip").alias("valid")).first()
+    assert row.valid is False
+
+
+def test_quoted_csv_fields(spark):
+    from netsift.sources.input_files import csv_rows
+    text = '"from_device","to_device"\n"sw1","a, ""b"""\nsw2, sw3\n'
+    files = spark.createDataFrame([("p", "swaps", text)], "path string, kind string, text string")
+    rows = csv_rows(files, "swaps", ["from_device", "to_device"]).orderBy("row_no").collect()
+    assert [(r.from_device, r.to_device) for r in rows] == [("sw1", 'a, "b"'), ("sw2", "sw3")]
