@@ -25,7 +25,7 @@ from netsift.llm.frames import map_batches, utf8
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Pre-tokens that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

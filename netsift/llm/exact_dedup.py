@@ -45,7 +45,7 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
     record = rows.schema["record"].dataType.simpleString()
     return map_batches(rows, fold, f"id bigint, text binary, record {record}, hash bigint, "
-                                   "digest binary, copies bigint")
+                                   "digest binary, copies bigint", rows=10_000)
 
 
 def _later(a: int | None, b: int | None) -> bool:
@@ -126,7 +126,7 @@ def _own(batches, columns: list[str]):
         yield table(list(entries()))
 
 
-def build_index(rows: DataFrame, bucket_rows: int = 100_000,
+def build_index(rows: DataFrame, bucket_rows: int = 20_000,
                 with_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """(hashed rows, index) of ``rows`` (id, text as bytes, record), both in shared files.
 

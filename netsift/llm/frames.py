@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from netsift.session import scratch_path
 
 
-def map_batches(frame: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function(RecordBatch) -> {column: values}`` to every Arrow batch.
+def map_batches(frame: DataFrame, function, schema: str, rows: int = 1000) -> DataFrame:
+    """Apply ``function(RecordBatch) -> {column: values}`` to up to ``rows`` rows at a time.
 
     Values are Arrow arrays, numpy arrays or lists in the order of ``schema``.
+    Few rows at a time bound what a task holds of long texts besides its input.
     """
     def run(batches):
         for batch in batches:
-            if batch.num_rows:
-                columns = function(batch)
+            for start in range(0, batch.num_rows, rows):
+                columns = function(batch.slice(start, rows))
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()],
                     names=list(columns))

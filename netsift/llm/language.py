@@ -125,7 +125,7 @@ def train(docs: DataFrame) -> LanguageModels | None:
         return {"lang": pa.array(langs, pa.string()), "gram": np.concatenate(keys), "n": np.concatenate(counts)}
 
     rows = docs.where("lang is not null and text is not null").select("lang", utf8("text").alias("text"))
-    counted = stored(map_batches(rows, count, "lang string, gram bigint, n bigint")
+    counted = stored(map_batches(rows, count, "lang string, gram bigint, n bigint", rows=10_000)
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "letter-grams")
     languages = sorted(r.lang for r in counted.select("lang").distinct().collect())
     tables = []
