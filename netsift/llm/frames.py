@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 from netsift.session import scratch_path
 
 
-def map_batches(frame: DataFrame, function, schema: str, rows: int = 1000) -> DataFrame:
-    """Apply ``function(RecordBatch) -> {column: values}`` to up to ``rows`` rows at a time.
+# Rows of whole texts that Spark and a Python worker pass to each other at a time.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def map_batches(frame: DataFrame, function, schema: str) -> DataFrame:
+    """Apply ``function(RecordBatch) -> {column: values}`` to every Arrow batch.
 
     Values are Arrow arrays, numpy arrays or lists in the order of ``schema``.
-    Few rows at a time bound what a task holds of long texts besides its input.
+    Lowers the session's limit of rows in a batch to BATCH_ROWS, which bounds
+    the memory that long texts take in the JVM and in Python.
     """
+    conf = frame.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(_BATCH_SETTING, BATCH_ROWS)
+
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                columns = function(batch.slice(start, rows))
+            if batch.num_rows:
+                columns = function(batch)
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()],
                     names=list(columns))

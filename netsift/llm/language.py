@@ -112,20 +112,36 @@ def train(docs: DataFrame) -> LanguageModels | None:
     Grams are counted in Spark over the whole texts; only the most frequent
     MODEL_GRAMS of each language reach the driver.
     """
-    def count(batch: pa.RecordBatch) -> dict:
-        langs, keys, counts = [], [], []
-        by_lang: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            by_lang.setdefault(lang, []).append(grams(letters(text.decode()), 2))
-        for lang, found in by_lang.items():
-            distinct, n = np.unique(np.concatenate(found), return_counts=True)
-            langs += [lang] * len(distinct)
-            keys.append(distinct.view(np.int64))
-            counts.append(n)
-        return {"lang": pa.array(langs, pa.string()), "gram": np.concatenate(keys), "n": np.concatenate(counts)}
+    def count(batches):
+        counted: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        waiting: dict[str, list[np.ndarray]] = {}
+
+        def fold(lang: str) -> None:
+            found, n = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
+            old, old_n = counted.get(lang, (found[:0], n[:0]))
+            grams_seen, at = np.unique(np.concatenate([old, found]), return_inverse=True)
+            counted[lang] = grams_seen, np.bincount(at, np.concatenate([old_n, n])).astype(np.int64)
+
+        def rows_of(lang: str) -> pa.RecordBatch:
+            keys, n = counted.pop(lang)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)],
+                names=["lang", "gram", "n"])
+
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                waiting.setdefault(lang, []).append(grams(letters(text.decode()), 2))
+                if sum(map(len, waiting[lang])) > CHUNK_CHARS or len(waiting[lang]) > 200:
+                    fold(lang)
+                    if len(counted[lang][0]) > 2 * CHUNK_CHARS:
+                        yield rows_of(lang)
+        for lang in list(waiting):
+            fold(lang)
+        for lang in list(counted):
+            yield rows_of(lang)
 
     rows = docs.where("lang is not null and text is not null").select("lang", utf8("text").alias("text"))
-    counted = stored(map_batches(rows, count, "lang string, gram bigint, n bigint", rows=10_000)
+    counted = stored(rows.mapInArrow(count, "lang string, gram bigint, n bigint")
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "letter-grams")
     languages = sorted(r.lang for r in counted.select("lang").distinct().collect())
     tables = []
