@@ -16,16 +16,21 @@ BATCH_ROWS = 1000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit of rows in an Arrow batch to BATCH_ROWS.
+
+    This bounds the memory that long texts take in the JVM and in Python.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def map_batches(frame: DataFrame, function, schema: str) -> DataFrame:
     """Apply ``function(RecordBatch) -> {column: values}`` to every Arrow batch.
 
     Values are Arrow arrays, numpy arrays or lists in the order of ``schema``.
-    Lowers the session's limit of rows in a batch to BATCH_ROWS, which bounds
-    the memory that long texts take in the JVM and in Python.
     """
-    conf = frame.sparkSession.conf
-    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
-        conf.set(_BATCH_SETTING, BATCH_ROWS)
+    limit_batches(frame.sparkSession)
 
     def run(batches):
         for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.frames import map_batches, stored, utf8
+from netsift.llm.frames import limit_batches, map_batches, stored, utf8
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -140,6 +140,7 @@ def train(docs: DataFrame) -> LanguageModels | None:
         for lang in list(counted):
             yield rows_of(lang)
 
+    limit_batches(docs.sparkSession)
     rows = docs.where("lang is not null and text is not null").select("lang", utf8("text").alias("text"))
     counted = stored(rows.mapInArrow(count, "lang string, gram bigint, n bigint")
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "letter-grams")
