@@ -42,61 +42,73 @@ def _high(threshold_ms: float) -> Column:
     return F.col("latency_ms") > F.lit(threshold_ms)
 
 
-def probe_summary(probes: DataFrame, threshold_ms: float = 100.0) -> DataFrame:
-    """Loss and latency statistics per run and target."""
+def _totals(threshold_ms: float) -> dict[str, tuple[str, Column]]:
+    """What a summary is made of: totals that can be merged, by name."""
     lat = F.col("latency_ms")
     high = F.when(_high(threshold_ms), lat)
-    agg = probes.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("_sent"), F.count_if(F.col("ok")).alias("ok_count"),
-        F.avg(lat).alias("_avg"), F.min(lat).alias("_min"), F.max(lat).alias("_max"),
-        F.count(high).alias("high_count"), F.avg(high).alias("_havg"), F.max(high).alias("_hmax"))
-    return _summary_columns(agg, "sent")
+    return {
+        "sent": ("count", F.lit(1)), "ok_count": ("sum", F.col("ok").cast("long")),
+        "lat_sum": ("sum", lat), "lat_count": ("count", lat), "lat_min": ("min", lat), "lat_max": ("max", lat),
+        "high_count": ("count", high), "high_sum": ("sum", high), "high_max": ("max", high),
+    }
+
+
+def probe_totals(probes: DataFrame, by: list[str], threshold_ms: float = 100.0) -> DataFrame:
+    """Mergeable loss and latency totals per ``by`` group."""
+    return probes.groupBy(*by).agg(
+        *[getattr(F, kind)(c).alias(name) for name, (kind, c) in _totals(threshold_ms).items()])
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """One row of totals per run and target from several."""
+    return totals.groupBy(*KEY).agg(
+        *[getattr(F, "sum" if kind == "count" else kind)(name).alias(name)
+          for name, (kind, _) in _totals(0.0).items()])
+
 
+def probe_summary(probes: DataFrame, threshold_ms: float = 100.0) -> DataFrame:
+    """Loss and latency statistics per run and target."""
+    return summary_of_totals(probe_totals(probes, KEY, threshold_ms))
 
-def _summary_columns(agg: DataFrame, lead: str) -> DataFrame:
-    """Final statistic columns from count, ok count and latency aggregates.
+
+def summary_of_totals(totals: DataFrame, lead: str = "sent") -> DataFrame:
+    """Final statistic columns from totals.
 
     ``lead`` is the count column reported first ('sent', or 'n' for
     running summaries, where n is the number of probes so far).
     """
-    zero = F.lit(0.0)
-    sent = F.col("_sent")
-    return agg.select(
-        *KEY, sent.cast("long").alias(lead),
-        F.col("ok_count").cast("long").alias("ok_count"),
-        (sent - F.col("ok_count")).cast("long").alias("failed"),
-        ((sent - F.col("ok_count")) / sent * 100.0).alias("loss_pct"),
-        F.coalesce(F.col("_avg"), zero).alias("avg_ms"), F.coalesce(F.col("_min"), zero).alias("min_ms"),
-        F.coalesce(F.col("_max"), zero).alias("max_ms"),
-        F.col("high_count").cast("long").alias("high_count"),
-        F.coalesce(F.col("_havg"), zero).alias("high_avg_ms"),
-        F.coalesce(F.col("_hmax"), zero).alias("high_max_ms"))
+    sent, ok, high = F.col("sent"), F.col("ok_count"), F.col("high_count")
+
+    def or_zero(value: Column, name: str) -> Column:
+        return F.coalesce(value, F.lit(0.0)).alias(name)
+
+    return totals.select(
+        *KEY, sent.alias(lead), ok, (sent - ok).alias("failed"), ((sent - ok) / sent * 100.0).alias("loss_pct"),
+        or_zero(F.try_divide("lat_sum", "lat_count"), "avg_ms"), or_zero(F.col("lat_min"), "min_ms"),
+        or_zero(F.col("lat_max"), "max_ms"), high,
+        or_zero(F.try_divide("high_sum", "high_count"), "high_avg_ms"), or_zero(F.col("high_max"), "high_max_ms"))
 
 
 def running_probe_summary(probes: DataFrame, every: int = 100, threshold_ms: float = 100.0,
-                          bucket_seconds: int = 60) -> DataFrame:
+                          bucket_seconds: int = 60, before: DataFrame | None = None) -> DataFrame:
     """Cumulative statistics at every ``every``-th probe of each run and target.
 
     Running totals are computed per time bucket and carried across buckets,
-    so a long-running target is numbered by many tasks, not one.
+    so a long-running target is numbered by many tasks, not one. ``before``
+    holds the totals per run and target of probes older than all of ``probes``.
     """
-    lat = F.col("latency_ms")
-    high = F.when(_high(threshold_ms), lat)
-    totals = {
-        "ok_count": ("sum", F.col("ok").cast("long")),
-        "_lat_sum": ("sum", lat), "_lat_n": ("count", lat),
-        "_min": ("min", lat), "_max": ("max", lat),
-        "high_count": ("count", high), "_hsum": ("sum", high), "_hmax": ("max", high),
-    }
+    totals = _totals(threshold_ms)
     order = [F.col("ts").asc(), F.col("probe_id").asc()]
-    run = running_totals(probes, KEY, order, time_bucket("ts", bucket_seconds), totals, position="n")
-    due = run.where(F.col("n") % every == 0)
-    staged = due.select(
-        *KEY, F.col("n").alias("_sent"), "ok_count",
-        F.when(F.col("_lat_n") > 0, F.col("_lat_sum") / F.col("_lat_n")).alias("_avg"), "_min", "_max",
-        "high_count", F.when(F.col("high_count") > 0, F.col("_hsum") / F.col("high_count")).alias("_havg"),
-        "_hmax")
-    return _summary_columns(staged, "n")
+    run = running_totals(probes, KEY, order, time_bucket("ts", bucket_seconds), totals)
+    if before is not None:
+        run = run.join(before.select(*KEY, F.struct(*totals).alias("_before")), KEY, "left")
+        zero = {"sum": F.lit(0), "count": F.lit(0)}
+        merge = {"min": F.least, "max": F.greatest}
+        run = run.select(*KEY, *[
+            merge[kind](F.col(name), F.col(f"_before.{name}")).alias(name) if kind in merge
+            else (F.coalesce(name, zero[kind]) + F.coalesce(f"_before.{name}", zero[kind])).alias(name)
+            for name, (kind, _) in totals.items()])
+    return summary_of_totals(run.where(F.col("sent") % every == 0), "n")
 
 
 def probe_alerts(probes: DataFrame, threshold_ms: float = 100.0) -> DataFrame:
