@@ -23,8 +23,8 @@ HASH_BITS = 63
 MAX_DEPTH = 20
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Add hash, digest and copies to (id, text, record).
+def _hashed(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """id, hash, digest and copies of ``rows`` (id, text), and the columns ``keep``.
 
     Copies within one Arrow batch are counted in the row with the largest id,
     the others get 0: a text with very many copies reaches its owner as one
@@ -39,13 +39,13 @@ def _hashed(rows: DataFrame) -> DataFrame:
             if _later(ids[i], ids[best]):
                 copies[i], copies[best], first[digest] = copies[best], 0, i
             copies[first[digest]] += 1
-        return {"id": batch["id"], "text": batch["text"], "record": batch["record"],
+        return {"id": batch["id"],
                 "hash": pa.array([int.from_bytes(d[:8], "big") >> 1 for d in digests], pa.int64()),
-                "digest": pa.array(digests, pa.binary()), "copies": pa.array(copies, pa.int64())}
+                "digest": pa.array(digests, pa.binary()), "copies": pa.array(copies, pa.int64()),
+                **{c: batch[c] for c in keep}}
 
-    record = rows.schema["record"].dataType.simpleString()
-    return map_batches(rows, fold, f"id bigint, text binary, record {record}, hash bigint, "
-                                   "digest binary, copies bigint")
+    kept = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in keep)
+    return map_batches(rows, fold, f"id bigint, hash bigint, digest binary, copies bigint{kept}")
 
 
 def _later(a: int | None, b: int | None) -> bool:
@@ -128,17 +128,19 @@ def _own(batches, columns: list[str]):
 
 def build_index(rows: DataFrame, bucket_rows: int = 20_000,
                 with_text: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(hashed rows, index) of ``rows`` (id, text as bytes, record), both in shared files.
+    """(members, index) of ``rows`` (id, text as bytes, record), both in shared files.
 
+    Members are the id and digest of every row. ``rows`` is read twice, first for
+    the directory and then by the owners, so that no second copy of the texts is stored.
     The index has one row per different text: hash, chain (its place among the
     texts with that hash), group_size, and hash, digest, id, record and, if
     asked for, text of its row with the largest id.
     """
     spark = rows.sparkSession
-    hashed = stored(_hashed(rows), "hashed-texts")
-    leading = hashed.where("copies > 0")
-    depth, slots = grow_directory(leading.select("hash"), bucket_rows)
+    members = stored(_hashed(rows.select("id", "text")), "text-hashes")
+    depth, slots = grow_directory(members.where("copies > 0").select("hash"), bucket_rows)
     directory = spark.createDataFrame(list(enumerate(slots)), "slot bigint, bucket int")
+    leading = _hashed(rows, ("text", "record")).where("copies > 0")
     owned = (leading.withColumn("slot", F.shiftright("hash", HASH_BITS - depth) if depth else F.lit(0))
              .join(F.broadcast(directory), "slot")
              .repartition("bucket")
@@ -148,7 +150,7 @@ def build_index(rows: DataFrame, bucket_rows: int = 20_000,
     types = ", ".join(f"{c} {owned.schema[c].dataType.simpleString()}" for c in columns)
     index = owned.mapInArrow(lambda batches: _own(batches, columns),
                              f"chain int, group_size bigint, {types}")
-    return hashed, stored(index, "text-index")
+    return members.select("id", "digest"), stored(index, "text-index")
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:
@@ -161,9 +163,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").alias("id"), utf8("text").alias("text"),
                        F.struct(F.lit(True).alias("present")).alias("record"))
-    hashed, index = build_index(rows)
-    members = hashed.select(F.col("id").alias("doc_id"), "digest")
-    return members.join(index.select("digest", F.col("id").alias("keep_id"), "group_size"), "digest").select(
+    members, index = build_index(rows)
+    return members.withColumnRenamed("id", "doc_id").join(index.select("digest", F.col("id").alias("keep_id"), "group_size"), "digest").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
