@@ -165,5 +165,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document, the smallest doc_id, of each group of near copies."""
-    dropped = near_groups(docs).where("not kept").select("doc_id")
+    # The size of a stored table is known before the join: a short list of ids is
+    # broadcast, and the texts needn't be shuffled.
+    dropped = stored(near_groups(docs).where("not kept").select("doc_id"), "near-copies")
     return docs.join(dropped, "doc_id", "leftanti").select(*docs.columns)
