@@ -1,155 +1,67 @@
 """Cooldown firing: an event fires when it comes at least a cooldown after
 the last event that fired for its key.
 
-Each decision depends on the previous output, so no window function gives it.
-Two exact ways compute it:
-
-- Ordinary keys: rows are hash-partitioned by key and sorted within
-  partitions; one pass over each partition's sorted Arrow batches keeps a
-  single last-fired time for the current key, so memory is constant however
-  long a key's history is.
-- Hot keys (more than ``hot_rows`` events, which one task should not scan
-  alone): every event points at the first event at least a cooldown after it.
-  The events that fire are exactly the chain of pointers from the key's first
-  event, because after a firing event nothing fires until that pointer's
-  target. The pointers come from running counts over time buckets, and the
-  chain is followed by pointer doubling: ``ceil(log2(n))`` rounds of joins on
-  (key, position), which are unique, so a single key spreads over all tasks.
+Each decision depends on the one before, so no window function gives it. But an
+event at least a cooldown after its predecessor always fires, whatever fired
+before. Each key's history is cut at such quiet times into pieces that don't
+depend on each other, and a task reads the sorted events of a piece in Arrow
+batches, jumping from one firing to the next by binary search. It holds one
+batch and one time, however long a piece lasts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsift.operators.joins import checked_broadcast
-from netsift.operators.ordering import ordered_positions, running_totals
-
-# A key with more events than this is followed by pointer doubling instead of
-# being scanned by one task.
-HOT_ROWS = 2_000_000
-# Width of the time buckets that spread positions and running counts.
-BUCKET_US = 60 * 1_000_000
+# Quiet times are looked for between the events of neighbouring buckets this wide.
+BUCKET_US = 3600 * 1_000_000
 
 
-def _scan(keys: Sequence[str], cooldown_us: int):
+def _scan(cooldown_us: int):
     def fire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        last = None
+        current, due = None, 0  # the piece being read, and when it may fire next
         for pdf in batches:
-            if pdf.empty:
-                continue
-            key_rows = list(zip(*[pdf[k].tolist() for k in keys]))
-            times = pdf["_t"].tolist()
-            keep = []
-            for key, t in zip(key_rows, times):
-                if key != current:
-                    current, last = key, None
-                if last is None or t - last >= cooldown_us:
-                    last = t
-                    keep.append(True)
-                else:
-                    keep.append(False)
+            pieces, times = pdf["_piece"].to_numpy(), pdf["_t"].to_numpy()
+            keep = np.zeros(len(pdf), dtype=bool)
+            cuts = (np.flatnonzero(pieces[1:] != pieces[:-1]) + 1).tolist()
+            for at, end in zip([0, *cuts], [*cuts, len(pdf)]):
+                if at == end:
+                    continue
+                if pieces[at] != current:
+                    current, due = pieces[at], times[at]
+                while (at := at + int(np.searchsorted(times[at:end], due))) < end:
+                    keep[at] = True
+                    due = times[at] + cooldown_us
             yield pdf[keep]
     return fire
 
 
-def _scan_keys(staged: DataFrame, keys: Sequence[str], tiebreak: str, cooldown_us: int,
-               partitions: int | None) -> DataFrame:
-    parts = staged.repartition(partitions, *keys) if partitions else staged.repartition(*keys)
-    ordered = parts.sortWithinPartitions(*keys, "_t", tiebreak)
-    return ordered.mapInPandas(_scan(list(keys), cooldown_us), staged.schema)
-
-
-def _bucket(col: str) -> F.Column:
-    return F.floor(F.col(col) / F.lit(BUCKET_US))
-
-
-def _next_pointers(placed: DataFrame, keys: Sequence[str], cooldown_us: int) -> DataFrame:
-    """(keys, _pos, _nxt): the position of the first event at least the
-    cooldown after each event, for events that have one.
-
-    The first such event is number 1 + (events strictly before t + cooldown).
-    That count is a running sum over the events and the shifted times merged
-    in one order, where a shifted time sorts before an event at the same time.
-    """
-    events = placed.select(*keys, F.col("_t").alias("_q"), F.lit(1).alias("_kind"),
-                           F.col("_pos"))
-    probes = placed.select(*keys, (F.col("_t") + F.lit(cooldown_us)).alias("_q"),
-                           F.lit(0).alias("_kind"), F.col("_pos"))
-    merged = events.unionByName(probes)
-    counted = running_totals(merged, keys, [F.col("_q").asc(), F.col("_kind").asc()],
-                             _bucket("_q"), {"_before": ("sum", F.col("_kind"))})
-    pointers = counted.where(F.col("_kind") == 0).select(
-        *keys, "_pos", (F.col("_before") + 1).alias("_nxt"))
-    existing = placed.select(*keys, F.col("_pos").alias("_nxt"))
-    return pointers.join(existing, [*keys, "_nxt"], "left_semi")
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize into the shared checkpoint folder, cutting the lineage."""
-    return df.checkpoint(eager=True)
-
-
-def _chain_keys(hot: DataFrame, keys: Sequence[str], tiebreak: str, cooldown_us: int,
-                longest: int) -> DataFrame:
-    """Events of hot keys that fire, by pointer doubling from each first
-    event; ``longest`` bounds the number of events in any chain."""
-    placed = _cut(ordered_positions(hot, keys, [F.col("_t").asc(), F.col(tiebreak).asc()],
-                                    _bucket("_t"), name="_pos"))
-    jump = _cut(_next_pointers(placed, keys, cooldown_us))
-    # After round r the chain holds the events 0 .. 2**r - 1 steps from the
-    # first; a chain has at most ``longest`` events.
-    chain = placed.where(F.col("_pos") == 1).select(*keys, "_pos")
-    rounds = max(0, math.ceil(math.log2(max(longest, 1))))
-    for r in range(rounds):
-        step = chain.join(jump, [*keys, "_pos"]).select(*keys, F.col("_nxt").alias("_pos"))
-        chain = _cut(chain.unionByName(step))
-        if r + 1 < rounds:
-            far = jump.select(*keys, F.col("_pos").alias("_mid"), F.col("_nxt").alias("_far"))
-            jump = _cut(jump.withColumnRenamed("_nxt", "_mid").join(far, [*keys, "_mid"])
-                        .select(*keys, "_pos", F.col("_far").alias("_nxt")))
-    return placed.join(chain, [*keys, "_pos"], "left_semi").drop("_pos")
-
-
 def cooldown_fire(events: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
-                  cooldown_s: float, partitions: int | None = None,
-                  hot_rows: int = HOT_ROWS) -> DataFrame:
+                  cooldown_s: float) -> DataFrame:
     """Rows of ``events`` that fire under a per-key cooldown.
 
     Events of a key are visited by (``ts``, ``tiebreak``); the first fires and
     a later one fires when its time is at least ``cooldown_s`` after the last
-    one that fired. Keys with more than ``hot_rows`` events are followed by
-    pointer doubling (see the module text); the rest are scanned.
+    one that fired. Events without a time never fire.
     """
     cooldown_us = int(round(cooldown_s * 1_000_000))
     if cooldown_us <= 0:
         return events
-    # The events are needed twice (their sizes choose the path, then the
-    # path itself); they are written once to the checkpoint folder so the
-    # input behind them is read and computed once.
-    staged = _cut(events.withColumn("_t", F.unix_micros(F.col(ts))))
-    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                      (F.max("_t") - F.min("_t")).alias("_span"))
-    # A chain fires at most once per cooldown, so it is no longer than the
-    # key's time span over the cooldown, plus one, nor than its event count.
-    chain = F.least(F.col("_n"), F.floor(F.col("_span") / F.lit(cooldown_us)) + 1)
-    longest, longest_chain = sizes.agg(F.max("_n"), F.max(chain)).first()
-    longest = longest or 0
-    if longest <= hot_rows:
-        return _scan_keys(staged, keys, tiebreak, cooldown_us, partitions).drop("_t")
-    # At most (all events / hot_rows) keys are hot, so their list is small.
-    # A key with a null part cannot be joined on and stays with the scan.
-    is_hot = F.col("_n") > hot_rows
-    for k in keys:
-        is_hot = is_hot & F.col(k).isNotNull()
-    hot_keys = checked_broadcast(sizes.where(is_hot).select(*keys))
-    cold = staged.join(hot_keys, list(keys), "left_anti")
-    hot = staged.join(hot_keys, list(keys), "left_semi")
-    scanned = _scan_keys(cold, keys, tiebreak, cooldown_us, partitions)
-    chained = _chain_keys(hot, keys, tiebreak, cooldown_us, int(longest_chain))
-    return scanned.unionByName(chained).drop("_t")
+    timed = events.where(F.col(ts).isNotNull()).withColumn("_t", F.unix_micros(F.col(ts))).withColumn(
+        "_bucket", F.floor(F.col("_t") / F.lit(BUCKET_US)))
+    # One row per key and bucket: the first bucket after a quiet time opens a piece.
+    order = Window.partitionBy(*keys).orderBy("_bucket")
+    buckets = timed.groupBy(*keys, "_bucket").agg(F.min("_t").alias("_low"), F.max("_t").alias("_high"))
+    quiet = F.col("_low") - F.lag("_high").over(order) >= cooldown_us
+    pieces = buckets.withColumn("_opens", F.when(quiet, F.col("_bucket"))).select(
+        *keys, "_bucket", F.max("_opens").over(order).alias("_since"))
+    # Keys with a null part find no bucket; each stays in one piece.
+    cut = timed.join(pieces, [*keys, "_bucket"], "left").select(
+        *events.columns, "_t", F.to_json(F.struct(*keys, "_since")).alias("_piece"))
+    ordered = cut.repartition("_piece").sortWithinPartitions("_piece", "_t", tiebreak)
+    return ordered.mapInPandas(_scan(cooldown_us), cut.schema).drop("_t", "_piece")

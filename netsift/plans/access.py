@@ -7,6 +7,7 @@ events up against it never multiplies events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -80,12 +81,14 @@ def active_assets(assets: DataFrame, cmdb_ci: DataFrame) -> DataFrame:
     return greatest_per_key(pairs, ["mac"], ASSET_COLUMNS)
 
 
-def wired_events(auth: DataFrame, as_of: str, days: int, prefix: str | None) -> DataFrame:
+def wired_events(auth: DataFrame, as_of: str, days: int, prefix: str | None,
+                 columns: Sequence[str] = AUDIT_EVENT_COLUMNS) -> DataFrame:
     """Wired, non-placeholder authentications of the look-back window.
 
     Keeps events strictly after ``as_of - days`` with a user other than the
     placeholders, a MAC, and a service other than wireless; with ``prefix``,
     only switches whose name starts with it. Comparisons are case-sensitive.
+    Returns the distinct rows of ``columns``: one per event if event_id is among them.
     """
     cond = ((F.col("timestamp") > window_start(as_of, days))
             & F.col("username").isNotNull() & ~F.col("username").isin(PLACEHOLDER_USERS)
@@ -96,7 +99,7 @@ def wired_events(auth: DataFrame, as_of: str, days: int, prefix: str | None) ->
         cond = cond & F.col("device_name").startswith(prefix)
     # Project before deduplicating: a distinct depends on every column it
     # sees, so only the report's columns may reach it for the scan to prune.
-    return distinct_events(auth.where(cond).select(*AUDIT_EVENT_COLUMNS))
+    return distinct_events(auth.where(cond).select(*columns))
 
 
 def enrich(events: DataFrame, dimension: DataFrame, mac_col: str = "calling_station_id") -> DataFrame:

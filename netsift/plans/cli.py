@@ -38,7 +38,7 @@ def _lines(captures: DataFrame, command: str) -> DataFrame:
 def config_blocks(captures: DataFrame, header_regex: str = r"^interface \S+",
                   group: int = 0, command: str = RUNNING_CONFIG) -> DataFrame:
     """Header lines of saved configs with their indented child lines."""
-    blocks = indented_blocks(_lines(captures, command), CAPTURE_KEY, header_regex, group)
+    blocks = indented_blocks(unique_captures(captures, command), CAPTURE_KEY, header_regex, group)
     return blocks.select("device", "captured_at", "key", "lines")
 
 

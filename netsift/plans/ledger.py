@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from netsift.functions.macs import normalize_mac
 from netsift.operators.joins import checked_broadcast, lookup
 from netsift.operators.selection import greatest_per_key
-from netsift.plans.cli import MAC_TABLE, mac_table_rows, tracked_ips
+from netsift.plans.cli import MAC_TABLE, TRACKING, mac_table_rows, tracked_ips
 from netsift.sources.captures import unique_captures
 
 NO_IP = "Not_Found"
@@ -56,9 +56,15 @@ def first_listings(captures: DataFrame) -> DataFrame:
 
 
 def mac_baseline(captures: DataFrame) -> DataFrame:
-    """Each switch's ledger seed: the entries of its earliest poll."""
-    base = first_listings(captures).where(~F.col("_new"))
-    return _ledger_rows(with_ip(base, captures), False)
+    """Each switch's ledger seed: the entries of its earliest poll.
+
+    Only the captures of that poll are parsed.
+    """
+    earliest = captures.where(F.col("command") == MAC_TABLE).groupBy("device").agg(
+        F.min("captured_at").alias("captured_at"))
+    first_poll = captures.where(F.col("command").isin(MAC_TABLE, TRACKING)).join(
+        checked_broadcast(earliest), ["device", "captured_at"], "left_semi")
+    return _ledger_rows(with_ip(poll_rows(first_poll), first_poll), False)
 
 
 def new_macs(captures: DataFrame) -> DataFrame:

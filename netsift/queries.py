@@ -44,7 +44,7 @@ def access_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def endpoint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     events = access.wired_events(_t(spark, base_dir, "auth_log"), AUDIT_AS_OF, AUDIT_DAYS,
-                                 AUDIT_PREFIX)
+                                 AUDIT_PREFIX, ["calling_station_id"])
     return access.endpoint_audit(events, active_assets(spark, base_dir))
 
 
@@ -69,7 +69,8 @@ def normalized_auth_macs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unknown_endpoints_by_switch(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = access.wired_events(_t(spark, base_dir, "auth_log"), AUDIT_AS_OF, AUDIT_DAYS, None)
+    events = access.wired_events(_t(spark, base_dir, "auth_log"), AUDIT_AS_OF, AUDIT_DAYS, None,
+                                 ["device_name", "calling_station_id"])
     return access.unknown_endpoints_by_switch(events, active_assets(spark, base_dir))
 
 
@@ -175,7 +176,7 @@ def subnet_dhcp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dhcp_relay_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dhcp.dhcp_relay_report(relay_interfaces(spark, base_dir), subnet_dhcp(spark, base_dir))
+    return dhcp.dhcp_relay_report(relay_interfaces(spark, base_dir), _t(spark, base_dir, "dhcp_networks"))
 
 
 def relay_subnets_missing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,19 +272,8 @@ def json_key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def api_report_union(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wide per-device reports of every endpoint, unioned with columns aligned by name.
-
-    Columns follow the endpoints in name order, each endpoint's keys in
-    first-seen order, a key shared by endpoints appearing once. The key list
-    is small (bounded by the response schema) and names the pivot's columns.
-    """
-    responses = _t(spark, base_dir, "api_responses")
-    keys = inventory.json_key_discovery(responses).orderBy("endpoint", "pos").collect()
-    columns: list[str] = []
-    for row in keys:
-        if row["key"] not in columns:
-            columns.append(row["key"])
-    return inventory.api_reports_wide(responses, columns)
+    """Wide per-device reports of every endpoint, unioned with columns aligned by name."""
+    return inventory.api_reports_wide(_t(spark, base_dir, "api_responses"))
 
 
 # --- endpoint export ------------------------------------------------------

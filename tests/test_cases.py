@@ -5,6 +5,7 @@ All device names, addresses and outputs here are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from netsift.functions.addresses import mask_is_contiguous, mask_prefix
@@ -295,8 +296,8 @@ def test_wide_api_reports_equal_the_union_of_per_endpoint_reports(spark):
         (4, "d2", "nodes", T0, 500, '{"nodes":[{"z":1}]}'),
         (5, "d3", "empty", T0, 200, '{"empty":[]}')], API_RESPONSES)
     per = {"nodes": ["c", "b"], "ports": ["a", "b"]}
-    columns = ["c", "b", "a"]
-    wide = inventory.api_reports_wide(resp, columns)
+    wide = inventory.api_reports_wide(resp)
+    assert wide.columns[4:] == ["c", "b", "a"]
     reports = [inventory.api_report(resp, ep, cols).withColumn("endpoint", F.lit(ep))
                for ep, cols in sorted(per.items())]
     union = inventory.union_reports(*reports).select(*wide.columns)
@@ -362,3 +363,14 @@ def test_quoted_csv_fields(spark):
     files = spark.createDataFrame([("p", "swaps", text)], "path string, kind string, text string")
     rows = csv_rows(files, "swaps", ["from_device", "to_device"]).orderBy("row_no").collect()
     assert [(r.from_device, r.to_device) for r in rows] == [("sw1", 'a, "b"'), ("sw2", "sw3")]
+
+
+def test_wide_api_reports_keep_awkward_keys_apart(spark):
+    body = '{"nodes":[{"a.b":1,"Name":"x","name":"y","device":"z","name_2":"w"}]}'
+    resp = spark.createDataFrame([(1, "d1", "nodes", T0, 200, body)], API_RESPONSES)
+    wide = inventory.api_reports_wide(resp)
+    assert wide.columns == ["Device", "response_id", "record_no", "endpoint",
+                            "a.b", "Name", "name_3", "device_2", "name_2"]
+    assert tuple(wide.first()) == ("d1", 1, 0, "nodes", "1", "x", "y", "z", "w")
+    with pytest.raises(ValueError):
+        inventory.api_reports_wide(resp, max_columns=4)

@@ -42,26 +42,33 @@ def _events(spark, seed):
     return rows, df.withColumn("run_id", F.lit("r1"))
 
 
-@pytest.mark.parametrize("hot_rows", [0, 50, 10**9])
+@pytest.mark.parametrize("cooldown_s", [0.5, 10.0, 4000.0])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_cooldown_paths_match_by_hand(spark, hot_rows, seed):
+def test_cooldown_matches_by_hand(spark, cooldown_s, seed):
     rows, df = _events(spark, seed)
-    got = cooldown_fire(df, ["run_id", "target"], "ts", "probe_id", 10.0, hot_rows=hot_rows)
-    assert sorted(r.probe_id for r in got.collect()) == sorted(_fire_by_hand(rows, 10.0))
+    got = cooldown_fire(df, ["run_id", "target"], "ts", "probe_id", cooldown_s)
+    assert sorted(r.probe_id for r in got.collect()) == sorted(_fire_by_hand(rows, cooldown_s))
     assert set(got.columns) == set(df.columns)
 
 
 def test_cooldown_chain_on_the_documented_example(spark):
     rows = [("t", T0 + dt.timedelta(seconds=s), i) for i, s in enumerate((0, 6, 10, 12, 19, 20))]
     df = spark.createDataFrame(rows, "target string, ts timestamp, probe_id long")
-    got = cooldown_fire(df, ["target"], "ts", "probe_id", 10.0, hot_rows=0)
+    got = cooldown_fire(df, ["target"], "ts", "probe_id", 10.0)
     assert sorted(r.probe_id for r in got.collect()) == [0, 2, 5]
 
 
-def test_cooldown_null_key_stays_with_the_scan(spark):
+def test_cooldown_over_a_long_unbroken_outage(spark):
+    # An alert every 3 seconds for two days: no quiet time, many Arrow batches.
+    df = spark.range(57_600).selectExpr("'t' AS target", "timestamp_seconds(1793491200 + id * 3) AS ts", "id AS probe_id")
+    got = cooldown_fire(df, ["target"], "ts", "probe_id", 10.0)
+    assert sorted(r.probe_id for r in got.collect()) == list(range(0, 57_600, 4))
+
+
+def test_cooldown_applies_to_a_null_key(spark):
     rows = [(None, T0 + dt.timedelta(seconds=s), i) for i, s in enumerate((0, 5, 11))]
     df = spark.createDataFrame(rows, "target string, ts timestamp, probe_id long")
-    got = cooldown_fire(df, ["target"], "ts", "probe_id", 10.0, hot_rows=0)
+    got = cooldown_fire(df, ["target"], "ts", "probe_id", 10.0)
     assert sorted(r.probe_id for r in got.collect()) == [0, 2]
 
 
