@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from netsift import queries
-from netsift.plans import access, changes, ledger, probes
-from netsift.sources.sinks import json_cells, write_csv, write_named_tables, write_text_by
+from netsift.plans import access, changes, ledger, probes, topology
+from netsift.sources.input_files import csv_line
+from netsift.sources.sinks import append_csv, json_cells, write_csv, write_named_tables, write_text_by
 from netsift.sources.tables import read_table
 
 
@@ -186,3 +187,16 @@ def network_health(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str
         "probe_latency_daily": queries.probe_latency_daily(spark, base_dir),
         "config_changes": queries.config_changes(spark, base_dir),
     }, out_dir, partition_by={"probe_latency_daily": ["day"]})
+
+
+def neighbor_report(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Append the links that the cumulative CSV report of neighbors doesn't hold yet."""
+    links = topology.discovered_links(read_table(spark, base_dir, "cli_captures"))
+    return append_csv(links, os.path.join(out_dir, "neighbors"), topology.LINK)
+
+
+def merged_device_lists(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Write the distinct rows of all saved device lists as CSV without a header."""
+    path = os.path.join(out_dir, "device_lists")
+    queries.unique_csv_rows(spark, base_dir).select(csv_line("fields")).write.mode("overwrite").text(path)
+    return path

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from netsift.functions.macs import is_canonical_mac, normalize_mac
 from netsift.operators.joins import lookup
-from netsift.operators.ordering import ordered_positions, previous_values, time_bucket
+from netsift.operators.ordering import ordered_positions, previous_values, running_totals, time_bucket
 from netsift.operators.selection import greatest_per_key
 
 NOT_FOUND = "Not Found"
@@ -268,3 +268,31 @@ def endpoint_port_moves(auth: DataFrame, bucket_seconds: int = 3600) -> DataFram
                         F.col("prev_nas_port_id").alias("old_port"),
                         F.col("device_name").alias("new_switch"),
                         F.col("nas_port_id").alias("new_port"))
+
+
+def auth_failure_streaks(auth: DataFrame, results: DataFrame, min_failures: int = 2) -> DataFrame:
+    """Runs of failed wired authentications of an endpoint on one switch port,
+    uninterrupted by a success, to find misconfigured supplicants.
+
+    Events without a result are ignored. A run and the success that ends it
+    share the number of successes before them, which running totals count over time
+    buckets, so a port that authenticates all day is handled by many tasks.
+    """
+    named = [F.col(c) != "" for c in ("calling_station_id", "device_name", "nas_port_id")]
+    wired = auth.where(~F.col("username").isin(PLACEHOLDER_USERS) & (F.col("access_service") != WIRELESS_SERVICE)
+                       & named[0] & named[1] & named[2])
+    port = ["mac", "switch", "port"]
+    events = distinct_events(wired.select(
+        "event_id", "timestamp", normalize_mac("calling_station_id").alias("mac"),
+        F.lower("device_name").alias("switch"), F.col("nas_port_id").alias("port")))
+    tried = events.join(results.select("event_id", "passed", "failure_reason").distinct(), "event_id")
+    counted = running_totals(tried, port, [F.col("timestamp").asc(), F.col("event_id").asc()],
+                             time_bucket("timestamp", 86_400), {"_passes": ("sum", F.col("passed").cast("int"))})
+    failed = F.when(~F.col("passed"), F.struct("timestamp", "event_id", "failure_reason"))
+    runs = counted.groupBy(*port, (F.col("_passes") - F.col("passed").cast("int")).alias("_run")).agg(
+        F.min(failed).alias("_first"), F.max(failed).alias("_last"), F.count(failed).alias("failures"),
+        F.max(F.when(F.col("passed"), F.col("timestamp"))).alias("recovered_at"))
+    return runs.where(F.col("failures") >= min_failures).select(
+        *port, F.col("_first.event_id").alias("first_event_id"), F.col("_first.timestamp").alias("started_at"),
+        F.col("_last.timestamp").alias("ended_at"), "failures",
+        F.col("_last.failure_reason").alias("last_reason"), "recovered_at")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from netsift.functions.macs import normalize_mac
 from netsift.operators.joins import checked_broadcast, lookup
 from netsift.operators.selection import greatest_per_key
-from netsift.plans.cli import MAC_TABLE, TRACKING, mac_table_rows, tracked_ips
-from netsift.sources.captures import unique_captures
+from netsift.plans.cli import MAC_TABLE, TRACKING, TRACKING_LINE, mac_table_rows, tracked_ips
+from netsift.sources.captures import capture_lines, latest_ok, unique_captures
 
 NO_IP = "Not_Found"
 LEDGER_COLUMNS = ["device", "vlan", "mac", "type", "port", "ip", "first_seen", "is_new"]
@@ -152,3 +152,29 @@ def mac_vlan_summary(captures: DataFrame) -> DataFrame:
     out = seen.join(peak, ["device", "vlan", "day"]).join(day_polls, ["device", "day"])
     return out.select("device", "vlan", "day", F.col("macs").cast("long"),
                       F.col("peak").cast("long"), F.col("polls").cast("long"))
+
+
+def ip_conflicts(captures: DataFrame) -> DataFrame:
+    """IP addresses that the switches' latest tracking tables give to several MACs."""
+    lines = capture_lines(latest_ok(captures, TRACKING)).where(F.col("line").rlike(TRACKING_LINE))
+    tracked = lines.select("device", F.regexp_extract("line", TRACKING_LINE, 2).alias("ip"),
+                           normalize_mac(F.regexp_extract("line", TRACKING_LINE, 3)).alias("mac"))
+    per_ip = tracked.groupBy("ip").agg(F.sort_array(F.collect_set("mac")).alias("macs"),
+                                       F.sort_array(F.collect_set("device")).alias("switches"))
+    return per_ip.where(F.size("macs") > 1)
+
+
+def asset_last_seen(assets: DataFrame, auth: DataFrame, captures: DataFrame) -> DataFrame:
+    """When and where each active asset last authenticated or stood in a MAC
+    table, to find assets that are recorded but never connect.
+
+    Both logs shrink to one row per MAC before they meet the assets.
+    """
+    logins = auth.where(F.col("calling_station_id").isNotNull()).groupBy(
+        normalize_mac("calling_station_id").alias("_mac")).agg(F.max("timestamp").alias("last_auth"))
+    listed = greatest_per_key(mac_table_rows(captures).withColumn("_mac", normalize_mac("mac")), ["_mac"],
+                              ["captured_at", "device", "port"])
+    seen = assets.withColumn("_mac", normalize_mac("mac")).join(logins, "_mac", "left").join(listed, "_mac", "left")
+    return seen.select("mac", "cmdb_asset", "cmdb_location", "last_auth", F.col("captured_at").alias("last_listed"),
+                       F.col("device").alias("switch"), "port",
+                       F.greatest("last_auth", "captured_at").alias("last_seen"))

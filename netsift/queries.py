@@ -14,9 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.plans import access, changes, cli, dhcp, endpoints, inventory, ledger, probes
-from netsift.sources import captures
+from netsift.plans import (
+    access, changes, cli, dhcp, endpoints, inventory, ledger, probes, topology, traces,
+)
+from netsift.sources import captures, input_files
 from netsift.session import scratch_path
+from netsift.sources.sinks import append_csv, read_appended_csv
 from netsift.sources.tables import read_table
 from netsift.streaming import jobs as streams
 
@@ -82,6 +85,15 @@ def endpoint_port_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     return access.endpoint_port_moves(_t(spark, base_dir, "auth_log"))
 
 
+def auth_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access.auth_failure_streaks(_t(spark, base_dir, "auth_log"), _t(spark, base_dir, "auth_results"))
+
+
+def asset_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.asset_last_seen(active_assets(spark, base_dir), _t(spark, base_dir, "auth_log"),
+                                  _t(spark, base_dir, "cli_captures"))
+
+
 def auth_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return access.ingest_flags(_t(spark, base_dir, "auth_log"))
 
@@ -189,6 +201,10 @@ def relay_helper_drift(spark: SparkSession, base_dir: str) -> DataFrame:
                                    _t(spark, base_dir, "dhcp_networks"))
 
 
+def network_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dhcp.network_usage(_t(spark, base_dir, "switch_endpoints"), _t(spark, base_dir, "dhcp_networks"))
+
+
 def screen_subnets(spark: SparkSession, base_dir: str) -> DataFrame:
     return dhcp.screen_subnets(_t(spark, base_dir, "input_files"))
 
@@ -216,11 +232,32 @@ def endpoint_locator(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.endpoint_locator(caps, cli.ptr_records(caps), active_assets(spark, base_dir))
 
 
+def ip_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.ip_conflicts(_t(spark, base_dir, "cli_captures"))
+
+
 def ledger_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     full = ledger.full_ledger(_t(spark, base_dir, "cli_captures"))
     return ledger.migrate_ledger(full, ledger.swap_pairs(_t(spark, base_dir, "input_files")))
 
 
+# --- links between switches -----------------------------------------------
+
+def network_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topology.network_segments(_t(spark, base_dir, "cli_captures"))
+
+
+def neighbor_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cumulative neighbor report, appended to a new CSV and read back."""
+    path = scratch_path(spark, f"neighbor_report-{uuid.uuid4().hex}")
+    links = topology.discovered_links(_t(spark, base_dir, "cli_captures"))
+    return read_appended_csv(spark, append_csv(links, path, topology.LINK), links.schema)
+
+
+def host_list_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topology.host_list_check(_t(spark, base_dir, "input_files"), _t(spark, base_dir, "cli_captures"))
+
+
 # --- console-server inventory and API responses ---------------------------
 
 CATALOG_USERNAME = "netops"
@@ -305,6 +342,10 @@ def host_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.host_lists(_t(spark, base_dir, "input_files"))
 
 
+def unique_csv_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return input_files.unique_csv_rows(_t(spark, base_dir, "input_files"), "swaps")
+
+
 def command_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.command_plan(_t(spark, base_dir, "input_files"))
 
@@ -334,6 +375,11 @@ def startup_config_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
                                              _t(spark, base_dir, "input_files"))
 
 
+def startup_config_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.startup_config_drift(_t(spark, base_dir, "cli_captures"),
+                                        startup_config_assignment(spark, base_dir))
+
+
 # --- reachability ---------------------------------------------------------
 
 PROBE_THRESHOLD_MS = 100.0
@@ -375,6 +421,10 @@ def retry_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return probes.retry_history(probe_classification(spark, base_dir), RETRIES)
 
 
+def trace_diagnoses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return traces.trace_diagnoses(_t(spark, base_dir, "trace_results"))
+
+
 def alert_log_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return probes.alert_log_by_day(probe_alerts(spark, base_dir)).drop("line")
 

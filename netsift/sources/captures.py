@@ -70,6 +70,12 @@ def latest_usable(captures: DataFrame, command: str) -> DataFrame:
     return latest.where(screen_status() == "ok")
 
 
+def latest_ok(captures: DataFrame, command: str) -> DataFrame:
+    """Each device's latest capture of ``command`` among those that screen 'ok'."""
+    usable = unique_captures(captures, command).where(screen_status() == "ok")
+    return latest_per_key(usable, ["device", "command"], ["captured_at", "text"], [])
+
+
 def read_capture_files(spark, path: str) -> DataFrame:
     """Load saved command output from files laid out as
     ``<root>/<device>/<command>/<captured_at>.txt``.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_named_tables(tables: dict[str, DataFrame], out_dir: str,
@@ -60,6 +62,35 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool
     return path
 
 
+def append_csv(df: DataFrame, path: str, keys: list[str]) -> str:
+    """Append to a CSV report the rows whose ``keys`` it doesn't hold yet.
+
+    The header is written once, to ``<path>/header``; each call adds part files to
+    ``<path>/rows`` and leaves earlier ones as they are, so appending the same rows again, or
+    after a failed call, changes nothing. Values may not hold line breaks.
+    """
+    spark, rows = df.sparkSession, f"{path}/rows"
+    try:
+        held = read_appended_csv(spark, path, df.schema).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    except AnalysisException:  # nothing has been appended yet
+        spark.createDataFrame([(",".join(df.columns),)], "line string").coalesce(1).write.mode(
+            "overwrite").text(f"{path}/header")
+    else:
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        df = df.join(held, same, "left_anti")
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    (text.write.mode("append").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).csv(rows))
+    return path
+
+
+def read_appended_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a report that ``append_csv`` wrote."""
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    raw = spark.read.schema(text).option("escape", '"').csv(f"{path}/rows")
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def json_cells(df: DataFrame) -> DataFrame:
     """Render array and struct columns as JSON text so CSV can hold them."""
     cols = []

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-    ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
+    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -99,6 +99,21 @@ CONFIG_BUNDLES = StructType(_strings("bundle_id", "text"))
 
 INPUT_FILES = StructType(_strings("path", "kind", "text"))
 
+AUTH_RESULTS = StructType([
+    StructField("event_id", LongType()),
+    StructField("passed", BooleanType()),
+    StructField("failure_reason", StringType()),
+])
+
+TRACE_RESULTS = StructType([
+    StructField("trace_id", LongType()),
+    StructField("run_id", StringType()),
+    StructField("target", StringType()),
+    StructField("ts", TimestampType()),
+    StructField("reason", StringType()),
+    StructField("output", StringType()),
+])
+
 SCHEMAS: dict[str, StructType] = {
     "auth_log": AUTH_LOG,
     "asset_macs": ASSET_MACS,
@@ -112,6 +127,8 @@ SCHEMAS: dict[str, StructType] = {
     "switch_endpoints": SWITCH_ENDPOINTS,
     "config_bundles": CONFIG_BUNDLES,
     "input_files": INPUT_FILES,
+    "auth_results": AUTH_RESULTS,
+    "trace_results": TRACE_RESULTS,
 }
 
 
