@@ -11,8 +11,9 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from netsift.llm import (bpe, chat, components, decontamination, exact_dedup, language, near_dedup, pii, quality,
+from netsift.llm import (bpe, chat, decontamination, exact_dedup, language, near_dedup, pii, quality,
                          token_counts, warc)
+from netsift.operators import components
 
 DOCS = "doc_id bigint, text string, hash string, keep_id string, component string"
 
