@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _unit(n: Column, name: str) -> Column:
-    return F.concat(n.cast("string"), F.lit(" "), F.lit(name),
-                    F.when(n == 1, F.lit("")).otherwise(F.lit("s")))
+UNITS = {"day": 86_400, "hour": 3_600, "minute": 60, "second": 1}
 
 
 def render_seconds(seconds: Column | str) -> Column:
@@ -17,15 +14,13 @@ def render_seconds(seconds: Column | str) -> Column:
     Leading zero units are dropped, keeping at least seconds; the last two
     kept units are joined with ' and ', the others with ', '. Null stays null.
     """
-    s = F.col(seconds) if isinstance(seconds, str) else seconds
-    days = F.floor(s / 86400)
-    hours = F.floor(F.pmod(s, F.lit(86400)) / 3600)
-    minutes = F.floor(F.pmod(s, F.lit(3600)) / 60)
-    secs = F.pmod(s, F.lit(60))
-    d, h, m, sec = (_unit(days, "day"), _unit(hours, "hour"), _unit(minutes, "minute"),
-                    _unit(secs, "second"))
-    return (F.when(s.isNull(), F.lit(None).cast("string"))
-            .when(days > 0, F.concat_ws("", d, F.lit(", "), h, F.lit(", "), m, F.lit(" and "), sec))
-            .when(hours > 0, F.concat_ws("", h, F.lit(", "), m, F.lit(" and "), sec))
-            .when(minutes > 0, F.concat_ws("", m, F.lit(" and "), sec))
-            .otherwise(sec))
+    total = F.col(seconds) if isinstance(seconds, str) else seconds
+    texts, kept, left = [], F.lit(1), total
+    for name, size in UNITS.items():
+        if size > 1:
+            kept = kept + (total >= size).cast("int")
+        count = F.floor(left / size)
+        texts.append(F.concat(count.cast("string"), F.when(count == 1, f" {name}").otherwise(f" {name}s")))
+        left = F.pmod(left, F.lit(size))
+    listed = F.array_join(F.slice(F.array(*texts), -kept, kept), ", ")
+    return F.regexp_replace(listed, ", ([^,]*)$", " and $1")

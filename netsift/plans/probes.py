@@ -173,20 +173,20 @@ def probe_outages(probes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
                       "recovered_at", down.alias("down_s"))
 
 
-def probe_latency_daily(probes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def probe_latency_daily(probes: DataFrame) -> DataFrame:
     """Per run, target and UTC day: probes sent, loss, and the median, 95th
     and 99th percentile and maximum latency of the ok probes.
 
-    Percentiles come from percentile_approx, a mergeable sketch combined
-    map-side, so a target probed all day never gathers its latencies in one
-    buffer; the value's rank is within n / ``accuracy`` of the exact one.
+    Percentiles are exact and interpolate between neighbouring latencies. Spark counts each
+    distinct latency map-side; one target has few in a day, as they are read in
+    milliseconds.
     Latency columns are null on a day without a timed ok probe.
     """
     lat = F.col("latency_ms")
     day = probes.withColumn("day", F.to_date("ts"))
     agg = day.groupBy(*KEY, "day").agg(
         F.count(F.lit(1)).alias("sent"), F.count_if(F.col("ok")).alias("ok_count"),
-        F.percentile_approx(lat, [0.5, 0.95, 0.99], accuracy).alias("_q"),
+        F.percentile(lat, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("_q"),
         F.max(lat).alias("max_ms"))
     return agg.select(*KEY, "day", F.col("sent").cast("long"), F.col("ok_count").cast("long"),
                       ((F.col("sent") - F.col("ok_count")) / F.col("sent") * 100.0).alias("loss_pct"),
