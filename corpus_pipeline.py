@@ -27,8 +27,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_dedup.drop_near_copies(docs)
+    """Keep one document of each group of near copies, at least 80 % alike."""
+    return near_dedup.drop_near_copies(docs, similarity=80)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
-A signature has 48 values of 16 bits, cut into 8 chunks of 6. Two signatures
-that differ in at most 15 values have, by the pigeonhole principle, a chunk with
-at most one difference, so they share one of the chunk's six keys that each
-leave out one value. At a similarity of 0.85 about 7 values differ, and the
-chance that all 8 chunks hold two differences or more is under 1 in 100,000.
+A signature is cut into chunks of 6 values of 16 bits. Two signatures with at
+most one difference in a chunk share one of the chunk's six keys that each leave
+out one value. The lower the similarity sought, the more chunks a signature has
+(8 at 85 %, 11 at 80 %), so that the chance that all chunks of two similar
+documents hold two differences or more stays under 1 in 100,000.
 
 Documents connected by shared keys form blocks. Within a block, the full
 shingle sets of all documents of similar size are compared, so every link is
@@ -13,6 +13,7 @@ exact, and only enough links to connect each group leave a task.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -25,38 +26,50 @@ from netsift.llm.frames import map_batches, stored, utf8
 from netsift.llm.shingles import mix, shingle_sets
 from netsift.operators.components import components
 
-CHUNKS, WIDTH = 8, 6
-SIMILARITY = 85  # percent
+WIDTH = 6  # values in a chunk
+MISSED = 1e-5  # bound on the chance that two similar documents share no key
 # Shingles compared in one task; blocks with more are compared part against part.
 TASK_SHINGLES = 1 << 19
 
-_random = np.random.default_rng(7)
-_FACTORS = _random.integers(0, 2**63, CHUNKS * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_KEY_FACTORS = _random.integers(0, 2**63, (CHUNKS, WIDTH, WIDTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_KEY_FACTORS[:, range(WIDTH), range(WIDTH)] = 0  # key j of a chunk leaves out value j
-_KEY_SEEDS = _random.integers(0, 2**63, (CHUNKS, WIDTH), dtype=np.uint64)
 
+def chunk_count(similarity: int) -> int:
+    """The chunks that signatures need for documents ``similarity`` percent alike."""
+    same = similarity / 100
+    two_differ = 1 - same ** WIDTH - WIDTH * (1 - same) * same ** (WIDTH - 1)
+    return max(1, math.ceil(math.log(MISSED) / math.log(two_differ))) if two_differ > 0 else 1
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """The (len(sets), 48) MinHash values, 16 bits each, of sets that aren't empty."""
+
+@functools.cache
+def _hashing(chunks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Factors of the MinHash values, and factors and seeds of the chunks' keys."""
+    random = np.random.default_rng(7)
+    factors = random.integers(0, 2**63, chunks * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    key_factors = random.integers(0, 2**63, (chunks, WIDTH, WIDTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    key_factors[:, range(WIDTH), range(WIDTH)] = 0  # key j of a chunk leaves out value j
+    return factors, key_factors, random.integers(0, 2**63, (chunks, WIDTH), dtype=np.uint64)
+
+
+def signatures(sets: list[np.ndarray], chunks: int) -> np.ndarray:
+    """The MinHash values, 16 bits each, of sets that aren't empty: one row for each set."""
     offsets = np.cumsum([0, *map(len, sets)])[:-1]
     hashes = np.concatenate(sets)
-    least = [np.minimum.reduceat(hashes * factor, offsets) for factor in _FACTORS]
+    least = [np.minimum.reduceat(hashes * factor, offsets) for factor in _hashing(chunks)[0]]
     return np.stack(least, 1) & np.uint64(0xFFFF)
 
 
-def chunk_keys(signature: np.ndarray) -> np.ndarray:
-    """The 48 keys of each signature: for every chunk, one without each of its values."""
-    chunks = signature.reshape(-1, CHUNKS, 1, WIDTH)
-    return mix((chunks * _KEY_FACTORS).sum(-1, dtype=np.uint64) + _KEY_SEEDS).reshape(len(signature), -1)
+def chunk_keys(signature: np.ndarray, chunks: int) -> np.ndarray:
+    """The keys of each signature: for every chunk, one without each of its values."""
+    _, factors, seeds = _hashing(chunks)
+    values = signature.reshape(-1, chunks, 1, WIDTH)
+    return mix((values * factors).sum(-1, dtype=np.uint64) + seeds).reshape(len(signature), -1)
 
 
-def _summaries(batch: pa.RecordBatch) -> dict:
+def _summaries(batch: pa.RecordBatch, chunks: int) -> dict:
     counts, names, keys, waiting = [], [], [], []
 
     def flush():
         if waiting:
-            keys.append(chunk_keys(signatures(waiting)).view(np.int64))
+            keys.append(chunk_keys(signatures(waiting, chunks), chunks).view(np.int64))
             waiting.clear()
 
     for hashes in shingle_sets(batch["text"].to_pylist()):
@@ -67,7 +80,7 @@ def _summaries(batch: pa.RecordBatch) -> dict:
             if len(waiting) == 500:
                 flush()
     flush()
-    sizes = np.where(np.array(counts) > 0, CHUNKS * WIDTH, 0)
+    sizes = np.where(np.array(counts) > 0, chunks * WIDTH, 0)
     flat = np.concatenate(keys).ravel() if keys else np.empty(0, np.int64)
     return {"doc_id": batch["doc_id"], "n_shingles": pa.array(counts, pa.int64()),
             "content": pa.array(names, pa.binary()),
@@ -79,7 +92,7 @@ def _pack_sets(batch: pa.RecordBatch) -> dict:
             "hashes": pa.array([s.tobytes() for s in shingle_sets(batch["text"].to_pylist())], pa.binary())}
 
 
-def _link(table: pa.Table) -> pa.Table:
+def _link(table: pa.Table, similarity: int) -> pa.Table:
     """Link each row (node, hashes) to the smallest node that similar sets connect it to."""
     nodes = table["node"].to_numpy()
     sets = [np.frombuffer(b, np.uint64) for b in table["hashes"].to_pylist()]
@@ -92,13 +105,13 @@ def _link(table: pa.Table) -> pa.Table:
     group = np.arange(len(sets))
     for i in range(len(sets) - 1):
         # Larger sets that can still reach the similarity.
-        end = np.searchsorted(sizes, sizes[i] * 100 // SIMILARITY, "right")
+        end = np.searchsorted(sizes, sizes[i] * 100 // similarity, "right")
         if end <= i + 1:
             continue
         inside[words[offsets[i]:offsets[i + 1]]] = 1
         common = np.add.reduceat(inside[words[offsets[i + 1]:offsets[end]]], offsets[i + 1:end] - offsets[i + 1])
         inside[words[offsets[i]:offsets[i + 1]]] = 0
-        alike = 100 * common >= SIMILARITY * (sizes[i] + sizes[i + 1:end] - common)
+        alike = 100 * common >= similarity * (sizes[i] + sizes[i + 1:end] - common)
         for j in np.flatnonzero(alike) + i + 1:
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
@@ -108,14 +121,14 @@ def _link(table: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[linked], "b": least[group][linked]})
 
 
-def _comparison_tasks(blocks: DataFrame, summaries: DataFrame) -> DataFrame:
+def _comparison_tasks(blocks: DataFrame, summaries: DataFrame, similarity: int) -> DataFrame:
     """(node, tasks): the tasks in which each document of a block is compared.
 
-    Sizes of similar sets differ by a factor under 1/0.85, so a set is compared
+    Sizes of similar sets differ by less than one size class, so a set is compared
     with those of its own size class and the next. A class with over
     TASK_SHINGLES is dealt into parts, with one task for each pair of parts.
     """
-    size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / (SIMILARITY - 1)))
+    size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / (similarity - 1)))
     rows = blocks.join(summaries.select(F.col("doc_id").alias("node"), "n_shingles"), "node").select(
         "node", F.col("component").alias("block"), "n_shingles", size_class.alias("class"))
     rows = rows.withColumn("cell", F.explode(F.array("class", F.col("class") - 1)))
@@ -129,8 +142,8 @@ def _comparison_tasks(blocks: DataFrame, summaries: DataFrame) -> DataFrame:
         F.flatten(F.collect_list(task)).alias("tasks"))
 
 
-def near_groups(docs: DataFrame) -> DataFrame:
-    """Connect the documents of ``docs`` (doc_id, text) that are at least 85 % alike.
+def near_groups(docs: DataFrame, similarity: int = 85) -> DataFrame:
+    """Connect the documents of ``docs`` (doc_id, text) that are at least ``similarity`` percent alike.
 
     Alike is the share of common distinct 5-word shingles of the whole texts;
     A-Z count as a-z. A text of one to four words is one shingle; null texts
@@ -139,9 +152,11 @@ def near_groups(docs: DataFrame) -> DataFrame:
     to, itself included) and kept (doc_id is component_id). Rows that share a
     doc_id count as one document; those without one are kept and not linked.
     """
+    chunks = chunk_count(similarity)
     texts = docs.select("doc_id", utf8("text").alias("text"))
     summaries = stored(map_batches(
-        texts, _summaries, "doc_id bigint, n_shingles bigint, content binary, keys array<bigint>"), "signatures")
+        texts, lambda batch: _summaries(batch, chunks),
+        "doc_id bigint, n_shingles bigint, content binary, keys array<bigint>"), "signatures")
     # Equal sets need one comparison: the smallest doc_id stands for them.
     classes = stored(summaries.where("n_shingles > 0 and doc_id is not null").groupBy("content").agg(
         F.min("doc_id").alias("node")), "shingle-sets")
@@ -149,12 +164,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     shared = index.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     blocks = components(index.join(shared.select("key", "first"), "key").select("node", "first"))
-    tasks = _comparison_tasks(blocks, summaries)
+    tasks = _comparison_tasks(blocks, summaries, similarity)
     compared = map_batches(
         texts.withColumnRenamed("doc_id", "node").join(tasks, "node").select("node", "tasks", "text"), _pack_sets,
         "node bigint, tasks array<struct<block:bigint,cell:bigint,a:int,b:int>>, hashes binary")
     links = compared.select("node", "hashes", F.explode("tasks").alias("task")).groupBy("task").applyInArrow(
-        _link, "a bigint, b bigint")
+        lambda table: _link(table, similarity), "a bigint, b bigint")
     groups = components(links)
     return (summaries.select("doc_id", "n_shingles", "content")
             .join(classes, "content", "left")
@@ -163,9 +178,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document, the smallest doc_id, of each group of near copies."""
+def drop_near_copies(docs: DataFrame, similarity: int = 85) -> DataFrame:
+    """The rows of ``docs`` with one document, the smallest doc_id, of each group of near copies.
+
+    Near copies are at least ``similarity`` percent alike.
+    """
     # The size of a stored table is known before the join: a short list of ids is
     # broadcast, and the texts needn't be shuffled.
-    dropped = stored(near_groups(docs).where("not kept").select("doc_id"), "near-copies")
+    dropped = stored(near_groups(docs, similarity).where("not kept").select("doc_id"), "near-copies")
     return docs.join(dropped, "doc_id", "leftanti").select(*docs.columns)

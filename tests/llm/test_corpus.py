@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from netsift.llm import (bpe, chat, decontamination, exact_dedup, language, near_dedup, pii, quality,
                          token_counts, warc)
 from netsift.operators import components
@@ -77,7 +78,8 @@ def test_components_of_long_paths_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in [100, *range(200, 230)]} | {299: 299, 300: 299}
 
 
-def test_near_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("similarity", [85, 80])
+def test_near_groups_equal_brute_force(spark, similarity):
     rnd = random.Random(3)
     words = [f"w{i}" for i in range(400)]
     texts = [None, "", "  \n", "One two", "one  TWO", "one"]
@@ -95,14 +97,22 @@ def test_near_groups_equal_brute_force(spark):
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= similarity * len(a | b):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    rows = {r.doc_id: r for r in near_dedup.near_groups(docs(spark, texts)).collect()}
+    rows = {r.doc_id: r for r in near_dedup.near_groups(docs(spark, texts), similarity).collect()}
     assert [rows[i].component_id for i in range(len(texts))] == group
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_pipeline_drops_copies_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(94)]
+    copy = words[:40] + ["new"] + words[41:70] + ["new"] + words[71:]  # 80 of 100 shingles in common
+    texts = [" ".join(words), " ".join(copy)]
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs(spark, texts), "").collect()] == [0]
+    assert near_dedup.drop_near_copies(docs(spark, texts), similarity=85).count() == 2
+
+
 def test_exact_personal_data_and_learned_additions(spark):
     card = "4111111111111111"
     texts = [f"a.b@mail.example.com and +1 (555) 555-0100, 10.0.0.1 or {card}", "999.1.1.1 4111111111111112", None,
