@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from netsift.llm.frames import limit_batches, map_batches, stored, utf8
 
 ORDER = 4
+SYMBOL_BITS = np.uint64(16)  # a gram fills 64 bits
 DISCOUNT = 0.75
 # The models hold this many of the most frequent grams of each language.
 MODEL_GRAMS = 200_000
@@ -37,16 +38,19 @@ def letters(text: str) -> np.ndarray:
     return points[(points != 0) | (np.append(1, points[:-1]) != 0)]
 
 
-def grams(symbols: np.ndarray, symbol_bytes: int = 1) -> np.ndarray:
+def grams(symbols: np.ndarray) -> np.ndarray:
     """The gram that ends at each symbol, packed; what lies before the text is a gap."""
-    shift = np.uint64(8 * symbol_bytes)
     padded = np.concatenate([np.zeros(ORDER - 1, np.uint64), symbols.astype(np.uint64)])
     keys = np.zeros(len(symbols), np.uint64)
     for i in range(ORDER):
-        keys = (keys << shift) | padded[i:i + len(symbols)]
+        keys = (keys << SYMBOL_BITS) | padded[i:i + len(symbols)]
     return keys
 
 
+def _without_first(keys: np.ndarray, order: int) -> np.ndarray:
+    return keys & np.uint64((1 << int(SYMBOL_BITS) * (order - 1)) - 1)
+
+
 def _look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray], default: float) -> np.ndarray:
     found = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
     return np.where(table[0][found] == keys, table[1][found], default)
@@ -59,22 +63,22 @@ class KneserNey:
         self.n_symbols, self.seen, self.weights = n_symbols, [], []
         counts = counts.astype(float)
         for order in range(ORDER, 0, -1):
-            contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
+            contexts, at = np.unique(keys >> SYMBOL_BITS, return_inverse=True)
             total, kinds = np.bincount(at, counts), np.bincount(at)
             self.seen.append((keys, np.maximum(counts - DISCOUNT, 0) / total[at]))
             self.weights.append((contexts, DISCOUNT * kinds / total))
             # A shorter gram counts once for each symbol that stands before it.
-            keys, counts = np.unique(keys & np.uint64((1 << 8 * (order - 1)) - 1), return_counts=True)
+            keys, counts = np.unique(_without_first(keys, order), return_counts=True)
             counts = counts.astype(float)
 
     def probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
         """The probability of each gram's last symbol after its others."""
         if order == 0:
             return np.full(len(keys), 1 / self.n_symbols)
-        shorter = self.probability(keys & np.uint64((1 << 8 * (order - 1)) - 1), order - 1)
+        shorter = self.probability(_without_first(keys, order), order - 1)
         level = ORDER - order
         return (_look_up(keys, self.seen[level], 0.0)
-                + _look_up(keys >> np.uint64(8), self.weights[level], 1.0) * shorter)
+                + _look_up(keys >> SYMBOL_BITS, self.weights[level], 1.0) * shorter)
 
 
 @dataclass
@@ -130,7 +134,7 @@ def train(docs: DataFrame) -> LanguageModels | None:
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                waiting.setdefault(lang, []).append(grams(letters(text.decode()), 2))
+                waiting.setdefault(lang, []).append(grams(letters(text.decode())))
                 if sum(map(len, waiting[lang])) > CHUNK_CHARS or len(waiting[lang]) > 200:
                     fold(lang)
                     if len(counted[lang][0]) > 2 * CHUNK_CHARS:
@@ -155,20 +159,20 @@ def train(docs: DataFrame) -> LanguageModels | None:
 
 def build_models(languages: list[str], tables: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
     """Models from each language's grams of code points and their counts."""
-    frequency = np.zeros(0x10000)
-    for keys, n in tables:
-        frequency += np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), n, 0x10000)
-    common = [c for c in np.argsort(-frequency, kind="stable")[:255] if c and frequency[c]][:254]
-    symbols = np.where(_IS_LETTER, OTHER, GAP).astype(np.uint8)
-    symbols[common] = np.arange(2, len(common) + 2)
+    # A letter is its own symbol, whatever other languages the corpus has.
+    frequency = np.stack([np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), n, 0x10000) for keys, n in tables])
+    frequency[:, GAP] = 0
+    learned = np.flatnonzero(frequency.any(0))
+    symbols = np.where(_IS_LETTER, OTHER, GAP).astype(np.uint16)
+    symbols[learned] = learned
     packed = []
     for keys, n in tables:
-        small = np.zeros(len(keys), np.uint64)
+        known = np.zeros(len(keys), np.uint64)
         for i in range(ORDER - 1, -1, -1):
-            small = (small << np.uint64(8)) | symbols[(keys >> np.uint64(16 * i)) & np.uint64(0xFFFF)]
-        distinct, at = np.unique(small, return_inverse=True)
+            known = (known << SYMBOL_BITS) | symbols[(keys >> (SYMBOL_BITS * np.uint64(i))) & np.uint64(0xFFFF)]
+        distinct, at = np.unique(known, return_inverse=True)
         packed.append((distinct, np.bincount(at, n)))
-    models = [KneserNey(keys, n, len(common) + 2) for keys, n in packed]
+    models = [KneserNey(keys, n, len(learned) + 2) for keys, n in packed]
     union = np.unique(np.concatenate([keys for keys, _ in packed]))
     surprise = _surprise(models, union)
     # Mean surprise of each language's training grams under each model.
@@ -178,8 +182,11 @@ def build_models(languages: list[str], tables: list[tuple[np.ndarray, np.ndarray
     mean = shares @ surprise
     own = np.diag(mean)
     spread = np.sqrt(np.maximum(np.diag(shares @ surprise ** 2) - own ** 2, 1e-6))
-    # Halfway between the own language and text of uniformly random symbols.
-    limits = (own + np.log(len(common) + 2)) / 2
+    # Halfway between the own language and uniformly random text of its own letters,
+    # which leave out those that make up less than 1 in 10,000, such as foreign names'.
+    ordered = -np.sort(-frequency, 1)
+    alphabet = (np.cumsum(ordered, 1) < 0.9999 * ordered.sum(1, keepdims=True)).sum(1) + 1
+    limits = (own + np.log(alphabet + 2)) / 2
     return LanguageModels(languages, symbols, models, union, surprise, limits, spread)
 
 

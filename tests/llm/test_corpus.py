@@ -206,6 +206,23 @@ def test_languages_of_held_out_documents(spark):
             } == {"und"}
 
 
+def letter_models(texts):
+    """Language models of one text for each language."""
+    return language.build_models(sorted(texts), [
+        np.unique(language.grams(language.letters(texts[lang])), return_counts=True) for lang in sorted(texts)])
+
+
+def test_small_scripts_stay_apart_beside_thousands_of_letters():
+    rnd = random.Random(4)
+    alphabets = {"he": range(0x5D0, 0x5EB), "hy": range(0x561, 0x587), "zh": range(0x4E00, 0x5200)}
+    texts = {lang: " ".join("".join(chr(rnd.choice(letters)) for _ in range(5)) for _ in range(20000 if lang == "zh" else 100))
+             for lang, letters in alphabets.items()}
+    models = letter_models(texts)
+    for i, lang in enumerate(models.languages):
+        means = models.mean_surprise([language.letters(texts[lang][-60:])])[0]
+        assert means.argmin() == i and np.sort(means)[1] - means[i] > 1
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id int, text string")
