@@ -9,6 +9,7 @@ cross-entropy per symbol.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,13 +29,16 @@ UNKNOWN = "und"
 # Texts are read together up to this many characters, which bounds the work arrays.
 CHUNK_CHARS = 1 << 19
 
-_IS_LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
+_IS_LETTER = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
+# Surrogates and private characters are no letters; letters beyond U+FFFF share their places.
+_SPARE = range(0xD800, 0xF900)
 
 
 def letters(text: str) -> np.ndarray:
-    """The lower-cased code points of ``text``; 0 once for every run without letters."""
+    """The lower-cased letters of ``text``, 16 bits each; 0 once for every run without letters."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    points = np.where(_IS_LETTER[np.minimum(points, 0xFFFF)], np.minimum(points, 0xFFFF), 0)
+    points = np.where(_IS_LETTER[points], points, 0)
+    points = np.where(points > 0xFFFF, _SPARE.start + points % len(_SPARE), points)
     return points[(points != 0) | (np.append(1, points[:-1]) != 0)]
 
 
@@ -163,7 +167,8 @@ def build_models(languages: list[str], tables: list[tuple[np.ndarray, np.ndarray
     frequency = np.stack([np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), n, 0x10000) for keys, n in tables])
     frequency[:, GAP] = 0
     learned = np.flatnonzero(frequency.any(0))
-    symbols = np.where(_IS_LETTER, OTHER, GAP).astype(np.uint16)
+    symbols = np.where(_IS_LETTER[:0x10000], OTHER, GAP).astype(np.uint16)
+    symbols[_SPARE] = OTHER
     symbols[learned] = learned
     packed = []
     for keys, n in tables:

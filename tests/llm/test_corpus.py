@@ -223,6 +223,14 @@ def test_small_scripts_stay_apart_beside_thousands_of_letters():
         assert means.argmin() == i and np.sort(means)[1] - means[i] > 1
 
 
+def test_letters_beyond_the_basic_plane_count():
+    texts = {"ff": "\U0001e922\U0001e923\U0001e924 \U0001e925\U0001e926 " * 9, "osa": "\U000104d8\U000104d9\U000104da " * 9}
+    models = letter_models(texts)
+    for i, lang in enumerate(models.languages):
+        assert language.letters(texts[lang]).any()
+        assert models.mean_surprise([language.letters(texts[lang])])[0].argmin() == i
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id int, text string")
