@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netsift.llm import bpe, decontamination, exact_dedup, language, near_dedup, pii, quality, warc
+from netsift.llm import bpe, decontamination, exact_dedup, language, near_dedup, pii, quality, simhash, warc
 from netsift.llm.frames import read_table
 from netsift.session import scratch_path
 
@@ -51,3 +51,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality score of every document."""
     return quality.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of close ones."""
+    return simhash.fingerprint_groups(read_table(spark, base_dir, "documents"))
