@@ -102,6 +102,20 @@ def wired_events(auth: DataFrame, as_of: str, days: int, prefix: str | None,
     return distinct_events(auth.where(cond).select(*columns))
 
 
+def unknown_wired_events(auth: DataFrame, known_macs: DataFrame) -> DataFrame:
+    """Wired, non-placeholder authentications whose valid MAC ``known_macs`` (mac, canonical) lacks.
+
+    One row per event: event_id, mac (canonical), timestamp, switch and port.
+    """
+    mac = normalize_mac("calling_station_id")
+    wired = auth.where(
+        F.col("username").isNotNull() & ~F.col("username").isin(PLACEHOLDER_USERS)
+        & (F.col("access_service") != WIRELESS_SERVICE) & is_canonical_mac(mac))
+    events = distinct_events(wired.select("event_id", mac.alias("mac"), "timestamp",
+                                          F.col("device_name").alias("switch"), F.col("nas_port_id").alias("port")))
+    return events.join(known_macs, "mac", "left_anti")
+
+
 def enrich(events: DataFrame, dimension: DataFrame, mac_col: str = "calling_station_id") -> DataFrame:
     """Add the five asset columns by exact MAC; a miss reads 'Not Found'."""
     return lookup(events, dimension, [mac_col], ["mac"], ASSET_COLUMNS, miss=NOT_FOUND)

@@ -4,6 +4,8 @@ raise alerts and decide when a diagnosis is due.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +61,9 @@ def probe_totals(probes: DataFrame, by: list[str], threshold_ms: float = 100.0)
         *[getattr(F, kind)(c).alias(name) for name, (kind, c) in _totals(threshold_ms).items()])
 
 
-def merge_totals(totals: DataFrame) -> DataFrame:
-    """One row of totals per run and target from several."""
-    return totals.groupBy(*KEY).agg(
+def merge_totals(totals: DataFrame, by: Sequence[str] = KEY) -> DataFrame:
+    """One row of totals per ``by`` group, a run and target by default, from several."""
+    return totals.groupBy(*by).agg(
         *[getattr(F, "sum" if kind == "count" else kind)(name).alias(name)
           for name, (kind, _) in _totals(0.0).items()])
 

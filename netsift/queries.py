@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.functions.macs import normalize_mac
 from netsift.plans import (
     access, changes, cli, dhcp, endpoints, inventory, ledger, probes, topology, traces,
 )
@@ -466,3 +467,10 @@ def stream_running_probe_summary(spark: SparkSession, base_dir: str) -> DataFram
     sink, ckpt = _stream_dirs(spark, "stream_running_probe_summary")
     streams.run_running_probe_summary(spark, base_dir, sink, ckpt, SUMMARY_EVERY, PROBE_THRESHOLD_MS)
     return streams.running_probe_summary_result(spark, sink)
+
+
+def stream_unknown_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "stream_unknown_endpoints")
+    known = active_assets(spark, base_dir).select(normalize_mac("mac").alias("mac")).distinct()
+    streams.run_unknown_endpoints(spark, base_dir, sink, ckpt, known)
+    return streams.unknown_endpoints_result(spark, sink)
