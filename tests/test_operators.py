@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from netsift.operators import cooldown
 from netsift.operators.cooldown import cooldown_fire
 
 T0 = dt.datetime(2026, 11, 1, 0, 0, 0)
@@ -42,9 +44,12 @@ def _events(spark, seed):
     return rows, df.withColumn("run_id", F.lit("r1"))
 
 
+@pytest.mark.parametrize("bucket_s, long_piece", [(3600, 6), (7, 0), (60, 2)])
 @pytest.mark.parametrize("cooldown_s", [0.5, 10.0, 4000.0])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_cooldown_matches_by_hand(spark, cooldown_s, seed):
+def test_cooldown_matches_by_hand(spark, monkeypatch, cooldown_s, seed, bucket_s, long_piece):
+    monkeypatch.setattr(cooldown, "BUCKET_US", bucket_s * 1_000_000)
+    monkeypatch.setattr(cooldown, "LONG_PIECE", long_piece)
     rows, df = _events(spark, seed)
     got = cooldown_fire(df, ["run_id", "target"], "ts", "probe_id", cooldown_s)
     assert sorted(r.probe_id for r in got.collect()) == sorted(_fire_by_hand(rows, cooldown_s))
@@ -65,6 +70,31 @@ def test_cooldown_over_a_long_unbroken_outage(spark):
     assert sorted(r.probe_id for r in got.collect()) == list(range(0, 57_600, 4))
 
 
+def test_long_outage_is_spread_over_tasks(spark):
+    df = spark.range(57_600).selectExpr("'t' AS target", "timestamp_seconds(1793491200 + id * 3) AS ts", "id AS probe_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions stay apart
+    try:
+        fired = cooldown_fire(df, ["target"], "ts", "probe_id", 10.0)
+        assert fired.groupBy(F.spark_partition_id()).count().count() == 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_due_times_after_a_bucket_match_by_hand():
+    rng = random.Random(4)
+    for _ in range(500):
+        times = sorted(rng.randrange(100, 200) for _ in range(rng.randint(1, 40)))
+        wait = rng.randint(1, 60)
+        entry, leave = cooldown.due_after(np.array(times), 100, wait)
+        for due in range(60, 100 + wait):
+            expected = due
+            for t in times:
+                if t >= expected:
+                    expected = t + wait
+            at = int(np.searchsorted(entry, due))
+            assert (leave[at] if at < len(entry) else due) == expected
+
+
 def test_cooldown_applies_to_a_null_key(spark):
     rows = [(None, T0 + dt.timedelta(seconds=s), i) for i, s in enumerate((0, 5, 11))]
     df = spark.createDataFrame(rows, "target string, ts timestamp, probe_id long")
