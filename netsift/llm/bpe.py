@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.frames import map_batches, utf8
+from netsift.llm.frames import all_columns, map_batches, schema_of, utf8
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -151,9 +151,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     32-bit integers). Null and empty texts have no ids.
     """
     rows = docs.select(utf8("text").alias("text"), F.struct(
-        F.lit(True).alias("present"), *[docs[c] for c in docs.columns if c != "text"]).alias("record"))
+        F.lit(True).alias("present"), *all_columns(docs, "text")).alias("record"))
     return map_batches(rows, WithEncoder(_encode, ranks),
-                       f"record {rows.schema['record'].dataType.simpleString()}, ids binary")
+                       schema_of(rows, ["record"], "ids binary"))
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -167,8 +167,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                  for ids in batch["ids"].to_pylist()]
         return {"record": batch["record"], "ids": batch["ids"], "text": pa.array(texts, pa.binary())}
 
-    record = encoded.schema["record"].dataType.simpleString()
-    return map_batches(encoded, decode, f"record {record}, ids binary, text binary")
+    return map_batches(encoded, decode, schema_of(encoded, ["record", "ids"], "text binary"))
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.frames import map_batches, utf8
+from netsift.llm.frames import all_columns, map_batches, quoted, schema_of, utf8
 
 WINDOW = 10
 # Words of the benchmark in one automaton; a larger benchmark takes several passes.
@@ -165,10 +165,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.select(
         utf8("text").alias("text"),
         F.struct(F.lit(True).alias("present"), F.col("text").isNull().alias("no_text"),
-                 F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")).alias("record"),
+                 F.struct(*all_columns(docs, "text")).alias("row")).alias("record"),
         F.lit(0).cast("bigint").alias("n_words"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
         F.array().cast("array<string>").alias("items"))
-    schema = f"text binary, record {found.schema['record'].dataType.simpleString()}, {_FOUND}"
+    schema = schema_of(found, ["text", "record"], _FOUND)
     for part in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()
         found = map_batches(found, _Pass([(r.item, bytes(r.text)) for r in rows]), schema)
@@ -235,10 +235,10 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, max_coverage: float
     found = find_benchmark(docs, benchmark)
     hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     kept = map_batches(found.where(hit <= max_coverage * F.col("n_words")).select("text", "record", "spans"), cut,
-                       f"text binary, record {found.schema['record'].dataType.simpleString()}, cut boolean")
+                       schema_of(found, ["text", "record"], "cut boolean"))
     text = F.when(~F.col("record.no_text"), F.col("text").cast("string"))
     new = {"text": text}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(F.col("cut"), F.char_length(text)).otherwise(
             F.col("record.row.n_chars")).cast(docs.schema["n_chars"].dataType)
-    return kept.select(*[new.get(c, F.col(f"record.row.`{c}`")).alias(c) for c in docs.columns])
+    return kept.select(*[new.get(c, F.col(f"record.row.{quoted(c)}")).alias(c) for c in docs.columns])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.frames import map_batches, stored, utf8
+from netsift.llm.frames import all_columns, map_batches, quoted, schema_of, stored, utf8
 
 HASH_BITS = 63
 # The directory has at most 2**MAX_DEPTH slots of 16 bytes, so it can be sent to every task.
@@ -39,13 +39,11 @@ def _hashed(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             if _later(ids[i], ids[best]):
                 copies[i], copies[best], first[digest] = copies[best], 0, i
             copies[first[digest]] += 1
-        return {"id": batch["id"],
+        return {**{c: batch[c] for c in keep}, "id": batch["id"],
                 "hash": pa.array([int.from_bytes(d[:8], "big") >> 1 for d in digests], pa.int64()),
-                "digest": pa.array(digests, pa.binary()), "copies": pa.array(copies, pa.int64()),
-                **{c: batch[c] for c in keep}}
+                "digest": pa.array(digests, pa.binary()), "copies": pa.array(copies, pa.int64())}
 
-    kept = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in keep)
-    return map_batches(rows, fold, f"id bigint, hash bigint, digest binary, copies bigint{kept}")
+    return map_batches(rows, fold, schema_of(rows, list(keep), "id bigint, hash bigint, digest binary, copies bigint"))
 
 
 def _later(a: int | None, b: int | None) -> bool:
@@ -104,8 +102,8 @@ def _own(batches, columns: list[str]):
     def table(done):
         rows = pa.concat_tables([r for r, _, _ in done]).combine_chunks()
         return pa.RecordBatch.from_arrays(
-            [pa.array([n for _, n, _ in done], pa.int32()), pa.array([c for _, _, c in done], pa.int64()),
-             *(rows[c].chunk(0) for c in columns)], names=["chain", "group_size", *columns])
+            [*(rows[c].chunk(0) for c in columns), pa.array([n for _, n, _ in done], pa.int32()),
+             pa.array([c for _, _, c in done], pa.int64())], names=[*columns, "chain", "group_size"])
 
     for batch in batches:
         rows, done = pa.Table.from_batches([batch]), []
@@ -147,9 +145,8 @@ def build_index(rows: DataFrame, bucket_rows: int = 20_000,
              .sortWithinPartitions("hash", F.desc_nulls_last("id"))
              .select("hash", "digest", "id", "text", "copies", "record"))
     columns = ["hash", "digest", "id", "record"] + ["text"] * with_text
-    types = ", ".join(f"{c} {owned.schema[c].dataType.simpleString()}" for c in columns)
     index = owned.mapInArrow(lambda batches: _own(batches, columns),
-                             f"chain int, group_size bigint, {types}")
+                             schema_of(owned, columns, "chain int, group_size bigint"))
     return members.select("id", "digest"), stored(index, "text-index")
 
 
@@ -175,11 +172,11 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     All columns are kept. Of rows with equal doc_id and text, any one stays.
     """
-    others = [docs[c] for c in docs.columns if c != "text"]
+    others = all_columns(docs, "text")
     rows = docs.select(F.col("doc_id").alias("id"), utf8("text").alias("text"),
                        F.struct(F.struct(*others).alias("row"),
                                 docs["text"].isNull().alias("no_text")).alias("record"))
     _, index = build_index(rows, with_text=True)
     text = F.when(~F.col("record.no_text"), F.col("text").cast("string"))
-    return index.select(*[text.alias(c) if c == "text" else F.col(f"record.row.`{c}`").alias(c)
+    return index.select(*[text.alias(c) if c == "text" else F.col(f"record.row.{quoted(c)}").alias(c)
                           for c in docs.columns])

@@ -7,6 +7,7 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netsift.session import scratch_path
 
@@ -25,7 +26,7 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
 
 
-def map_batches(frame: DataFrame, function, schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, function, schema: str | StructType) -> DataFrame:
     """Apply ``function(RecordBatch) -> {column: values}`` to every Arrow batch.
 
     Values are Arrow arrays, numpy arrays or lists in the order of ``schema``.
@@ -42,6 +43,21 @@ def map_batches(frame: DataFrame, function, schema: str) -> DataFrame:
     return frame.mapInArrow(run, schema)
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def all_columns(frame: DataFrame, *left_out: str) -> list[Column]:
+    """The columns of ``frame`` but those ``left_out``."""
+    return [frame[quoted(name)] for name in frame.columns if name not in left_out]
+
+
+def schema_of(rows: DataFrame, columns: list[str], added: str) -> StructType:
+    """The schema of some ``columns`` of ``rows``, followed by those ``added`` as 'name type, ...'."""
+    return StructType([*(rows.schema[c] for c in columns), *StructType.fromDDL(added)])
+
+
 def utf8(column: str | Column) -> Column:
     """A text column as UTF-8 bytes; null counts as empty."""
     column = F.col(column) if isinstance(column, str) else column

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.frames import limit_batches, map_batches, stored, utf8
+from netsift.llm.frames import all_columns, limit_batches, map_batches, quoted, schema_of, stored, utf8
 
 ORDER = 4
 SYMBOL_BITS = np.uint64(16)  # a gram fills 64 bits
@@ -233,9 +233,8 @@ def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
             settle()
         return {"record": batch["record"], "lang_pred": pa.array(langs), "score": scores, "rejected": rejected}
 
-    rows = docs.select(utf8("text").alias("text"), F.struct(*docs.columns).alias("record"))
-    record = rows.schema["record"].dataType.simpleString()
-    return map_batches(rows, predict, f"record {record}, lang_pred string, score double, rejected boolean")
+    rows = docs.select(utf8("text").alias("text"), F.struct(*all_columns(docs)).alias("record"))
+    return map_batches(rows, predict, schema_of(rows, ["record"], "lang_pred string, score double, rejected boolean"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -257,4 +256,4 @@ def document_languages(docs: DataFrame) -> DataFrame:
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that ``docs`` names."""
     found = identify(docs, train(docs.where(~held_out()))).where("not rejected")
-    return found.select(*[F.col(f"record.`{c}`").alias(c) for c in docs.columns])
+    return found.select(*[F.col(f"record.{quoted(c)}").alias(c) for c in docs.columns])

@@ -1,14 +1,16 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
-A signature is cut into chunks of 6 values of 16 bits. Two signatures with at
+The first values of a signature are cut into chunks of 6. Two signatures with at
 most one difference in a chunk share one of the chunk's six keys that each leave
-out one value. The lower the similarity sought, the more chunks a signature has
+out one value. The lower the similarity sought, the more chunks there are
 (8 at 85 %, 11 at 80 %), so that the chance that all chunks of two similar
 documents hold two differences or more stays under 1 in 100,000.
 
-Documents connected by shared keys form blocks. Within a block, the full
-shingle sets of all documents of similar size are compared, so every link is
-exact, and only enough links to connect each group leave a task.
+Documents that share a key are compared by all 128 values of their signatures. Those
+which differ in no more values than similar documents do, but for 1 in 100,000 of them,
+are linked, and linked documents form blocks. Within a block, the full shingle sets of
+such pairs are compared, so every link is exact. Pairs that are connected already are
+skipped, and only enough links to connect each group leave a task.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.frames import map_batches, stored, utf8
+from netsift.llm.cells import joined, link_cells
+from netsift.llm.frames import all_columns, map_batches, stored, utf8
 from netsift.llm.shingles import mix, shingle_sets
 from netsift.operators.components import components
 
 WIDTH = 6  # values in a chunk
-MISSED = 1e-5  # bound on the chance that two similar documents share no key
+VALUES = 128  # in a signature
+MISSED = 1e-5  # bound on the chance that two similar documents share no key, or are too far apart
 # Shingles compared in one task; blocks with more are compared part against part.
 TASK_SHINGLES = 1 << 19
 
@@ -39,37 +43,49 @@ def chunk_count(similarity: int) -> int:
     return max(1, math.ceil(math.log(MISSED) / math.log(two_differ))) if two_differ > 0 else 1
 
 
+def most_differences(similarity: int) -> int:
+    """The values in which signatures of documents ``similarity`` percent alike may differ."""
+    differ, beyond = 1 - similarity / 100, 1.0
+    for n in range(VALUES + 1):
+        beyond -= math.comb(VALUES, n) * differ ** n * (1 - differ) ** (VALUES - n)
+        if beyond < MISSED:
+            return n
+    return VALUES
+
+
 @functools.cache
 def _hashing(chunks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Factors of the MinHash values, and factors and seeds of the chunks' keys."""
     random = np.random.default_rng(7)
-    factors = random.integers(0, 2**63, chunks * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = random.integers(0, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     key_factors = random.integers(0, 2**63, (chunks, WIDTH, WIDTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     key_factors[:, range(WIDTH), range(WIDTH)] = 0  # key j of a chunk leaves out value j
     return factors, key_factors, random.integers(0, 2**63, (chunks, WIDTH), dtype=np.uint64)
 
 
-def signatures(sets: list[np.ndarray], chunks: int) -> np.ndarray:
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """The MinHash values, 16 bits each, of sets that aren't empty: one row for each set."""
     offsets = np.cumsum([0, *map(len, sets)])[:-1]
     hashes = np.concatenate(sets)
-    least = [np.minimum.reduceat(hashes * factor, offsets) for factor in _hashing(chunks)[0]]
+    least = [np.minimum.reduceat(hashes * factor, offsets) for factor in _hashing(1)[0]]
     return np.stack(least, 1) & np.uint64(0xFFFF)
 
 
 def chunk_keys(signature: np.ndarray, chunks: int) -> np.ndarray:
     """The keys of each signature: for every chunk, one without each of its values."""
     _, factors, seeds = _hashing(chunks)
-    values = signature.reshape(-1, chunks, 1, WIDTH)
+    values = signature[:, :chunks * WIDTH].reshape(-1, chunks, 1, WIDTH)
     return mix((values * factors).sum(-1, dtype=np.uint64) + seeds).reshape(len(signature), -1)
 
 
 def _summaries(batch: pa.RecordBatch, chunks: int) -> dict:
-    counts, names, keys, waiting = [], [], [], []
+    counts, names, keys, short, waiting = [], [], [], [], []
 
     def flush():
         if waiting:
-            keys.append(chunk_keys(signatures(waiting, chunks), chunks).view(np.int64))
+            signature = signatures(waiting)
+            keys.append(chunk_keys(signature, chunks).view(np.int64))
+            short.extend(row.tobytes() for row in signature.astype(np.uint8))
             waiting.clear()
 
     for hashes in shingle_sets(batch["text"].to_pylist()):
@@ -82,55 +98,77 @@ def _summaries(batch: pa.RecordBatch, chunks: int) -> dict:
     flush()
     sizes = np.where(np.array(counts) > 0, chunks * WIDTH, 0)
     flat = np.concatenate(keys).ravel() if keys else np.empty(0, np.int64)
+    rest = iter(short)
     return {"doc_id": batch["doc_id"], "n_shingles": pa.array(counts, pa.int64()),
             "content": pa.array(names, pa.binary()),
-            "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), flat)}
+            "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), flat),
+            "signature": pa.array([next(rest) if n else None for n in counts], pa.binary())}
 
 
 def _pack_sets(batch: pa.RecordBatch) -> dict:
-    return {"node": batch["node"], "tasks": batch["tasks"],
+    return {"node": batch["node"], "tasks": batch["tasks"], "signature": batch["signature"],
             "hashes": pa.array([s.tobytes() for s in shingle_sets(batch["text"].to_pylist())], pa.binary())}
 
 
+def _far_apart(similarity: int):
+    """Which of two arrays of signatures differ too much for documents ``similarity`` percent alike."""
+    most = most_differences(similarity)
+    return lambda a, b: np.count_nonzero(a != b, axis=1) > most
+
+
 def _link(table: pa.Table, similarity: int) -> pa.Table:
-    """Link each row (node, hashes) to the smallest node that similar sets connect it to."""
-    nodes = table["node"].to_numpy()
+    """Link each row (node, signature, hashes) to the smallest node that similar sets connect it to."""
+    order = np.argsort([len(b) for b in table["hashes"].to_pylist()], kind="stable")
+    table, far = table.take(order), _far_apart(similarity)
     sets = [np.frombuffer(b, np.uint64) for b in table["hashes"].to_pylist()]
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    nodes, sets = nodes[order], [sets[i] for i in order]
+    short = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(sets), VALUES)
     sizes = np.array([len(s) for s in sets])
-    offsets = np.append(0, np.cumsum(sizes))
     distinct, words = np.unique(np.concatenate(sets), return_inverse=True)
+    words = np.split(words, np.cumsum(sizes)[:-1])
     inside = np.zeros(len(distinct), np.int32)
     group = np.arange(len(sets))
     for i in range(len(sets) - 1):
-        # Larger sets that can still reach the similarity.
+        # Larger sets that can still reach the similarity and aren't connected yet.
         end = np.searchsorted(sizes, sizes[i] * 100 // similarity, "right")
-        if end <= i + 1:
+        others = np.flatnonzero(group[i + 1:end] != group[i]) + i + 1
+        others = others[~far(short[others], short[i:i + 1])]
+        if not len(others):
             continue
-        inside[words[offsets[i]:offsets[i + 1]]] = 1
-        common = np.add.reduceat(inside[words[offsets[i + 1]:offsets[end]]], offsets[i + 1:end] - offsets[i + 1])
-        inside[words[offsets[i]:offsets[i + 1]]] = 0
-        alike = 100 * common >= similarity * (sizes[i] + sizes[i + 1:end] - common)
-        for j in np.flatnonzero(alike) + i + 1:
-            if group[i] != group[j]:
-                group[group == group[j]] = group[i]
+        inside[words[i]] = 1
+        common = np.add.reduceat(inside[np.concatenate([words[j] for j in others])],
+                                 np.append(0, np.cumsum(sizes[others])[:-1]))
+        inside[words[i]] = 0
+        alike = others[100 * common >= similarity * (sizes[i] + sizes[others] - common)]
+        if len(alike):
+            group = joined(group, np.full(len(alike), i), alike)
+    nodes = table["node"].to_numpy()
     least = np.full(len(sets), np.iinfo(np.int64).max)
     np.minimum.at(least, group, nodes)
     linked = nodes != least[group]
     return pa.table({"a": nodes[linked], "b": least[group][linked]})
 
 
+def blocks_of(summaries: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+    """(node, component): documents connected by shared keys and close signatures."""
+    short = summaries.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "leftsemi").select(
+        F.col("doc_id").alias("node"), "keys", F.col("signature").alias("value"))
+    index = short.select("node", F.explode("keys").alias("cell"))
+    shared = index.groupBy("cell").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    rows = stored(index.join(shared.select("cell"), "cell").join(short.select("node", "value"), "node"), "shared-keys")
+    far = _far_apart(similarity)
+    return components(link_cells(rows, rows.count(), lambda a, b: ~far(a, b)))
+
+
 def _comparison_tasks(blocks: DataFrame, summaries: DataFrame, similarity: int) -> DataFrame:
-    """(node, tasks): the tasks in which each document of a block is compared.
+    """(node, signature, tasks): the tasks in which each document of a block is compared.
 
     Sizes of similar sets differ by less than one size class, so a set is compared
     with those of its own size class and the next. A class with over
     TASK_SHINGLES is dealt into parts, with one task for each pair of parts.
     """
     size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / (similarity - 1)))
-    rows = blocks.join(summaries.select(F.col("doc_id").alias("node"), "n_shingles"), "node").select(
-        "node", F.col("component").alias("block"), "n_shingles", size_class.alias("class"))
+    rows = blocks.join(summaries.select(F.col("doc_id").alias("node"), "n_shingles", "signature"), "node").select(
+        "node", "signature", F.col("component").alias("block"), "n_shingles", size_class.alias("class"))
     rows = rows.withColumn("cell", F.explode(F.array("class", F.col("class") - 1)))
     loads = rows.groupBy("block", "cell").agg(
         F.ceil(F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("rows"),
@@ -139,7 +177,7 @@ def _comparison_tasks(blocks: DataFrame, summaries: DataFrame, similarity: int)
     task = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         "block", "cell", F.least(other, part).alias("a"), F.greatest(other, part).alias("b")))
     return rows.join(loads, ["block", "cell"]).groupBy("node").agg(
-        F.flatten(F.collect_list(task)).alias("tasks"))
+        F.first("signature").alias("signature"), F.flatten(F.collect_list(task)).alias("tasks"))
 
 
 def near_groups(docs: DataFrame, similarity: int = 85) -> DataFrame:
@@ -156,25 +194,22 @@ def near_groups(docs: DataFrame, similarity: int = 85) -> DataFrame:
     texts = docs.select("doc_id", utf8("text").alias("text"))
     summaries = stored(map_batches(
         texts, lambda batch: _summaries(batch, chunks),
-        "doc_id bigint, n_shingles bigint, content binary, keys array<bigint>"), "signatures")
+        "doc_id bigint, n_shingles bigint, content binary, keys array<bigint>, signature binary"), "signatures")
     # Equal sets need one comparison: the smallest doc_id stands for them.
     classes = stored(summaries.where("n_shingles > 0 and doc_id is not null").groupBy("content").agg(
         F.min("doc_id").alias("node")), "shingle-sets")
-    index = summaries.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "leftsemi").select(
-        F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    shared = index.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    blocks = components(index.join(shared.select("key", "first"), "key").select("node", "first"))
-    tasks = _comparison_tasks(blocks, summaries, similarity)
+    tasks = _comparison_tasks(blocks_of(summaries, classes, similarity), summaries, similarity)
     compared = map_batches(
-        texts.withColumnRenamed("doc_id", "node").join(tasks, "node").select("node", "tasks", "text"), _pack_sets,
-        "node bigint, tasks array<struct<block:bigint,cell:bigint,a:int,b:int>>, hashes binary")
-    links = compared.select("node", "hashes", F.explode("tasks").alias("task")).groupBy("task").applyInArrow(
+        texts.withColumnRenamed("doc_id", "node").join(tasks, "node").select("node", "tasks", "signature", "text"), _pack_sets,
+        "node bigint, tasks array<struct<block:bigint,cell:bigint,a:int,b:int>>, signature binary, hashes binary")
+    links = compared.select("node", "signature", "hashes", F.explode("tasks").alias("task")).groupBy("task").applyInArrow(
         lambda table: _link(table, similarity), "a bigint, b bigint")
     groups = components(links)
     return (summaries.select("doc_id", "n_shingles", "content")
             .join(classes, "content", "left")
             .join(groups, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
+                "component", "node", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -186,4 +221,4 @@ def drop_near_copies(docs: DataFrame, similarity: int = 85) -> DataFrame:
     # The size of a stored table is known before the join: a short list of ids is
     # broadcast, and the texts needn't be shuffled.
     dropped = stored(near_groups(docs, similarity).where("not kept").select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "leftanti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "leftanti").select(*all_columns(docs))

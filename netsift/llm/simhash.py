@@ -18,16 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netsift.llm.cells import link_cells
 from netsift.llm.frames import map_batches, stored, utf8
 from netsift.llm.shingles import mix
 from netsift.operators.components import components
 
 SHINGLE = 3  # words in a shingle
 SEED = 42  # of the shingles' XXH64
-# Fingerprints of one cell that are compared in one task; larger cells are dealt into parts.
-CELL_ROWS = 4096
-# Rows that a task compares at a time; it holds many cells.
-TASK_ROWS = 1 << 17
 _LOW_BITS = np.uint64(0x5555555555555555)
 
 
@@ -75,40 +72,7 @@ def grid_cells(prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray,
 def _cells(batch: pa.RecordBatch, distance: int) -> dict:
     prints, nodes = (batch[c].to_numpy() for c in ("fingerprint", "node"))
     rows, cells = map(np.concatenate, zip(*grid_cells(prints.view(np.uint64), distance)))
-    return {"cell": cells.view(np.int64), "fingerprint": prints[rows], "node": nodes[rows]}
-
-
-def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every node of the links a-b and the smallest node it is connected to."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[x] != root[y]).any():
-        low = np.minimum(root[x], root[y])
-        np.minimum.at(root, root[x], low)
-        np.minimum.at(root, root[y], low)
-        root = root[root]
-    return nodes, nodes[root]
-
-
-def _link(table: pa.Table, distance: int) -> pa.Table:
-    """Links that connect the close fingerprints of each cell in ``table``."""
-    tasks = np.stack([table[c].to_numpy() for c in ("b", "a", "cell")])
-    order = np.lexsort(tasks)
-    new = (np.diff(tasks[:, order]) != 0).any(0)
-    group = np.cumsum(np.append(0, new))
-    prints, nodes = (table[c].to_numpy()[order] for c in ("fingerprint", "node"))
-    rows, shift, found, waiting = np.arange(len(group)), 1, [], 0
-    while len(rows):
-        rows = rows[:np.searchsorted(rows, len(group) - shift)]
-        rows = rows[group[rows] == group[rows + shift]]
-        near = rows[np.bitwise_count(prints[rows] ^ prints[rows + shift]) <= distance]
-        found.append((nodes[near], nodes[near + shift]))
-        waiting, shift = waiting + len(near), shift + 1
-        if waiting > TASK_ROWS or not len(rows):
-            found, waiting = [_roots(*map(np.concatenate, zip(*found)))], 0
-    a, b = found[0] if found else (nodes[:0], nodes[:0])
-    return pa.table({"a": a[a != b], "b": b[a != b]})
+    return {"cell": cells.view(np.int64), "node": nodes[rows], "value": prints[rows]}
 
 
 def close_fingerprints(classes: DataFrame, distance: int = 3) -> DataFrame:
@@ -117,17 +81,8 @@ def close_fingerprints(classes: DataFrame, distance: int = 3) -> DataFrame:
     They connect exactly the nodes that are connected by steps of at most
     ``distance`` differing bits.
     """
-    cells = map_batches(classes, lambda batch: _cells(batch, distance), "cell bigint, fingerprint bigint, node bigint")
-    # A crowded cell is dealt into parts, and each pair of parts is compared in one task.
-    crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1), lambda other: F.struct(
-        F.least(other, "part").alias("a"), F.greatest(other, "part").alias("b")))
-    tasks = cells.join(crowded, "cell", "left").withColumn("part", part).select(
-        "cell", "fingerprint", "node", F.inline(pairs))
-    groups = max(1, classes.count() * 32 // TASK_ROWS)
-    return tasks.groupBy(F.pmod(F.xxhash64("cell", "a", "b"), F.lit(groups)).alias("task")).applyInArrow(
-        lambda table: _link(table, distance), "a bigint, b bigint")
+    cells = map_batches(classes, lambda batch: _cells(batch, distance), "cell bigint, node bigint, value bigint")
+    return link_cells(cells, classes.count() * 32, lambda a, b: np.bitwise_count(a ^ b) <= distance)
 
 
 def fingerprint_groups(docs: DataFrame, distance: int = 3) -> DataFrame:

@@ -105,6 +105,41 @@ def test_near_groups_equal_brute_force(spark, similarity):
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_boilerplate_is_not_compared(spark):
+    """Documents a third to over a half alike share keys, but no full sets are compared."""
+    rnd = random.Random(6)
+    common = [f"common{i}" for i in range(300)]
+    texts = []
+    for i in range(240):
+        own = [f"own{i}-{k}" for k in range(rnd.choice([125, 200, 340]))]  # 30 to 55 % of two texts' shingles are common
+        texts.append(" ".join(common + own))
+    texts.append(texts[0] + " more")
+    summaries = near_dedup.map_batches(
+        docs(spark, texts).select("doc_id", near_dedup.utf8("text").alias("text")), lambda b: near_dedup._summaries(b, 8),
+        "doc_id bigint, n_shingles bigint, content binary, keys array<bigint>, signature binary")
+    blocks = near_dedup.blocks_of(summaries, summaries.select(near_dedup.F.col("doc_id").alias("node")), 85).collect()
+    assert {0, 240} <= {r.node for r in blocks} and len(blocks) <= 12
+    groups = near_dedup.near_groups(docs(spark, texts)).where("not kept").collect()
+    assert [(r.doc_id, r.component_id) for r in groups] == [(240, 0)]
+
+
+def test_rows_without_an_id_are_not_linked(spark):
+    rows = spark.createDataFrame([(None, "one text"), (4, "one text"), (7, "one text")], "doc_id bigint, text string")
+    found = {(r.doc_id, r.component_id, r.kept) for r in near_dedup.near_groups(rows).collect()}
+    assert found == {(None, None, True), (4, 4, True), (7, 4, False)}
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES)
+def test_stages_keep_columns_with_odd_names(spark, stage, tmp_path):
+    spark.createDataFrame([("q", "no such words in any text")], "item_id string, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    rows = [(i, f"the quick brown fox number {i} jumps over the lazy dog", "en", "a", i, "x") for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, `a.b` bigint, `c``d e` string")
+    found = stage[1](spark, table, str(tmp_path))
+    assert found.columns == table.columns or stage[0] == "tokens"
+    assert found.count() in (1, 30)
+
+
 def test_pipeline_drops_copies_four_fifths_alike(spark):
     words = [f"w{i}" for i in range(94)]
     copy = words[:40] + ["new"] + words[41:70] + ["new"] + words[71:]  # 80 of 100 shingles in common

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import xxhash
 
-from netsift.llm import simhash
+from netsift.llm import cells, simhash
 
 
 def plain_fingerprint(text):
@@ -31,16 +31,16 @@ def test_close_prints_share_a_cell():
     for distance in (1, 2, 3, 4, 7):
         a = np.array([random_.getrandbits(64) for _ in range(300)], np.uint64)
         flips = [sum(1 << b for b in random_.sample(range(64), distance)) for _ in a]
-        cells = [set() for _ in range(600)]
+        shared = [set() for _ in range(600)]
         for rows, names in simhash.grid_cells(np.concatenate([a, a ^ np.array(flips, np.uint64)]), distance):
             for row, name in zip(rows.tolist(), names.tolist()):
-                cells[row].add(name)
-        assert all(cells[i] & cells[i + 300] for i in range(300))
+                shared[row].add(name)
+        assert all(shared[i] & shared[i + 300] for i in range(300))
 
 
 def test_links_of_crowded_cells(spark, monkeypatch):
     """Chains of close fingerprints stay connected when a cell is dealt into many parts."""
-    monkeypatch.setattr(simhash, "CELL_ROWS", 7)
+    monkeypatch.setattr(cells, "CELL_ROWS", 7)
     random_ = random.Random(5)
     prints = {}
     for chain in range(12):
