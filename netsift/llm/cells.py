@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Rows of one cell that are compared in one task; larger cells are dealt into parts.
 CELL_ROWS = 4096
 # Rows of a task, which holds many cells.
-TASK_ROWS = 1 << 17
+TASK_ROWS = 1 << 15
 
 
 def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -4,13 +4,17 @@ Texts become symbols: lower-case letters, with one symbol for every run of
 anything else. Each language has a model of the next symbol after three others.
 All probabilities of four-symbol grams seen in training stand in one table
 sorted by gram. A text gets the language whose model gives it the lowest
-cross-entropy per symbol.
+cross-entropy per symbol. Models that are too large for that stay in Spark (see
+``language_tables.py``); no gram is left out in either case.
+
+A text is rejected when its cross-entropy is far above what its language usually has.
+How far is set on texts kept out of training: of those, at most 1 in 1,000 is rejected.
 """
 
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsift.llm.frames import all_columns, limit_batches, map_batches, quoted, schema_of, stored, utf8
+from netsift.llm.language_tables import StoredModels, kneser_ney
 
 ORDER = 4
 SYMBOL_BITS = np.uint64(16)  # a gram fills 64 bits
 DISCOUNT = 0.75
-# The models hold this many of the most frequent grams of each language.
-MODEL_GRAMS = 200_000
+# Models are sent to tasks if they have up to this many probabilities: one for each gram and language.
+SENT_VALUES = 1 << 25
+# A sixteenth of the texts is kept from training, to set the limits of rejection by.
+CALIBRATION = 16
+REJECTED = 0.001  # the share of such texts that may be rejected
 OTHER, GAP = 1, 0  # symbols: a letter that training lacks, a run without letters
 UNKNOWN = "und"
 # Texts are read together up to this many characters, which bounds the work arrays.
@@ -91,11 +99,12 @@ class LanguageModels:
 
     languages: list[str]
     symbols: np.ndarray  # by code point
+    limits: np.ndarray  # mean surprise beyond which a text is of no learned language
+    spread: np.ndarray  # standard deviation of a symbol's surprise in the own language
     models: list[KneserNey]
     keys: np.ndarray
     surprise: np.ndarray  # nats by gram and language
-    limits: np.ndarray  # mean surprise beyond which a text is of no learned language
-    spread: np.ndarray  # standard deviation of a symbol's surprise in the own language
+    tables: StoredModels | None = None  # instead of the last three, if they are large
 
     def mean_surprise(self, texts: list[np.ndarray]) -> np.ndarray:
         """Cross-entropy per symbol by text and language; ``texts`` aren't empty."""
@@ -117,9 +126,35 @@ def _surprise(models: list[KneserNey], keys: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame) -> LanguageModels | None:
     """Learn from every row of ``docs`` (lang, text) that has both; None if there is none.
 
-    Grams are counted in Spark over the whole texts; only the most frequent
-    MODEL_GRAMS of each language reach the driver.
+    Most texts give the models and the others, chosen by their content, the limits
+    of rejection. A language that only has texts of the second kind is learned from them.
     """
+    known = docs.where("lang is not null and text is not null").select("lang", "text")
+    kept = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION)) == 0
+    counted = count_grams(known.select(F.concat(kept.cast("int"), "lang").alias("lang"), "text"))
+    found = {r.lang for r in counted.select("lang").distinct().collect()}
+    languages = sorted({lang[1:] for lang in found})
+    if not languages:
+        return None
+    used = ["0" + lang if "0" + lang in found else "1" + lang for lang in languages]
+    counted = counted.where(F.col("lang").isin(used)).withColumn("lang", F.expr("substring(lang, 2)"))
+    if counted.count() * len(languages) > SENT_VALUES:
+        models = store_models(languages, counted)
+    else:
+        found = counted.toPandas()
+        tables = [(t["gram"].to_numpy().view(np.uint64), t["n"].to_numpy())
+                  for t in (found[found["lang"] == lang] for lang in languages)]
+        models = build_models(languages, tables)
+    # Limits only ever rise, so few texts for calibration can't make them stricter.
+    observed = identify(known.where(kept), models).where("excess is not null").groupBy("lang_pred").agg(
+        F.percentile_approx("excess", 1 - REJECTED, 10_000)).collect()
+    for lang, excess in observed:
+        models.limits[languages.index(lang)] = max(excess, models.limits[languages.index(lang)])
+    return models
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """(lang, gram, n) over the whole texts of ``docs`` (lang, text)."""
     def count(batches):
         counted: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         waiting: dict[str, list[np.ndarray]] = {}
@@ -149,35 +184,53 @@ def train(docs: DataFrame) -> LanguageModels | None:
             yield rows_of(lang)
 
     limit_batches(docs.sparkSession)
-    rows = docs.where("lang is not null and text is not null").select("lang", utf8("text").alias("text"))
-    counted = stored(rows.mapInArrow(count, "lang string, gram bigint, n bigint")
+    rows = docs.select("lang", utf8("text").alias("text"))
+    return stored(rows.mapInArrow(count, "lang string, gram bigint, n bigint")
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "letter-grams")
-    languages = sorted(r.lang for r in counted.select("lang").distinct().collect())
-    tables = []
-    for lang in languages:
-        top = counted.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(MODEL_GRAMS).toPandas()
-        tables.append((top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy()))
-    tables = [t for t in tables if len(t[0])]
-    return build_models(languages, tables) if tables else None
 
 
-def build_models(languages: list[str], tables: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
-    """Models from each language's grams of code points and their counts."""
-    # A letter is its own symbol, whatever other languages the corpus has.
-    frequency = np.stack([np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), n, 0x10000) for keys, n in tables])
-    frequency[:, GAP] = 0
+def _symbols(frequency: np.ndarray) -> tuple[np.ndarray, int]:
+    """The symbol of every code point, and their number; a learned letter is its own."""
     learned = np.flatnonzero(frequency.any(0))
     symbols = np.where(_IS_LETTER[:0x10000], OTHER, GAP).astype(np.uint16)
     symbols[_SPARE] = OTHER
     symbols[learned] = learned
-    packed = []
-    for keys, n in tables:
-        known = np.zeros(len(keys), np.uint64)
-        for i in range(ORDER - 1, -1, -1):
-            known = (known << SYMBOL_BITS) | symbols[(keys >> (SYMBOL_BITS * np.uint64(i))) & np.uint64(0xFFFF)]
-        distinct, at = np.unique(known, return_inverse=True)
-        packed.append((distinct, np.bincount(at, n)))
-    models = [KneserNey(keys, n, len(learned) + 2) for keys, n in packed]
+    return symbols, len(learned) + 2
+
+
+def _limits(own: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """Halfway between the own language and uniformly random text of its own letters.
+
+    Those leave out letters that make up less than 1 in 10,000, such as foreign names'.
+    """
+    ordered = -np.sort(-frequency, 1)
+    alphabet = (np.cumsum(ordered, 1) < 0.9999 * ordered.sum(1, keepdims=True)).sum(1) + 1
+    return (own + np.log(alphabet + 2)) / 2
+
+
+def store_models(languages: list[str], counted: DataFrame) -> LanguageModels:
+    """Models of any size from ``counted`` (lang, gram, n), as tables in Spark."""
+    frequency = np.zeros((len(languages), 0x10000))
+    last = F.col("gram").bitwiseAND(0xFFFF)
+    for lang, letter, n in counted.where(last != GAP).groupBy("lang", last.alias("letter")).agg(F.sum("n")).collect():
+        frequency[languages.index(lang), letter] = n
+    symbols, n_symbols = _symbols(frequency)
+    tables = kneser_ney(counted, languages, n_symbols, ORDER, int(SYMBOL_BITS), DISCOUNT)
+    own = counted.join(tables.surprise(counted.select("gram").distinct()), ["lang", "gram"]).groupBy("lang").agg(
+        (F.sum(F.col("n") * F.col("surprise")) / F.sum("n")).alias("mean"),
+        (F.sum(F.col("n") * F.col("surprise") ** 2) / F.sum("n")).alias("square")).orderBy("lang").toPandas()
+    mean = own["mean"].to_numpy()
+    return LanguageModels(languages, symbols, _limits(mean, frequency),
+                          np.sqrt(np.maximum(own["square"].to_numpy() - mean ** 2, 1e-6)), [], None, None, tables)
+
+
+def build_models(languages: list[str], tables: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
+    """Models from each language's grams of code points and their counts."""
+    frequency = np.stack([np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), n, 0x10000) for keys, n in tables])
+    frequency[:, GAP] = 0
+    symbols, n_symbols = _symbols(frequency)
+    packed = [(keys[order], n[order]) for keys, n in tables for order in [np.argsort(keys)]]
+    models = [KneserNey(keys, n, n_symbols) for keys, n in packed]
     union = np.unique(np.concatenate([keys for keys, _ in packed]))
     surprise = _surprise(models, union)
     # Mean surprise of each language's training grams under each model.
@@ -187,37 +240,46 @@ def build_models(languages: list[str], tables: list[tuple[np.ndarray, np.ndarray
     mean = shares @ surprise
     own = np.diag(mean)
     spread = np.sqrt(np.maximum(np.diag(shares @ surprise ** 2) - own ** 2, 1e-6))
-    # Halfway between the own language and uniformly random text of its own letters,
-    # which leave out those that make up less than 1 in 10,000, such as foreign names'.
-    ordered = -np.sort(-frequency, 1)
-    alphabet = (np.cumsum(ordered, 1) < 0.9999 * ordered.sum(1, keepdims=True)).sum(1) + 1
-    limits = (own + np.log(alphabet + 2)) / 2
-    return LanguageModels(languages, symbols, models, union, surprise, limits, spread)
+    return LanguageModels(languages, symbols, _limits(own, frequency), spread, models, union, surprise)
 
 
 def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """The language of every row of ``docs`` by its whole text.
 
     Returns record (the row), lang_pred, score (0 to 1, the share of the best
-    language in the odds of all) and rejected. A text without letters, null
+    language in the odds of all), rejected, and excess (cross-entropy less three
+    standard errors). A text without letters, null
     texts included, is ``und`` with score 0 and rejected, as is every text when
     nothing was learned. Other texts are rejected when their cross-entropy
     exceeds the limit of their language by three standard errors.
     """
+    rows = docs.select(utf8("text").alias("text"), F.struct(*all_columns(docs)).alias("record"))
+    schema = schema_of(rows, ["record"], "lang_pred string, score double, rejected boolean, excess double")
+    if models and models.tables:
+        digest = F.sha2("text", 256)
+        symbol_of = models.symbols
+        means = models.tables.mean_surprise(rows.select("text"), lambda text: grams(symbol_of[letters(text.decode())]))
+        rows = rows.withColumn("digest", digest).join(means, "digest", "left")
+        models = replace(models, tables=None)  # tasks get the means only
+
     def predict(batch: pa.RecordBatch) -> dict:
         n = batch.num_rows
-        langs, scores, rejected = [UNKNOWN] * n, np.zeros(n), np.ones(n, bool)
+        langs, scores, rejected, excess = [UNKNOWN] * n, np.zeros(n), np.ones(n, bool), np.full(n, np.nan)
         waiting: list[tuple[int, np.ndarray]] = []
 
         def settle():
-            means = models.mean_surprise([s for _, s in waiting])
+            if "means" in batch.schema.names:
+                means = np.array([batch["means"][i].as_py() for i, _ in waiting])
+            else:
+                means = models.mean_surprise([s for _, s in waiting])
             for (i, symbols), mean in zip(waiting, means):
                 best = int(mean.argmin())
                 size = len(symbols)
                 langs[i] = models.languages[best]
                 # Neighbouring symbols depend on each other, so a text counts as few independent ones.
                 scores[i] = 1 / np.exp((mean[best] - mean) * min(size, 40)).sum()
-                rejected[i] = mean[best] > models.limits[best] + 3 * models.spread[best] / np.sqrt(size)
+                excess[i] = mean[best] - 3 * models.spread[best] / np.sqrt(size)
+                rejected[i] = excess[i] > models.limits[best]
             waiting.clear()
 
         used = 0
@@ -231,10 +293,10 @@ def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
                     used = 0
         if waiting:
             settle()
-        return {"record": batch["record"], "lang_pred": pa.array(langs), "score": scores, "rejected": rejected}
+        return {"record": batch["record"], "lang_pred": pa.array(langs), "score": scores, "rejected": rejected,
+                "excess": pa.array(excess, from_pandas=True)}
 
-    rows = docs.select(utf8("text").alias("text"), F.struct(*all_columns(docs)).alias("record"))
-    return map_batches(rows, predict, schema_of(rows, ["record"], "lang_pred string, score double, rejected boolean"))
+    return map_batches(rows, predict, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
