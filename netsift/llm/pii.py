@@ -1,17 +1,22 @@
 """Personal data in texts: exact patterns, and a semi-Markov conditional random
 field that finds what the patterns miss.
 
-The field reads regions, runs of space-separated tokens with a digit or an @. It
-scores whole candidate segments of up to MAX_TOKENS tokens by features of their
-text, and dynamic programming chooses the boundaries and types of a region
-together. It learns from the patterns' own finds in a sample of regions.
+The field reads regions: groups of digits with short separators between them, and
+what stands around an @. It scores whole candidate segments, of up to as many digits
+as a kind can have, by features of their text, and dynamic programming chooses the
+boundaries and types of a region together. It learns from a sample of regions as the
+patterns mark them, and from the same finds written in other ways: without a country's +,
+with other separators, or with an @ spelled out.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
+from bisect import bisect_left
 from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +25,8 @@ from pyspark.sql import functions as F
 from netsift.llm.frames import map_batches, utf8
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_TOKENS = 4
-# A longer run without white space is no personal data that the field looks for.
-MAX_TOKEN_CHARS = 100
+MAX_DIGITS = 19  # in a payment card; other kinds have fewer
+MAX_LOCAL = 64  # characters before the @ of an email address
 # Regions that the field learns from; drawn by hash from the whole corpus.
 TRAINING_REGIONS = 3000
 EPOCHS = 6
@@ -33,7 +37,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
-_TOKEN = re.compile(r"\S*")
+_NUMBERS = re.compile(r"\+?[0-9]+(?:(?:[ ./()-]|\[\.\]){1,3}\+?[0-9]+)*")
+_GROUP = re.compile(r"\+?[0-9]+")
+_AT = re.compile(r" ?(?:@|\[at\]|\(at\)) ?")
+_SPELLED = re.compile(r"[\[(](?:at|\.)[\])]")
+_BEFORE = re.compile(r"[0-9A-Za-zÀ-ɏ._%+-]+$")
+_AFTER = re.compile(r"[0-9A-Za-zÀ-ɏ-]+(?:\.[0-9A-Za-zÀ-ɏ-]+)*")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -74,41 +83,65 @@ def exact_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def regions(text: str) -> list[list[tuple[int, int]]]:
-    """Token places of each run of tokens with a digit or an @, one space apart."""
-    found, at = [], 0
-    while sign := _SIGN.search(text, at):
-        before = text[max(at, sign.start() - MAX_TOKEN_CHARS):sign.start()]
-        start = sign.start() - (len(before.split()[-1]) if before and not before[-1].isspace() else 0)
-        at = _TOKEN.match(text, sign.start()).end()
-        if at - start > MAX_TOKEN_CHARS:
-            continue
-        if found and found[-1][-1][1] + 1 == start and text[start - 1] == " ":
-            found[-1].append((start, at))
-        else:
-            found.append([(start, at)])
+    """Where each region's tokens stand: groups of digits, or a possible email address as one."""
+    if not _SIGN.search(text) and not _SPELLED.search(text):
+        return []
+    found = [[m.span() for m in _GROUP.finditer(text, *run.span())] for run in _NUMBERS.finditer(text)]
+    end = 0
+    for at in _AT.finditer(text):
+        local = _BEFORE.search(text[max(end, at.start() - MAX_LOCAL):at.start()])
+        domain = _AFTER.match(text, at.end())
+        if local and domain:
+            end = domain.end()
+            found.append([(at.start() - len(local[0]), end)])
     return found
 
 
-def trim(text: str, start: int, end: int) -> tuple[int, int]:
-    """The span without punctuation around it."""
-    while start < end and not (text[start].isalnum() or text[start] in "+("):
-        start += 1
-    while end > start and not text[end - 1].isalnum():
-        end -= 1
-    return start, end
-
-
 def features(segment: str) -> list[str]:
     """What the field knows of a whole segment."""
+    if _AT.search(segment):
+        return ["address", f"sign {_AT.search(segment)[0].strip()}", f"dots {min(segment.rpartition(')')[2].count('.'), 4)}",
+                f"ASCII {segment.isascii()}"]
+    groups = _GROUP.findall(segment)
     digits = _NOT_DIGIT.sub("", segment)
-    shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", segment)))
-    return ["bias", f"shape {shape[:30]}", f"digits {min(len(digits), 20)}", f"tokens {segment.count(' ')}",
-            f"letters {'a' in shape}", f"at {'@' in segment}", f"dots {min(segment.count('.'), 4)}",
-            f"check digit {13 < len(digits) < 20 and luhn(digits)}"]
+    sizes = [len(g.lstrip("+")) for g in groups]
+    return ["number", f"groups {sizes}", f"digits {len(digits)}", f"groups {len(groups)} digits {len(digits)}",
+            f"like groups {len(groups)} {len(set(sizes[1:])) < 2}", f"plus {segment[0] == '+'} {'+' in segment[1:]}",
+            f"separators {sorted(set(_GROUP.sub('', segment)))}",
+            f"separators {sorted(set(_GROUP.sub('', segment)))} {len(groups)}", f"zero first {digits[0] == '0'} {len(digits)}",
+            f"check digit {13 < len(digits) < 20 and luhn(digits)}",
+            f"octets {len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups)} {'.' in segment}"]
+
+
+def rewritten(region: str, spans: list[tuple[int, str, int]]) -> tuple[str, list[tuple[int, str, int]]]:
+    """``region`` with its personal data written in ways that the patterns don't know."""
+    text, moved, at = "", [], 0
+    for start, kind, end in spans:
+        if start < at:
+            continue
+        old = region[start:end]
+        choice = zlib.crc32(old.encode())
+        groups = _GROUP.findall(old)
+        if kind == "email":
+            new = old.replace("@", (" [at] ", " (at) ", "(at)", "[at]")[choice % 4])
+        elif kind == "ip":
+            new = "[.]".join(groups)
+        elif kind == "card":
+            new = "./"[choice % 2].join(groups)
+        else:
+            digits = _NOT_DIGIT.sub("", old)
+            national = "0" + digits[-9:]
+            new = (old.lstrip("+"), " ".join(national[i:i + 2] for i in range(0, 10, 2)), national,
+                   f"{digits[-10:-7]}-{digits[-7:-4]}-{digits[-4:]}", "-".join(national[i:i + 2] for i in range(0, 10, 2)),
+                   f"{national[:4]} {national[4:]}")[choice % 6]
+        text += region[at:start]
+        moved.append((len(text), kind, len(text) + len(new)))
+        text, at = text + new, end
+    return text + region[at:], moved
 
 
 class SegmentField:
-    """Weights by (kind, feature). Segments outside personal data have weight 0 and one token."""
+    """Weights by (kind, feature). What is no personal data has weight 0 and is one token long."""
 
     def __init__(self):
         self.weights: dict[tuple[str, str], float] = defaultdict(float)
@@ -116,11 +149,13 @@ class SegmentField:
     def segments(self, text: str, tokens: list[tuple[int, int]]):
         """(first token, token after the last, features, score by kind) of all candidates."""
         for i in range(len(tokens)):
-            for j in range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1):
-                start, end = trim(text, tokens[i][0], tokens[j - 1][1])
-                if start < end:
-                    known = features(text[start:end])
-                    yield i, j, known, {k: sum(self.weights.get((k, f), 0.0) for f in known) for k in KINDS}
+            digits = 0
+            for j in range(i + 1, len(tokens) + 1):
+                digits += tokens[j - 1][1] - tokens[j - 1][0]
+                if digits > MAX_DIGITS + 1 and len(tokens) > 1:  # a + counts, too
+                    break
+                known = features(text[tokens[i][0]:tokens[j - 1][1]])
+                yield i, j, known, {k: sum(self.weights.get((k, f), 0.0) for f in known) for k in KINDS}
 
     def learn(self, text: str, tokens: list[tuple[int, int]], truth: set[tuple[int, int, str]], rate: float) -> None:
         """One step up the log-likelihood of the true segments of a region."""
@@ -158,8 +193,7 @@ class SegmentField:
         while j:
             i, kind = choice[j]
             if kind:
-                start, end = trim(text, tokens[i][0], tokens[j - 1][1])
-                found.append((start, kind, end))
+                found.append((tokens[i][0], kind, tokens[j - 1][1]))
             j = i
         return found[::-1]
 
@@ -177,20 +211,39 @@ def train(docs: DataFrame) -> SegmentField:
         return {"region": pa.array(found, pa.string())}
 
     found = map_batches(docs.select(utf8("text").alias("text")), cut, "region string").distinct()
-    sample = found.orderBy(F.xxhash64("region"), "region").limit(TRAINING_REGIONS).collect()
+    sample = [r.region for r in found.orderBy(F.xxhash64("region"), "region").limit(TRAINING_REGIONS).collect()]
+    return fit(sample)
+
+
+def fit(sample: list[str]) -> SegmentField:
+    """The field learned from regions as the patterns mark them, and from the same rewritten."""
+    # The patterns can't tell whether a spelled-out sign stands in personal data.
+    marked = [(region, exact_spans(region)) for region in sample if not _SPELLED.search(region)]
+    marked += [rewritten(region, spans) for region, spans in marked if spans]
+    marked.sort(key=lambda m: zlib.crc32(m[0].encode()))  # a mixed order, the same each time
     field = SegmentField()
     for epoch in range(EPOCHS):
-        for row in sample:
-            tokens = regions(row.region)[0]
-            places = {trim(row.region, tokens[i][0], tokens[j - 1][1]): (i, j)
-                      for i in range(len(tokens)) for j in range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1)}
-            truth = {(*places[start, end], kind) for start, kind, end in exact_spans(row.region)
-                     if (start, end) in places}
-            field.learn(row.region, tokens, truth, 0.3 / (1 + epoch))
+        for text, spans in marked:
+            for tokens in regions(text):
+                starts, ends = ({t[side]: i for i, t in enumerate(tokens)} for side in (0, 1))
+                truth = {(starts[start], ends[end] + 1, kind) for start, kind, end in spans
+                         if start in starts and end in ends}
+                field.learn(text, tokens, truth, 0.3 / (1 + epoch))
     field.weights = dict(field.weights)
     return field
 
 
+def apart(spans: list[tuple[int, str, int]], base: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """The sorted ``spans`` that touch none of ``base``, nor each other."""
+    starts, ends, kept, last = [s for s, _, _ in base], list(accumulate((e for _, _, e in base), max)), [], 0
+    for start, kind, end in spans:
+        before = bisect_left(starts, end)  # base spans that start before this one ends
+        if start >= last and (not before or ends[before - 1] <= start):
+            kept.append((start, kind, end))
+            last = end
+    return kept
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in every row of ``docs`` (doc_id, text); null texts are empty.
 
@@ -207,8 +260,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         exact, every = [], []
         for text in map(bytes.decode, batch["text"].to_pylist()):
             base = exact_spans(text)
-            added = [(s, k, e) for tokens in regions(text) for s, k, e in field.best(text, tokens)
-                     if not any(s < end and start < e for start, _, end in base)]
+            added = apart(sorted(s for tokens in regions(text) for s in field.best(text, tokens)), base)
             exact.append(base)
             every.append(sorted(base + added, key=lambda s: (s[0], KINDS.index(s[1]))))
         counts = {f"n_{kind}": pa.array([sum(s[1] == kind for s in spans) for spans in exact], pa.int64())

@@ -162,6 +162,45 @@ def test_exact_personal_data_and_learned_additions(spark):
     assert field.best(f"{card} {card}", [(0, 16), (17, 33)]) == [(0, "card", 16), (17, "card", 33)]
 
 
+def made_up_personal_data(seed, n):
+    """Made-up texts: (text, kind and place of personal data that the patterns miss or None)."""
+    rnd = random.Random(seed)
+    for i in range(n):
+        national = "0" + "".join(rnd.choices("123456789", k=9))
+        pairs = [national[k:k + 2] for k in range(0, 10, 2)]
+        item = [("phone", " ".join(pairs)), ("phone", "-".join(pairs)), ("phone", national),
+                ("ip", "[.]".join(str(rnd.randrange(1, 255)) for _ in range(4))),
+                ("email", f"name{rnd.randrange(99)} [at] example.org"), (None, f"{rnd.randrange(10**6)}"),
+                (None, f"2026-{rnd.randrange(10, 13)}-{rnd.randrange(10, 28)}"), (None, f"{rnd.randrange(99)} 3.5 {rnd.randrange(9999)}"),
+                (None, f"1/{rnd.randrange(2, 99)}")][i % 9]
+        before, after = rnd.choice([("Call ", " today"), ("请致电", "谢谢"), ('{"k":"', '"}' + "x" * 300), ("a" * 200 + ":", ",b")])
+        yield before + item[1] + after, item[0], len(before), len(before) + len(item[1])
+
+
+def test_field_finds_what_patterns_miss(spark):
+    rnd = random.Random(9)
+    number = lambda k: "".join(rnd.choices("123456789", k=k))
+    # Made up, like all of it: what the patterns find, and numbers that are no personal data.
+    known = [f"Reach +33 6 {number(2)} {number(2)} {number(2)} {number(2)} or +1 ({number(3)}) {number(3)}-{number(4)}, "
+             f"x{i}@mail.example.com, 10.{i}.3.{i % 200}" for i in range(120)]
+    known += [f"On 2026-11-{10 + i % 20} we sold {number(1 + i % 7)} for {number(2)}.{number(2)} at {i} 4.5 {number(3)}, 1/{i}" for i in range(120)]
+    tested = list(made_up_personal_data(3, 180))
+    rows = {r.doc_id: r.spans for r in pii.find_personal_data(docs(spark, known + [t for t, *_ in tested])).collect()}
+    right = missed = wrong = 0
+    for i, (_, kind, start, end) in enumerate(tested, len(known)):
+        spans = [s for s in rows[i].split(",") if s]
+        hit = kind is not None and f"{kind}:{start}:{end}" in spans
+        right, missed, wrong = right + hit, missed + (kind is not None and not hit), wrong + len(spans) - hit
+    print(f"right {right}, missed {missed}, wrong {wrong}")
+    assert right / (right + missed) >= 0.9 and right / (right + wrong) >= 0.9
+
+
+def test_spans_apart_take_time_in_proportion():
+    base = [(10 * i, "ip", 10 * i + 5) for i in range(200_000)]
+    spans = [(10 * i + 5 + i % 2, "phone", 10 * i + 8 + i % 2 * 3) for i in range(199_999)]
+    assert len(pii.apart(spans, base)) == 100_000
+
+
 def test_benchmark_windows_are_found_and_cut(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     benchmark = spark.createDataFrame([(1, item), (2, "short one"), (3, None), (4, item)], "item_id int, text string")
