@@ -310,3 +310,20 @@ def auth_failure_streaks(auth: DataFrame, results: DataFrame, min_failures: int
         *port, F.col("_first.event_id").alias("first_event_id"), F.col("_first.timestamp").alias("started_at"),
         F.col("_last.timestamp").alias("ended_at"), "failures",
         F.col("_last.failure_reason").alias("last_reason"), "recovered_at")
+
+
+def auth_service_health(auth: DataFrame, results: DataFrame) -> DataFrame:
+    """Load, failure rate and response times of each authentication server per UTC hour,
+    to find overloaded or failing servers.
+
+    Percentiles are times that occur: the least that so many of them don't exceed.
+    """
+    events = distinct_events(auth.select("event_id", "ise_node", "timestamp", "response_time"))
+    tried = events.join(results.select("event_id", "passed").distinct(), "event_id", "left")
+    known = F.count("passed")
+    timed = "FILTER (WHERE NOT isnan(response_time))"
+    return tried.groupBy("ise_node", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count("*").alias("events"), F.count_if(~F.col("passed")).alias("failed"),
+        F.try_divide(100.0 * F.count_if(~F.col("passed")), known).alias("failed_pct"),
+        *[F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY response_time) {timed}").alias(name)
+          for share, name in ((0.5, "median_response"), (0.95, "p95_response"))])

@@ -206,3 +206,42 @@ def alert_log_by_day(alerts: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     order = [F.col("ts").asc(), F.col("probe_id").asc()]
     ranked = ordered_positions(dated, ["day"], order, time_bucket("ts", bucket_seconds), name="pos")
     return ranked.select("day", F.col("pos").cast("long"), "probe_id", "event", "line")
+
+
+def down_times(probes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """(run_id, target, start, end) of each time a target was down: from a failed probe to the next
+    ok one, or to the target's last probe. DNS errors say nothing about the path and are ignored."""
+    path = probes.where(F.col("status") != "dns_error")
+    counted = running_totals(path, KEY, [F.col("ts").asc(), F.col("probe_id").asc()], time_bucket("ts", bucket_seconds),
+                             {"_oks": ("sum", F.col("ok").cast("long"))})
+    # An ok probe ends the failures that follow the ok one before it.
+    runs = counted.groupBy(*KEY, (F.col("_oks") - F.col("ok").cast("long")).alias("_run")).agg(
+        F.min(F.when(~F.col("ok"), F.col("ts"))).alias("start"), F.max("ts").alias("end"))
+    return runs.where("start < end").select(*KEY, "start", "end")
+
+
+def shared_outages(probes: DataFrame, min_targets: int = 2, bucket_seconds: int = 3600) -> DataFrame:
+    """Periods in which at least ``min_targets`` targets of a run were down at every instant, to
+    tell a failed uplink or site from single failed devices."""
+    down = down_times(probes)
+    turns = down.select("run_id", F.inline(F.array(
+        F.struct(F.col("start").alias("ts"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("ts"), F.lit(-1).alias("change")))))
+    bucket, order = time_bucket("ts", bucket_seconds), [F.col("ts").asc()]
+    levels = running_totals(turns.groupBy("run_id", "ts").agg(F.sum("change").alias("change")), ["run_id"], order, bucket,
+                            {"level": ("sum", F.col("change"))})
+    shared = F.col("level") >= min_targets
+    opens = shared & (F.col("level") - F.col("change") < min_targets)
+    numbered = running_totals(levels, ["run_id"], order, bucket, {"_period": ("sum", opens.cast("long"))})
+    periods = numbered.where("_period > 0").groupBy("run_id", "_period").agg(
+        F.min(F.when(shared, F.col("ts"))).alias("started_at"), F.min(F.when(~shared, F.col("ts"))).alias("ended_at"),
+        F.max("level").cast("long").alias("peak"))
+
+    def hours(start: str, end: str) -> Column:
+        return F.explode(F.sequence(time_bucket(start, bucket_seconds), time_bucket(end, bucket_seconds))).alias("_hour")
+
+    met = periods.select("*", hours("started_at", "ended_at")).join(
+        down.select("run_id", "target", "start", "end", hours("start", "end")), ["run_id", "_hour"]).where(
+        "start < ended_at AND end > started_at")
+    return met.groupBy("run_id", "started_at", "ended_at", "peak").agg(
+        F.sort_array(F.collect_set("target")).alias("targets"))

@@ -430,6 +430,36 @@ def alert_log_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return probes.alert_log_by_day(probe_alerts(spark, base_dir)).drop("line")
 
 
+# --- fleet health and planning ---------------------------------------------
+
+def auth_service_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access.auth_service_health(_t(spark, base_dir, "auth_log"), _t(spark, base_dir, "auth_results"))
+
+
+def console_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.console_coverage(_t(spark, base_dir, "cmdb_ci"), _t(spark, base_dir, "console_nodes"))
+
+
+def switch_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.switch_inventory(_t(spark, base_dir, "cli_captures"), _t(spark, base_dir, "cmdb_ci"))
+
+
+def idle_ports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return endpoints.idle_ports(_t(spark, base_dir, "cli_captures"), _t(spark, base_dir, "auth_log"))
+
+
+def config_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.config_outliers(_t(spark, base_dir, "cli_captures"))
+
+
+def pending_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.pending_changes(_t(spark, base_dir, "config_bundles"), _t(spark, base_dir, "cli_captures"))
+
+
+def shared_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probes.shared_outages(probe_classification(spark, base_dir))
+
+
 # --- streaming forms ------------------------------------------------------
 # Each runs its stream over everything available, into a fresh folder under
 # the session's checkpoint folder, and returns what the sink then holds.

@@ -270,3 +270,57 @@ def test_address_octets(spark):
     eps = table(spark, tables.SWITCH_ENDPOINTS, *[{"device": "d", "interface": "i", "ip": ip} for ip in ("10.0.255.1", "10.0.256.1")])
     found = {r.ip: r for r in endpoints.address_octets(eps).collect()}
     assert found["10.0.255.1"].valid and not found["10.0.256.1"].valid
+
+
+BRIEF_HEAD = "Interface IP-Address OK? Method Status Protocol\n"
+
+
+def test_idle_ports(spark):
+    captures = caps(
+        spark, ("SW1", "show ip interface brief", 0, BRIEF_HEAD + "Gi1/0/1 unassigned YES unset up up\nGi1/0/9 unassigned YES unset down down"),
+        ("SW1", "show ip interface brief", 60, BRIEF_HEAD + "\n".join(
+            f"GigabitEthernet1/0/{i} unassigned YES unset {s}" for i, s in
+            ((1, "down down"), (2, "down down"), (3, "down down"), (4, "administratively down down")))),
+        ("SW1", "show ip interface brief", 99, "% Invalid input"),
+        ("sw1", "show mac address-table", 30, "  10 0200.00ab.cdef DYNAMIC Gi1/0/2"))
+    events = auth(spark, {"event_id": 1, "device_name": "Sw1", "nas_port_id": "gigabitethernet1/0/3", "timestamp": at(5), "username": None})
+    found = {r.port: (r.status, r.last_up, r.last_mac, r.last_auth, r.idle) for r in endpoints.idle_ports(captures, events).collect()}
+    assert found == {"gi1/0/1": ("down", at(0), None, None, False), "gi1/0/2": ("down", None, at(30), None, False),
+                     "gi1/0/3": ("down", None, None, at(5), False), "gi1/0/4": ("administratively down", None, None, None, True)}
+
+
+def test_config_outliers(spark):
+    shared = "service dhcp\ninterface Gi1/0/1\n shutdown\n"
+    captures = caps(spark, *[(f"sw{i}", "show running-config", 0, shared + f"hostname sw{i}\nntp server 10.0.0.1") for i in range(4)],
+                    ("sw4", "show running-config", 0, "service dhcp\ninterface Gi1/0/1\n no shutdown\n"),
+                    ("sw5", "show running-config", 0, "% Invalid input"))
+    assert rows(changes.config_outliers(captures)) == [
+        ("sw4", "", "ntp server 10.0.0.1", 4, 80.0), ("sw4", "interface Gi1/0/1", " shutdown", 4, 80.0)]
+    assert rows(changes.config_outliers(captures, 81.0)) == []
+
+
+def test_pending_changes(spark):
+    text = ("# saved\n!!!SW1!!!\nhostname x\ninterface gi1/0/1\n description desk\n no shutdown\n no ip address\nINTERFACE Gi1/0/7\n"
+            "no mtu\nmtu 9000\nexit\nntp server 1\n!!!sw9!!!\ninterface Gi1/0/1\nshutdown\n!\nend\nshutdown")
+    bundles = spark.createDataFrame([("b", text)], tables.CONFIG_BUNDLES)
+    captures = caps(spark, ("sw1", "show running-config", 0, "interface Gi1/0/1\n description desk \n ip address 10.0.0.1\n!\n"))
+    assert [(r.device, r.interface, r.command, r.applied) for r in changes.pending_changes(bundles, captures).orderBy("device", "seq").collect()] == [
+        ("SW1", "gi1/0/1", "description desk", True), ("SW1", "gi1/0/1", "no shutdown", True),
+        ("SW1", "gi1/0/1", "no ip address", False), ("SW1", "Gi1/0/7", "no mtu", True), ("SW1", "Gi1/0/7", "mtu 9000", False),
+        ("sw9", "Gi1/0/1", "shutdown", None)]
+
+
+def test_switch_inventory(spark):
+    version = "Cisco IOS Software, Version 15.2(7)E3, RELEASE\r\nModel number           : C9300\r\nSerial number : FDX1\r\nModel number : C1\r\n"
+    neighbor = "sw0#show cdp neighbors detail\n-------------------------\nDevice ID: SW1.example.net\nEntry address(es):\n  IP address: 10.0.0.{}\nPlatform: x, y\n"
+    captures = caps(
+        spark, ("SW1", "show version", 0, version), ("sw1", "show version", 50, "% Invalid input"), ("10.0.0.1", "nslookup 10.0.0.1", 0, "x"),
+        ("sw0", "show cdp neighbors detail", 0, neighbor.format(9)), ("sw0", "show cdp neighbors detail", 9, neighbor.format(2)))
+    items = table(spark, tables.CMDB_CI, {"name": "Sw1", "sys_class_name": "cmdb_ci_ip_switch", "location_dv": "Hall"},
+                  {"name": "sw1", "sys_class_name": "cmdb_ci_ip_switch", "model_id_dv": "M"},
+                  {"name": "sw2", "sys_class_name": "cmdb_ci_ip_switch"}, {"name": "sw3", "sys_class_name": "other"})
+    missing = ("Not found",) * 4
+    assert rows(inventory.switch_inventory(captures, items)) == sorted([
+        ("sw0", at(9), None, None, None, None, *missing),
+        ("sw1", at(0), "15.2(7)E3,", "C9300", "FDX1", "10.0.0.2", "M", None, None, None),
+        ("sw2", None, None, None, None, None, None, None, None, None)], key=repr)
