@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.frames import all_columns, map_batches, quoted, schema_of, utf8
+from netsift.llm.frames import all_columns, map_batches, quoted, schema_of, stored, utf8
 
 WINDOW = 10
 # Words of the benchmark in one automaton; a larger benchmark takes several passes.
@@ -172,6 +172,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for part in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()
         found = map_batches(found, _Pass([(r.item, bytes(r.text)) for r in rows]), schema)
+        if part + 1 < passes:  # only one part of the benchmark is held at a time
+            found = stored(found, "benchmark-pass")
     return found
 
 

@@ -2,7 +2,7 @@
 
 Every text gets a 63-bit hash. A directory over the leading hash bits says
 which bucket, a range of hashes, owns a text: it starts with one bucket, and
-while a bucket holds too many texts the directory doubles and the bucket is
+while a bucket holds too many bytes the directory doubles and the bucket is
 split. One task owns each bucket. It reads its texts in hash order, chains the
 different texts that share a hash by comparing their bytes, and writes one
 index entry per text.
@@ -21,18 +21,21 @@ from netsift.llm.frames import all_columns, map_batches, quoted, schema_of, stor
 HASH_BITS = 63
 # The directory has at most 2**MAX_DEPTH slots of 16 bytes, so it can be sent to every task.
 MAX_DEPTH = 20
+# Bytes of different texts in a bucket, and what each row takes besides its text.
+BUCKET_BYTES = 1 << 21
+ROW_BYTES = 200
 
 
 def _hashed(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """id, hash, digest and copies of ``rows`` (id, text), and the columns ``keep``.
+    """id, hash, digest, copies and size of ``rows`` (id, text), and the columns ``keep``.
 
     Copies within one Arrow batch are counted in the row with the largest id,
     the others get 0: a text with very many copies reaches its owner as one
     row per batch.
     """
     def fold(batch: pa.RecordBatch) -> dict:
-        ids = batch["id"].to_pylist()
-        digests = [hashlib.sha256(t.lower()).digest() for t in batch["text"].to_pylist()]
+        ids, texts = batch["id"].to_pylist(), batch["text"].to_pylist()
+        digests = [hashlib.sha256(t.lower()).digest() for t in texts]
         first, copies = {}, [0] * len(ids)
         for i, digest in enumerate(digests):
             best = first.setdefault(digest, i)
@@ -41,9 +44,10 @@ def _hashed(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             copies[first[digest]] += 1
         return {**{c: batch[c] for c in keep}, "id": batch["id"],
                 "hash": pa.array([int.from_bytes(d[:8], "big") >> 1 for d in digests], pa.int64()),
-                "digest": pa.array(digests, pa.binary()), "copies": pa.array(copies, pa.int64())}
+                "digest": pa.array(digests, pa.binary()), "copies": pa.array(copies, pa.int64()),
+                "size": pa.array([len(t) + ROW_BYTES for t in texts], pa.int64())}
 
-    return map_batches(rows, fold, schema_of(rows, list(keep), "id bigint, hash bigint, digest binary, copies bigint"))
+    return map_batches(rows, fold, schema_of(rows, list(keep), "id bigint, hash bigint, digest binary, copies bigint, size bigint"))
 
 
 def _later(a: int | None, b: int | None) -> bool:
@@ -51,10 +55,10 @@ def _later(a: int | None, b: int | None) -> bool:
 
 
 def grow_directory(hashes: DataFrame, capacity: int, step: int = 8) -> tuple[int, list[int]]:
-    """(depth, bucket of each of the 2**depth slots) for a table with column hash.
+    """(depth, bucket of each of the 2**depth slots) for a table (hash, size).
 
-    A bucket with over ``capacity`` rows is split unless it has one hash only.
-    Counts come from one aggregation per ``step`` doublings, and only over
+    A bucket whose sizes add up to over ``capacity`` is split unless it has one hash only.
+    Sums come from one aggregation per ``step`` doublings, and only over
     buckets that are still too full.
     """
     buckets: list[tuple[int, int]] = []  # (depth, prefix)
@@ -63,9 +67,11 @@ def grow_directory(hashes: DataFrame, capacity: int, step: int = 8) -> tuple[int
         deeper = min(depth + step, MAX_DEPTH)
         inside = hashes
         if depth:
-            inside = hashes.where(F.shiftright("hash", HASH_BITS - depth).isin([p for _, p in full]))
+            prefixes = hashes.sparkSession.createDataFrame([(p,) for _, p in full], "prefix bigint")
+            inside = hashes.withColumn("prefix", F.shiftright("hash", HASH_BITS - depth)).join(
+                F.broadcast(prefixes), "prefix", "leftsemi").drop("prefix")
         counted = inside.groupBy(F.shiftright("hash", HASH_BITS - deeper).alias("prefix")).agg(
-            F.count("*"), F.min("hash"), F.max("hash")).collect()
+            F.sum("size"), F.min("hash"), F.max("hash")).collect()
         levels = {deeper: {r[0]: tuple(r)[1:] for r in counted}}
         for level in range(deeper - 1, depth - 1, -1):
             sums = levels[level] = {}
@@ -124,7 +130,7 @@ def _own(batches, columns: list[str]):
         yield table(list(entries()))
 
 
-def build_index(rows: DataFrame, bucket_rows: int = 20_000,
+def build_index(rows: DataFrame, bucket_bytes: int = BUCKET_BYTES,
                 with_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """(members, index) of ``rows`` (id, text as bytes, record), both in shared files.
 
@@ -136,7 +142,7 @@ def build_index(rows: DataFrame, bucket_rows: int = 20_000,
     """
     spark = rows.sparkSession
     members = stored(_hashed(rows.select("id", "text")), "text-hashes")
-    depth, slots = grow_directory(members.where("copies > 0").select("hash"), bucket_rows)
+    depth, slots = grow_directory(members.where("copies > 0").select("hash", "size"), bucket_bytes)
     directory = spark.createDataFrame(list(enumerate(slots)), "slot bigint, bucket int")
     leading = _hashed(rows, ("text", "record")).where("copies > 0")
     owned = (leading.withColumn("slot", F.shiftright("hash", HASH_BITS - depth) if depth else F.lit(0))

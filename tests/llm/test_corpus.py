@@ -56,12 +56,23 @@ def test_exact_groups_ignore_ascii_case_only(spark):
 
 
 def test_directory_splits_only_full_buckets(spark):
-    hashes = spark.createDataFrame([(7,)] * 50 + [(i << 40,) for i in range(1 << 10)], "hash bigint")
+    hashes = spark.createDataFrame([(7, 1)] * 50 + [(i << 40, 1) for i in range(1 << 10)], "hash bigint, size bigint")
     depth, slots = exact_dedup.grow_directory(hashes, 100)
     assert len(slots) == 1 << depth and slots == sorted(slots)
     sizes = np.bincount([slots[(i << 40) >> (exact_dedup.HASH_BITS - depth)] for i in range(1 << 10)])
     assert sizes.max() <= 100
-    assert exact_dedup.grow_directory(spark.createDataFrame([(7,)] * 500, "hash bigint"), 100) == (0, [0])
+    assert exact_dedup.grow_directory(spark.createDataFrame([(7, 1)] * 500, "hash bigint, size bigint"), 100) == (0, [0])
+
+
+def test_buckets_hold_as_many_bytes_whatever_the_texts_length(spark):
+    """Few long texts are dealt to as many owners as many short ones."""
+    for size, n in ((50_000, 40), (100, 7_000)):
+        rows = spark.range(n).selectExpr("id", f"cast(concat(id, repeat('x', {size})) AS binary) AS text")
+        members = exact_dedup._hashed(rows).select("hash", "size").cache()
+        _, slots = exact_dedup.grow_directory(members, 1 << 18)
+        total = members.agg({"size": "sum"}).first()[0]
+        assert len(set(slots)) >= total / (1 << 18)
+        members.unpersist()
 
 
 def test_colliding_hashes_are_told_apart_by_their_bytes():
@@ -215,6 +226,18 @@ def test_benchmark_windows_are_found_and_cut(spark):
     assert decontamination.contamination(docs(spark, texts), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_in_parts_gives_the_same(spark, monkeypatch):
+    rnd = random.Random(12)
+    words = [f"w{i}" for i in range(60)]
+    items = [" ".join(rnd.choices(words, k=rnd.choice([3, 12, 30]))) for _ in range(40)]
+    texts = [" ".join([*rnd.choices(words, k=20), items[i % 40], *rnd.choices(words, k=9)]) for i in range(60)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    whole = decontamination.contamination(docs(spark, texts), benchmark).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 200)
+    assert decontamination.contamination(docs(spark, texts), benchmark).orderBy("doc_id").collect() == whole
+    assert all(r.contaminated for r in whole)
+
+
 def test_quality_on_held_out_documents(spark):
     rnd = random.Random(5)
     good = [" ".join(rnd.choice(["the", "river", "runs", "under", "old", "stones"]) for _ in range(60)) for _ in range(200)]
