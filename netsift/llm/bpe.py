@@ -25,7 +25,9 @@ from netsift.llm.frames import all_columns, map_batches, schema_of, utf8
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Pre-tokens that a task remembers before it starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
+# Longer ones are not remembered.
+REMEMBERED_CHARS = 50
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -120,7 +122,9 @@ class Encoder(dict):
         word = piece.encode()
         token = self.whole.get(word)
         ids = merge_bytes(word, self.ranks) if token is None else [token]
-        packed = self[piece] = np.array(ids, "<u4").tobytes()
+        packed = np.array(ids, "<u4").tobytes()
+        if len(piece) <= REMEMBERED_CHARS:
+            self[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:

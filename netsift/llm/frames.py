@@ -12,18 +12,19 @@ from pyspark.sql.types import StructType
 from netsift.session import scratch_path
 
 
-# Rows of whole texts that Spark and a Python worker pass to each other at a time.
-BATCH_ROWS = 1000
-_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Bytes that Spark and a Python worker pass to each other at a time, but for a longer single row.
+BATCH_BYTES = 1 << 21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Lower the session's limit of rows in an Arrow batch to BATCH_ROWS.
+    """Lower the session's limit of bytes in an Arrow batch to BATCH_BYTES.
 
-    This bounds the memory that long texts take in the JVM and in Python.
+    This bounds the memory that long texts take in the JVM and in Python. It stays
+    lowered, as Spark reads it when a table is computed.
     """
-    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
-        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+    if not 0 < int(spark.conf.get(_BATCH_SETTING).rstrip("b")) <= BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def map_batches(frame: DataFrame, function, schema: str | StructType) -> DataFrame:
@@ -40,6 +41,7 @@ def map_batches(frame: DataFrame, function, schema: str | StructType) -> DataFra
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()],
                     names=list(columns))
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
     return frame.mapInArrow(run, schema)
 
 

@@ -35,7 +35,7 @@ REJECTED = 0.001  # the share of such texts that may be rejected
 OTHER, GAP = 1, 0  # symbols: a letter that training lacks, a run without letters
 UNKNOWN = "und"
 # Texts are read together up to this many characters, which bounds the work arrays.
-CHUNK_CHARS = 1 << 19
+CHUNK_CHARS = 1 << 18
 
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
 # Surrogates and private characters are no letters; letters beyond U+FFFF share their places.

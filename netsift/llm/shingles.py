@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Texts are hashed together up to this many bytes, which bounds the work arrays.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
 
