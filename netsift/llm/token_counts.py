@@ -4,6 +4,10 @@ A document keeps a segment tree over its pre-tokens: characters and tokens of
 each, summed up to the root. An edit encodes the text again from the last
 pre-token that the edit can't change until a boundary of the old text is met,
 and corrects the sums above the leaves in between.
+
+Trees are a column that can be stored: its bytes are the (characters, tokens) of
+the leaves in order, little-endian and 32 bits each. The sums above them are added
+up again when the tree is next edited, which takes no encoding.
 """
 
 from __future__ import annotations
@@ -12,28 +16,46 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from netsift.llm.bpe import PATTERN, Encoder, WithEncoder
 from netsift.llm.frames import map_batches, utf8
 
 # The split pattern looks at most this many characters past the end of a pre-token.
 CONTEXT = 3
+# Pre-tokens that an edit adds may share a leaf up to this many characters; beyond it, leaves are added.
+LEAF_CHARS = 64
 _SPLIT = regex.compile(PATTERN)
 
 
 class CountTree:
     """Sums of (characters, tokens) over leaves of one or more whole pre-tokens."""
 
-    def __init__(self, chars: np.ndarray, tokens: np.ndarray):
-        self.size = 1 << max(len(chars) - 1, 0).bit_length()
+    def __init__(self, leaves: np.ndarray):
+        self.grow(leaves)
+
+    def grow(self, leaves: np.ndarray) -> None:
+        """Hold ``leaves``, rows of (characters, tokens), in place of the present ones."""
+        self.size = 1 << max(len(leaves) - 1, 0).bit_length()
         self.sums = np.zeros((2 * self.size, 2), np.int64)
-        self.sums[self.size:self.size + len(chars)] = np.stack([chars, tokens], 1)
+        self.sums[self.size:self.size + len(leaves)] = leaves
         level = self.size
         while level > 1:
-            self.sums[level // 2:level] = self.sums[level:2 * level].reshape(-1, 2, 2).sum(1)
+            self.sums[level // 2:level] = self.sums[level:2 * level:2] + self.sums[level + 1:2 * level:2]
             level //= 2
 
+    @classmethod
+    def unpack(cls, stored: bytes) -> CountTree:
+        return cls(np.frombuffer(stored, "<u4").reshape(-1, 2))
+
+    def pack(self) -> bytes:
+        """The leaves that hold any characters."""
+        leaves = self.sums[self.size:]
+        return leaves[leaves[:, 0] > 0].astype("<u4").tobytes()
+
+    @property
+    def n_chars(self) -> int:
+        return int(self.sums[1, 0])
+
     @property
     def n_tokens(self) -> int:
         return int(self.sums[1, 1])
@@ -49,23 +71,29 @@ class CountTree:
         return node - self.size, start
 
     def replace(self, first: int, last: int, pieces: list[tuple[int, int]]) -> None:
-        """Put ``pieces`` into the leaves first..last; those that don't fit share the last one."""
+        """Put ``pieces`` into the leaves first..last; those that don't fit share the last one or get new leaves."""
         room = last - first + 1
-        rest = np.array(pieces[room - 1:], np.int64).reshape(-1, 2).sum(0)
-        leaves = np.zeros((room, 2), np.int64)
-        leaves[:min(len(pieces), room - 1)] = np.array(pieces[:room - 1], np.int64).reshape(-1, 2)
-        leaves[-1] += rest
+        new = np.array(pieces, np.int64).reshape(-1, 2)
+        shared = new[room - 1:].sum(0)
         low, high = first + self.size, last + self.size
-        self.sums[low:high + 1] = leaves
+        if len(new) > room and shared[0] > LEAF_CHARS:
+            old = np.concatenate([self.sums[self.size:low], new, self.sums[high + 1:]])
+            self.grow(old[old[:, 0] > 0])
+            return
+        self.sums[low:high + 1] = 0
+        self.sums[low:low + min(len(new), room - 1)] = new[:room - 1]
+        self.sums[high] += shared
         while low > 1:
             low, high = low // 2, high // 2
-            self.sums[low:high + 1] = self.sums[2 * low:2 * high + 2].reshape(-1, 2, 2).sum(1)
+            self.sums[low:high + 1] = self.sums[2 * low:2 * high + 2:2] + self.sums[2 * low + 1:2 * high + 2:2]
 
 
 def build_tree(encoder: Encoder, text: str) -> CountTree:
     pieces = encoder.split(text)
-    return CountTree(np.fromiter(map(len, pieces), np.int64, len(pieces)),
-                     np.fromiter(map(len, map(encoder.__getitem__, pieces)), np.int64, len(pieces)) // 4)
+    leaves = np.empty((len(pieces), 2), np.int64)
+    leaves[:, 0] = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    leaves[:, 1] = np.fromiter(map(len, map(encoder.__getitem__, pieces)), np.int64, len(pieces)) // 4
+    return CountTree(leaves)
 
 
 def edit(encoder: Encoder, tree: CountTree, text: str, start: int, end: int, new: str) -> tuple[str, int]:
@@ -87,29 +115,51 @@ def edit(encoder: Encoder, tree: CountTree, text: str, start: int, end: int, new
     return edited, at - begin
 
 
-def count_after_edits(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Token counts of ``docs`` (doc_id, text, edits) before and after their edits.
+def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Token counts of ``docs`` (doc_id, text) with the trees that keep them right under edits.
+
+    Returns doc_id, text, tree and n_tokens. A null text is empty and has an empty
+    tree. Repeated rows are counted each; other columns are ignored.
+    """
+    def count(encoder: Encoder, batch: pa.RecordBatch) -> dict:
+        trees = [build_tree(encoder, text.decode()) for text in batch["text"].to_pylist()]
+        return {"doc_id": batch["doc_id"], "text": batch["text"].cast(pa.string()),
+                "tree": pa.array([tree.pack() for tree in trees], pa.binary()),
+                "n_tokens": pa.array([tree.n_tokens for tree in trees], pa.int64())}
+
+    return map_batches(docs.select("doc_id", utf8("text").alias("text")), WithEncoder(count, ranks),
+                       "doc_id bigint, text string, tree binary, n_tokens bigint")
+
+
+def apply_edits(counted: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Edit texts whose trees are at hand: ``counted`` is (doc_id, text, tree, edits).
 
     edits is an array of structs (start, end, text): in turn, the characters
     [start, end) are replaced by text. Places beyond the text are its end; nulls
-    count as 0 or empty. Returns doc_id, text (edited), n_tokens_before,
-    n_tokens and n_encoded, the characters that had to be encoded again.
+    count as 0 or empty. A tree that is null or doesn't cover its text is built anew.
+
+    Returns doc_id, text and tree (both edited, ready for the next edits),
+    n_tokens_before, n_tokens and n_encoded, the characters that had to be encoded.
     """
-    def count(encoder: Encoder, batch: pa.RecordBatch) -> dict:
-        texts, before, after, encoded = [], [], [], []
-        for text, edits in zip(batch["text"].to_pylist(), batch["edits"].to_pylist()):
+    def change(encoder: Encoder, batch: pa.RecordBatch) -> dict:
+        texts, trees, before, after, encoded = [], [], [], [], []
+        for text, stored, edits in zip(*(batch[c].to_pylist() for c in ("text", "tree", "edits"))):
             text, again = text.decode(), 0
-            tree = build_tree(encoder, text)
+            tree = CountTree.unpack(stored or b"")
+            if tree.n_chars != len(text):
+                tree, again = build_tree(encoder, text), len(text)
             before.append(tree.n_tokens)
-            for change in filter(None, edits or []):
-                text, n = edit(encoder, tree, text, change["start"] or 0, change["end"] or 0, change["text"] or "")
+            for e in filter(None, edits or []):
+                text, n = edit(encoder, tree, text, e["start"] or 0, e["end"] or 0, e["text"] or "")
                 again += n
             texts.append(text)
+            trees.append(tree.pack())
             after.append(tree.n_tokens)
             encoded.append(again)
-        return {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string()),
+        return {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string()), "tree": pa.array(trees, pa.binary()),
                 "n_tokens_before": pa.array(before, pa.int64()), "n_tokens": pa.array(after, pa.int64()),
                 "n_encoded": pa.array(encoded, pa.int64())}
 
-    return map_batches(docs.select("doc_id", utf8("text").alias("text"), "edits"), WithEncoder(count, ranks),
-                       "doc_id bigint, text string, n_tokens_before bigint, n_tokens bigint, n_encoded bigint")
+    return map_batches(
+        counted.select("doc_id", utf8("text").alias("text"), "tree", "edits"), WithEncoder(change, ranks),
+        "doc_id bigint, text string, tree binary, n_tokens_before bigint, n_tokens bigint, n_encoded bigint")

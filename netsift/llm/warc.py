@@ -152,20 +152,27 @@ def records_in(file, start: int, end: int) -> Iterator[bytes]:
 
 
 def parse_record(record: bytes) -> dict:
-    """page_id, url, payload, payload_bytes, payload_digest, record_type and refers_to of a record."""
+    """page_id, url, payload, payload_bytes, payload_digest, record_type and refers_to of a record.
+
+    Length and digest are those of the payload as read. Only a revisit, which has no
+    payload of its own, takes them from its headers.
+    """
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    length = next(line for line in http.split(b"\r\n") if line.startswith(b"Content-Length: "))
 
     def page(value: str | None) -> int | None:
         number = (value or "").removeprefix("<urn:page:").rstrip(">")
         return int(number) if number else None
 
-    revisit = fields["WARC-Type"] == "revisit"
-    return {"page_id": page(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"],
-            "payload": None if revisit else payload, "payload_bytes": int(length.split(b": ")[1]),
-            "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+    if fields["WARC-Type"] == "revisit":
+        length = next(line for line in http.split(b"\r\n") if line.startswith(b"Content-Length: "))
+        size, payload = int(length.split(b": ")[1]), None
+        digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+    else:
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+    return {"page_id": page(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "payload": payload,
+            "payload_bytes": size, "payload_digest": digest,
             "record_type": fields["WARC-Type"], "refers_to": page(fields.get("WARC-Refers-To"))}
 
 

@@ -5,6 +5,7 @@ All texts, addresses, numbers and chat turns here are made up for the tests.
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -272,6 +273,29 @@ def test_counts_after_edits_equal_counts_of_the_edited_text(ranks):
             assert tree.n_tokens == len(encoder.encode(text)) // 4
 
 
+def test_stored_counts_take_further_edits(spark, ranks):
+    """A second round of edits starts from the stored trees and encodes only what it touches."""
+    encoder, rnd = bpe.Encoder(ranks), random.Random(8)
+    texts = [" ".join(rnd.choices(["some", "words", "it's", "naïve", "12"], k=4000)), "", None, "one"]
+    counted = token_counts.count_tokens(docs(spark, texts), ranks)
+    assert [r.n_tokens for r in counted.orderBy("doc_id").collect()] == [len(encoder.encode(t or "")) // 4 for t in texts]
+    new = " added words" * 50
+    for place, most in ((9000, 700), (9100, 100), (50, 100)):
+        edits = F.array(F.struct(F.lit(place).alias("start"), F.lit(place + 5).alias("end"), F.lit(new).alias("text")),
+                        F.lit(None))
+        counted = token_counts.apply_edits(counted.withColumn("edits", edits), ranks)
+        rows = counted.orderBy("doc_id").collect()
+        texts = [(t or "")[:place] + new + (t or "")[place + 5:] for t in texts]
+        assert [r.text for r in rows] == texts
+        assert [r.n_tokens for r in rows] == [len(encoder.encode(t)) // 4 for t in texts]
+        assert rows[0].n_encoded <= most
+        new = "x"
+    lost = counted.select("doc_id", "text", F.lit(None).cast("binary").alias("tree"),
+                          F.lit(None).cast("array<struct<start:int,end:int,text:string>>").alias("edits"))
+    for row, text in zip(token_counts.apply_edits(lost, ranks).orderBy("doc_id").collect(), texts):
+        assert (row.n_tokens, row.n_encoded) == (len(encoder.encode(text)) // 4, len(text))
+
+
 @pytest.mark.parametrize("split_bytes", [700, 1 << 20])
 def test_archives_read_back_from_any_split(spark, tmp_path, split_bytes):
     big = "<p>" + "page " * 400
@@ -289,6 +313,16 @@ def test_archives_read_back_from_any_split(spark, tmp_path, split_bytes):
         assert page_id == 1 or (found[page_id].record_type, bytes(found[page_id].payload)) == ("response", payload)
 
 
+def test_digest_of_a_damaged_payload_differs():
+    """Made up: the page was cut after its digest was taken."""
+    whole, cut = b"a whole page", b"a whole"
+    digest = hashlib.sha1(whole).hexdigest()
+    read = warc.parse_record(zlib.decompress(warc.record_bytes(1, "u", cut, digest, None), 31))
+    assert (read["payload_bytes"], read["payload_digest"]) == (len(cut), hashlib.sha1(cut).hexdigest())
+    again = warc.parse_record(zlib.decompress(warc.record_bytes(2, "u", whole, digest, 1), 31))
+    assert (again["payload_bytes"], again["payload_digest"], again["payload"]) == (len(whole), digest, None)
+
+
 def test_languages_of_held_out_documents(spark):
     rnd = random.Random(2)
     words = {"one": ["the", "water", "with", "this", "house"], "two": ["être", "maison", "leçon", "avec", "où"]}
