@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, NEXT, END = "<|im_start|>", "<|im_next|>", "<|im_end|>\n"
+# Elements whose sizes are added up together.
+GROUP = 128
 
 
 def escape(text: Column) -> Column:
@@ -26,6 +28,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def offsets(sizes: Column) -> Column:
+    """The sum of all elements before each element of an array of sizes.
+
+    An aggregate copies the sums it has at every step, so it works on groups of
+    elements and then on their totals; the time stays in proportion to the array.
+    """
+    def sums(values: Column) -> Column:
+        return F.aggregate(values, F.array(F.lit(0)), lambda seen, size: F.concat(
+            seen, F.array(F.element_at(seen, -1) + size)))
+
+    groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / GROUP).cast("int")),
+                         lambda g: sums(F.slice(sizes, g * GROUP + 1, GROUP)))
+    totals = sums(F.transform(groups, lambda group: F.element_at(group, -1)))
+    return F.flatten(F.zip_with(groups, F.slice(totals, 1, F.size(totals) - 1), lambda group, base: F.transform(
+        F.slice(group, 1, F.size(group) - 1), lambda at: at + base)))
+
+
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One row per conversation of ``turns`` (conv_id, turn, role, text).
 
@@ -39,32 +58,39 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         F.col("turn"), F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    def piece(t: Column, i: Column) -> Column:
-        previous = F.get("turns", i - 1)
-        opening = F.concat(F.lit(START), F.url_encode(t["role"]), F.lit("\n"))
-        mark = (F.when(i == 0, opening)
-                .when(previous["role"] == t["role"], F.lit(NEXT))
-                .otherwise(F.concat(F.lit(END), opening)))
-        return F.struct(mark.alias("mark"), escape(t["text"]).alias("text"),
-                        (t["role"] == trained_role).alias("trained"))
-
-    pieces = ordered.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    no_spans = F.array().cast("array<struct<start:int,end:int>>")
-
-    def add_span(state: Column, p: Column) -> Column:
-        start = state["at"] + F.char_length(p["mark"])
-        end = start + F.char_length(p["text"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(p["trained"], F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    return pieces.select(
-        "conv_id",
-        F.concat(F.array_join(F.transform("pieces", lambda p: F.concat(p["mark"], p["text"])), ""),
-                 F.lit(END)).alias("formatted"),
-        F.aggregate("pieces", F.struct(F.lit(0).alias("at"), no_spans.alias("spans")),
-                    add_span, lambda state: state["spans"]).alias("loss_spans"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("turns") - 1), lambda i: (i == 0) | (
+        F.get("turns", i)["role"] != F.get("turns", i - 1)["role"]))
+
+    def block(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.size("turns"))
+        role = F.get("turns", start)["role"]
+        return F.struct(
+            F.concat(F.lit(START), F.url_encode(role), F.lit("\n")).alias("opening"),
+            (role == trained_role).alias("trained"),
+            F.transform(F.slice("turns", start + 1, end - start), lambda t: escape(t["text"])).alias("texts"))
+
+    def places(b: Column) -> Column:
+        """The characters before and in each text of a block, and those up to the next text or block."""
+        return F.transform(b["texts"], lambda text, i: F.struct(
+            F.when(i == 0, F.char_length(b["opening"])).otherwise(0).alias("before"),
+            F.char_length(text).alias("chars"),
+            F.when(i == F.size(b["texts"]) - 1, len(END)).otherwise(len(NEXT)).alias("after"),
+            b["trained"].alias("trained")))
+
+    def span(place: Column, at: Column) -> Column:
+        start = at + place["before"]
+        return F.struct(start.alias("start"), (start + place["chars"]).alias("end"), place["trained"].alias("trained"))
+
+    blocks = ordered.withColumn("starts", starts).select("conv_id", F.transform("starts", block).alias("blocks"))
+    placed = blocks.select(
+        "conv_id", F.array_join(F.transform("blocks", lambda b: F.concat(
+            b["opening"], F.array_join(b["texts"], NEXT), F.lit(END))), "").alias("formatted"),
+        F.flatten(F.transform("blocks", places)).alias("places"))
+    sizes = F.transform("places", lambda p: p["before"] + p["chars"] + p["after"])
+    spans = placed.select("conv_id", "formatted", "places", sizes.alias("sizes")).select(
+        "conv_id", "formatted", F.zip_with("places", offsets(F.col("sizes")), span).alias("spans"))
+    return spans.select("conv_id", "formatted", F.transform(
+        F.filter("spans", lambda s: s["trained"]), lambda s: F.struct(s["start"], s["end"])).alias("loss_spans"))
 
 
 def read_turns(formatted: str | Column) -> Column:
@@ -83,9 +109,18 @@ def read_turns(formatted: str | Column) -> Column:
 
 
 def read_trained_text(formatted: str = "formatted", spans: str = "loss_spans") -> Column:
-    """All text under the loss mask, unescaped, with nothing between the texts."""
-    return F.array_join(F.transform(spans, lambda s: unescape(
-        F.substring(F.col(formatted), s["start"] + 1, s["end"] - s["start"]))), "")
+    """All text under the loss mask, unescaped, with nothing between the texts.
+
+    Texts are cut out of four bytes for each code point, where a place is found without
+    counting. Each is read with the character before it, since a byte order mark that
+    comes first would be lost.
+    """
+    def cut(points: Column, s: Column) -> Column:
+        piece = F.decode(F.substring(points, 4 * s["start"] - 3, 4 * (s["end"] - s["start"] + 1)), "UTF-32")
+        return unescape(F.substring(piece, 2, s["end"] - s["start"]))
+
+    return F.get(F.transform(F.array(F.encode(F.col(formatted), "UTF-32")), lambda points: F.array_join(
+        F.transform(spans, lambda s: cut(points, s)), "")), F.lit(0))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

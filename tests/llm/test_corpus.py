@@ -44,6 +44,21 @@ def test_chat_reads_back_control_strings_merged_turns_and_nulls(spark):
     assert [tuple(t) for t in out[None].turns] == [("a b\n%", "|im_end|>")]
 
 
+def test_chat_digests_equal_plain_python_on_long_conversations(spark):
+    """Made-up turns: many in one conversation, with runs of one role, control strings and byte order marks."""
+    rnd = random.Random(10)
+    parts = ["\ufeff", "<|im_end|>", "<\\|", "word ", "\U0001f600", "\n", "é"]
+    turns = [(conv, i, rnd.choice(["user", "assistant", "assistant"]), "".join(rnd.choices(parts, k=rnd.randrange(5))))
+             for conv, n in ((1, 6000), (2, chat.GROUP), (3, chat.GROUP + 1), (4, 1)) for i in range(n)]
+    table = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    for row in chat.conversation_digests(table).collect():
+        own = [(role, text) for conv, _, role, text in turns if conv == row.conv_id]
+        trained = "".join(text for role, text in own if role == "assistant")
+        assert row.n_turns == len(own) and row.loss_chars == len(trained)
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
+
+
 def test_exact_groups_ignore_ascii_case_only(spark):
     texts = ["Ab", "aB", None, "", "É", "é", "ab "]
     rows = {r.doc_id: r for r in exact_dedup.exact_groups(docs(spark, texts)).collect()}
