@@ -116,13 +116,15 @@ class Encoder(dict):
         self.ranks, self.whole = ranks, PerfectHash(ranks)
         self.split = regex.compile(PATTERN).findall
 
+    def ids(self, piece: str) -> list[int]:
+        word = piece.encode()
+        token = self.whole.get(word)
+        return merge_bytes(word, self.ranks) if token is None else [token]
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        word = piece.encode()
-        token = self.whole.get(word)
-        ids = merge_bytes(word, self.ranks) if token is None else [token]
-        packed = np.array(ids, "<u4").tobytes()
+        packed = np.array(self.ids(piece), "<u4").tobytes()
         if len(piece) <= REMEMBERED_CHARS:
             self[piece] = packed
         return packed
@@ -134,12 +136,12 @@ class Encoder(dict):
 class WithEncoder:
     """A function of (encoder, batch) whose encoder is built once per task."""
 
-    def __init__(self, function, ranks: dict[bytes, int]):
-        self.function, self.ranks, self.encoder = function, ranks, None
+    def __init__(self, function, ranks: dict[bytes, int], encoder_type: type = Encoder):
+        self.function, self.ranks, self.encoder_type, self.encoder = function, ranks, encoder_type, None
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
         if self.encoder is None:
-            self.encoder = Encoder(self.ranks)
+            self.encoder = self.encoder_type(self.ranks)
         return self.function(self.encoder, batch)
 
 

@@ -17,16 +17,35 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from netsift.llm.bpe import PATTERN, Encoder, WithEncoder
+from netsift.llm.bpe import PATTERN, REMEMBERED_CHARS, Encoder, WithEncoder
 from netsift.llm.frames import map_batches, utf8
 
 # The split pattern looks at most this many characters past the end of a pre-token.
 CONTEXT = 3
 # Pre-tokens that an edit adds may share a leaf up to this many characters; beyond it, leaves are added.
 LEAF_CHARS = 64
+# Pre-tokens whose counts a task remembers before it starts anew.
+REMEMBERED = 500_000
 _SPLIT = regex.compile(PATTERN)
 
 
+class TokenCounter(dict):
+    """Numbers of tokens by pre-token, made when first asked for; they take less memory than the ids."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.encoder = Encoder(ranks)
+        self.split = self.encoder.split
+
+    def __missing__(self, piece: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        n = len(self.encoder.ids(piece))
+        if len(piece) <= REMEMBERED_CHARS:
+            self[piece] = n
+        return n
+
+
 class CountTree:
     """Sums of (characters, tokens) over leaves of one or more whole pre-tokens."""
 
@@ -88,15 +107,15 @@ class CountTree:
             self.sums[low:high + 1] = self.sums[2 * low:2 * high + 2:2] + self.sums[2 * low + 1:2 * high + 2:2]
 
 
-def build_tree(encoder: Encoder, text: str) -> CountTree:
-    pieces = encoder.split(text)
+def build_tree(counter: TokenCounter, text: str) -> CountTree:
+    pieces = counter.split(text)
     leaves = np.empty((len(pieces), 2), np.int64)
     leaves[:, 0] = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    leaves[:, 1] = np.fromiter(map(len, map(encoder.__getitem__, pieces)), np.int64, len(pieces)) // 4
+    leaves[:, 1] = np.fromiter(map(counter.__getitem__, pieces), np.int64, len(pieces))
     return CountTree(leaves)
 
 
-def edit(encoder: Encoder, tree: CountTree, text: str, start: int, end: int, new: str) -> tuple[str, int]:
+def edit(counter: TokenCounter, tree: CountTree, text: str, start: int, end: int, new: str) -> tuple[str, int]:
     """Replace text[start:end] by ``new`` and correct ``tree``; (edited text, characters encoded again)."""
     start = min(max(start, 0), len(text))
     end = min(max(end, start), len(text))
@@ -105,7 +124,7 @@ def edit(encoder: Encoder, tree: CountTree, text: str, start: int, end: int, new
     last, at, pieces = tree.size - 1, begin, []
     for match in _SPLIT.finditer(edited, begin):
         at = match.end()
-        pieces.append((at - match.start(), len(encoder[match[0]]) // 4))
+        pieces.append((at - match.start(), counter[match[0]]))
         if end <= at - moved < len(text):
             leaf, boundary = tree.find(at - moved)
             if boundary == at - moved and leaf > first:
@@ -121,13 +140,13 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Returns doc_id, text, tree and n_tokens. A null text is empty and has an empty
     tree. Repeated rows are counted each; other columns are ignored.
     """
-    def count(encoder: Encoder, batch: pa.RecordBatch) -> dict:
-        trees = [build_tree(encoder, text.decode()) for text in batch["text"].to_pylist()]
+    def count(counter: TokenCounter, batch: pa.RecordBatch) -> dict:
+        trees = [build_tree(counter, text.decode()) for text in batch["text"].to_pylist()]
         return {"doc_id": batch["doc_id"], "text": batch["text"].cast(pa.string()),
                 "tree": pa.array([tree.pack() for tree in trees], pa.binary()),
                 "n_tokens": pa.array([tree.n_tokens for tree in trees], pa.int64())}
 
-    return map_batches(docs.select("doc_id", utf8("text").alias("text")), WithEncoder(count, ranks),
+    return map_batches(docs.select("doc_id", utf8("text").alias("text")), WithEncoder(count, ranks, TokenCounter),
                        "doc_id bigint, text string, tree binary, n_tokens bigint")
 
 
@@ -141,16 +160,16 @@ def apply_edits(counted: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Returns doc_id, text and tree (both edited, ready for the next edits),
     n_tokens_before, n_tokens and n_encoded, the characters that had to be encoded.
     """
-    def change(encoder: Encoder, batch: pa.RecordBatch) -> dict:
+    def change(counter: TokenCounter, batch: pa.RecordBatch) -> dict:
         texts, trees, before, after, encoded = [], [], [], [], []
         for text, stored, edits in zip(*(batch[c].to_pylist() for c in ("text", "tree", "edits"))):
             text, again = text.decode(), 0
             tree = CountTree.unpack(stored or b"")
             if tree.n_chars != len(text):
-                tree, again = build_tree(encoder, text), len(text)
+                tree, again = build_tree(counter, text), len(text)
             before.append(tree.n_tokens)
             for e in filter(None, edits or []):
-                text, n = edit(encoder, tree, text, e["start"] or 0, e["end"] or 0, e["text"] or "")
+                text, n = edit(counter, tree, text, e["start"] or 0, e["end"] or 0, e["text"] or "")
                 again += n
             texts.append(text)
             trees.append(tree.pack())
@@ -161,5 +180,5 @@ def apply_edits(counted: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 "n_encoded": pa.array(encoded, pa.int64())}
 
     return map_batches(
-        counted.select("doc_id", utf8("text").alias("text"), "tree", "edits"), WithEncoder(change, ranks),
+        counted.select("doc_id", utf8("text").alias("text"), "tree", "edits"), WithEncoder(change, ranks, TokenCounter),
         "doc_id bigint, text string, tree binary, n_tokens_before bigint, n_tokens bigint, n_encoded bigint")

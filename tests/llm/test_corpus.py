@@ -276,15 +276,15 @@ def test_tokens_equal_the_public_library_and_decode(spark, ranks):
 
 
 def test_counts_after_edits_equal_counts_of_the_edited_text(ranks):
-    encoder, rnd = bpe.Encoder(ranks), random.Random(1)
+    encoder, counter, rnd = bpe.Encoder(ranks), token_counts.TokenCounter(ranks), random.Random(1)
     parts = ["a", "'r", "e", "'ll", " ", "  ", "\n", "9", "é", "!", "the"]
     for _ in range(400):
         text = "".join(rnd.choices(parts, k=rnd.randrange(25)))
-        tree = token_counts.build_tree(encoder, text)
+        tree = token_counts.build_tree(counter, text)
         for _ in range(4):
             start = rnd.randrange(len(text) + 1)
             new = "".join(rnd.choices(parts, k=rnd.randrange(5)))
-            text, _n = token_counts.edit(encoder, tree, text, start, start + rnd.randrange(5), new)
+            text, _n = token_counts.edit(counter, tree, text, start, start + rnd.randrange(5), new)
             assert tree.n_tokens == len(encoder.encode(text)) // 4
 
 
