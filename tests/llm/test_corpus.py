@@ -383,3 +383,11 @@ def test_empty_tables(spark):
     for found in (exact_dedup.exact_groups(none), near_dedup.near_groups(none), pii.find_personal_data(none),
                   decontamination.contamination(none, benchmark)):
         assert found.count() == 0
+
+
+def test_empty_tables_of_turns_and_counts(spark, ranks):
+    turns = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    assert chat.conversation_digests(turns).count() == 0
+    counted = token_counts.count_tokens(docs(spark, ["x"]).limit(0), ranks)
+    edits = F.lit(None).cast("array<struct<start:int,end:int,text:string>>")
+    assert token_counts.apply_edits(counted.withColumn("edits", edits), ranks).count() == 0
