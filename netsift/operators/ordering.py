auth_failure_streaks: shuffle each table once and leave out ports without enough failures

Symptom: auth_failure_streaks wrote 620 MB and read 637 MB of shuffle data for 0.07 GB of input.
Evidence: the plan had 13 exchanges; the joined events were computed twice, once for the rows and once for their daily totals, and de-duplicated in shuffles of their own, and every success was sent on as a run of its own.
Fix: events are de-duplicated in the shuffle by port and day that the running totals need anyway and both sides read; running_totals can leave out groups by their totals (here ports with fewer than min_failures failures) and sorts rows once instead of twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1411 -> 1022 s, shuffle 6.83 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.64 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 755 -> 604 MB; at 6 GB of input CPU 6504 -> 3455 s, shuffle 42.89 -> 15.81 GB, spill 3.41 -> 0.00 GB, read 7.32 -> 3.87 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1007 -> 503 MB; with hot keys, at 1 GB of input CPU 1527 -> 1035 s, shuffle 6.82 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.62 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 789 -> 638 MB.

@@ -11,6 +11,8 @@ every bucket. Work per task is bounded by the bucket size, not the key size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,13 +36,17 @@ _PRIOR = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], bucket: Column,
                    totals: dict[str, tuple[str, Column]], bucket_desc: bool = False,
-                   position: str | None = None) -> DataFrame:
+                   position: str | None = None, having: Column | None = None) -> DataFrame:
     """Add running aggregates over rows 1..current of each ``by`` group.
 
     ``order`` is the full row order; ``bucket`` must not decrease along it
     (or not increase, with ``bucket_desc``). ``totals`` maps an output name to
     a kind ('sum', 'count', 'min' or 'max') and a column. ``position`` adds
     the 1-based row number in the order.
+
+    ``having`` is a condition on the ``totals`` over all rows of a group, and leaves
+    out the groups that don't meet it. Rows with a null in ``by`` or ``bucket``
+    stay, since they take nothing over from other buckets.
     """
     specs = dict(totals)
     if position:
@@ -57,21 +63,27 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], bu
     prior = per_bucket.select(
         *by, "_bucket",
         *[_PRIOR[kind](f"_b_{name}").over(before).alias(f"_p_{name}")
-          for name, (kind, _) in specs.items()])
+          for name, (kind, _) in specs.items()],
+        *([] if having is None else [_PRIOR[kind](f"_b_{name}").over(Window.partitionBy(*by)).alias(name)
+                                     for name, (kind, _) in specs.items()]))
+    if having is not None:
+        prior = prior.where(having).drop(*specs).withColumn("_kept", F.lit(True))
 
     within = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    # The window comes first, so that the join below can use its sort order.
+    current = b.select("*", *[_KINDS[kind][0](f"_v_{name}").over(within).alias(f"_c_{name}")
+                              for name, (kind, _) in specs.items()])
     # Every bucket has a totals row, so a left join keeps all rows; unlike an
     # inner join it adds no null filter below the shared input, which lets
     # Spark reuse one shuffle of that input for both branches.
-    joined = b.join(prior, [*by, "_bucket"], "left")
-    out = joined
+    out = current.join(prior, [*by, "_bucket"], "left")
+    if having is not None:
+        keyless = [F.col(c).isNull() for c in (*by, "_bucket")]
+        out = out.where(reduce(or_, keyless, F.col("_kept"))).drop("_kept")
     for name, (kind, _) in specs.items():
-        agg, combine = _KINDS[kind]
-        cur = agg(f"_v_{name}").over(within)
-        out = out.withColumn(name, combine(F.col(f"_p_{name}"), cur))
-    drop = ["_bucket"] + [f"_v_{n}" for n in specs] + [f"_p_{n}" for n in specs]
-    return out.drop(*drop)
+        out = out.withColumn(name, _KINDS[kind][1](F.col(f"_p_{name}"), F.col(f"_c_{name}")))
+    return out.drop("_bucket", *[f"_{x}_{name}" for name in specs for x in "vcp"])
 
 
 def ordered_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], bucket: Column,

@@ -290,20 +290,31 @@ def auth_failure_streaks(auth: DataFrame, results: DataFrame, min_failures: int
 
     Events without a result are ignored. A run and the success that ends it
     share the number of successes before them, which running totals count over time
-    buckets, so a port that authenticates all day is handled by many tasks.
+    buckets, so a port that authenticates all day is handled by many tasks. Ports with
+    fewer than ``min_failures`` failures in all have no run and are left out early.
     """
     named = [F.col(c) != "" for c in ("calling_station_id", "device_name", "nas_port_id")]
     wired = auth.where(~F.col("username").isin(PLACEHOLDER_USERS) & (F.col("access_service") != WIRELESS_SERVICE)
                        & named[0] & named[1] & named[2])
     port = ["mac", "switch", "port"]
-    events = distinct_events(wired.select(
+    # The totals' join needs these columns filled. Saying so here lets both of its sides read one shuffle.
+    events = wired.select(
         "event_id", "timestamp", normalize_mac("calling_station_id").alias("mac"),
-        F.lower("device_name").alias("switch"), F.col("nas_port_id").alias("port")))
-    tried = events.join(results.select("event_id", "passed", "failure_reason").distinct(), "event_id")
-    counted = running_totals(tried, port, [F.col("timestamp").asc(), F.col("event_id").asc()],
-                             time_bucket("timestamp", 86_400), {"_passes": ("sum", F.col("passed").cast("int"))})
+        F.lower("device_name").alias("switch"), F.col("nas_port_id").alias("port")).where(
+        "mac IS NOT NULL AND switch IS NOT NULL AND port IS NOT NULL")
+    outcomes = results.select("event_id", "passed", "failure_reason").repartition("event_id").distinct()
+    # Copies of an event share its port and day, so one shuffle by both serves the
+    # de-duplication and the running totals.
+    dated = events.join(outcomes, "event_id").withColumn("_day", time_bucket("timestamp", 86_400))
+    tried = distinct_events(dated.repartition(*port, "_day"))
     failed = F.when(~F.col("passed"), F.struct("timestamp", "event_id", "failure_reason"))
-    runs = counted.groupBy(*port, (F.col("_passes") - F.col("passed").cast("int")).alias("_run")).agg(
+    enough = F.col("_failures") >= min_failures
+    counted = running_totals(tried, port, [F.col("timestamp").asc(), F.col("event_id").asc()], F.col("_day"),
+                             {"_passes": ("sum", F.col("passed").cast("int")),
+                              "_failures": ("count", F.when(~F.col("passed"), 1))}, having=enough)
+    # A success that fewer failures precede ends no run.
+    runs = counted.where(~F.col("passed") | enough).groupBy(
+        *port, (F.col("_passes") - F.col("passed").cast("int")).alias("_run")).agg(
         F.min(failed).alias("_first"), F.max(failed).alias("_last"), F.count(failed).alias("failures"),
         F.max(F.when(F.col("passed"), F.col("timestamp"))).alias("recovered_at"))
     return runs.where(F.col("failures") >= min_failures).select(

@@ -53,3 +53,25 @@ def test_audit_scan_is_pruned_and_filtered(spark):
 def test_hot_key_lookups_are_broadcast(spark):
     plan = executed_plan(queries.auth_mac_enrichment(spark, BASE))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Joins as they are planned for tables that are too large for a broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def scans_and_shuffles(df) -> tuple[int, int]:
+    """How many there are in the plan as it ran, where repeated parts read the first one's shuffle."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan.count("FileScan"), len(re.findall(r"(?<!, )\bExchange ", plan))
+
+
+def test_failure_streaks_shuffle_each_table_once(spark, large_joins):
+    # Both tables by event, events by port and day, the days' totals twice, and the runs.
+    assert scans_and_shuffles(queries.auth_failure_streaks(spark, BASE)) == (2, 6)

@@ -96,6 +96,25 @@ def test_failure_streaks_end_at_a_success(spark):
         (*key, 1, at(0), at(7), 3, "why 9", at(9)), (*key, 6, at(100_000), at(200_000), 3, None, None)]
 
 
+def test_failure_streaks_of_odd_rows(spark):
+    def events(port, *steps):
+        return [({"event_id": i, "timestamp": None if s is None else at(s), "nas_port_id": port}, (i, ok, f"why {i}"))
+                for i, s, ok in steps]
+    found = [*events("once", (1, 0, False), (2, 5, True)),
+             *events("apart", (10, 0, False), (11, 5, True), (12, 90_000, False), (13, 90_001, None)),
+             *events("days", (20, 0, True), (21, 5, False), (22, 90_000, False), (23, 180_000, True), (24, 180_001, True)),
+             *events("undated", (30, None, False), (31, None, False), (32, None, True)),
+             *events("partly", (40, None, False), (41, 5, False), (42, 9, True))]
+    log = auth(spark, *[e for e, _ in found] * 2)
+    outcome = spark.createDataFrame([r for _, r in found] * 3, tables.AUTH_RESULTS)
+    key = ("AA:00:00:00:00:01", "kel-1")
+    assert rows(access.auth_failure_streaks(log, outcome)) == [
+        (*key, "days", 21, at(5), at(90_000), 2, "why 22", at(180_000)),
+        (*key, "partly", 40, None, at(5), 2, "why 41", at(9)), (*key, "undated", 30, None, None, 2, "why 31", None)]
+    assert [r.port for r in access.auth_failure_streaks(log, outcome, 1).where("failures = 1").collect()].count("apart") == 2
+    assert rows(access.auth_failure_streaks(log.limit(0), outcome)) == []
+
+
 TABLE_LINE = "  10  {}  DYNAMIC  {}"
 
 
