shared_outages: classify and de-duplicate probes once, and group only probes that bound an outage

Symptom: shared_outages wrote 122 MB and read 145 MB of shuffle data for 0.02 GB of input.
Evidence: every probe was read, classified and de-duplicated twice (31 MB each), because the join of the running totals filters nulls on one side only; nearly every ok probe was then sent on as a group of its own (20 MB).
Fix: down_times sets probes without a run or target apart before the running totals, so both sides of their join read one shuffle, and drops ok probes that follow another ok one before it groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 709 -> 548 s, shuffle 1.55 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 277 MB; at 6 GB of input CPU 2502 -> 1970 s, shuffle 10.57 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 0.97 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 840 -> 671 MB; with hot keys, at 1 GB of input CPU 718 -> 617 s, shuffle 1.55 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 277 MB.

@@ -211,11 +211,20 @@ def alert_log_by_day(alerts: DataFrame, bucket_seconds: int = 60) -> DataFrame:
 def down_times(probes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """(run_id, target, start, end) of each time a target was down: from a failed probe to the next
     ok one, or to the target's last probe. DNS errors say nothing about the path and are ignored."""
-    path = probes.where(F.col("status") != "dns_error")
-    counted = running_totals(path, KEY, [F.col("ts").asc(), F.col("probe_id").asc()], time_bucket("ts", bucket_seconds),
-                             {"_oks": ("sum", F.col("ok").cast("long"))})
-    # An ok probe ends the failures that follow the ok one before it.
-    runs = counted.groupBy(*KEY, (F.col("_oks") - F.col("ok").cast("long")).alias("_run")).agg(
+    path = probes.where(F.col("status") != "dns_error").withColumn("_b", time_bucket("ts", bucket_seconds))
+    order, oks = [F.col("ts").asc(), F.col("probe_id").asc()], F.col("ok").cast("long")
+    within = Window.partitionBy(*KEY, "_b").orderBy(*order)
+    # Running totals need a run and a target to go on from bucket to bucket. With the probes
+    # that lack one set apart, both sides of the totals' join read one shuffle.
+    named = F.col("run_id").isNotNull() & F.col("target").isNotNull()
+    again = F.col("ok") & F.lag("ok", 1, False).over(within)
+    counted = running_totals(path.where(named).withColumn("_again", again), KEY, order, F.col("_b"),
+                             {"_oks": ("sum", oks)})
+    unnamed = path.where(~named).withColumn("_again", F.lit(False)).withColumn(
+        "_oks", F.sum(oks).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # An ok probe ends the failures that follow the ok one before it; right after an ok one it ends none.
+    runs = counted.unionByName(unnamed).where("NOT _again").groupBy(
+        *KEY, (F.col("_oks") - oks).alias("_run")).agg(
         F.min(F.when(~F.col("ok"), F.col("ts"))).alias("start"), F.max("ts").alias("end"))
     return runs.where("start < end").select(*KEY, "start", "end")
 

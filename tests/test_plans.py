@@ -75,3 +75,8 @@ def scans_and_shuffles(df) -> tuple[int, int]:
 def test_failure_streaks_shuffle_each_table_once(spark, large_joins):
     # Both tables by event, events by port and day, the days' totals twice, and the runs.
     assert scans_and_shuffles(queries.auth_failure_streaks(spark, BASE)) == (2, 6)
+
+
+def test_shared_outages_classify_probes_once(spark, large_joins):
+    scans, _ = scans_and_shuffles(queries.shared_outages(spark, BASE))
+    assert scans == 1

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from netsift.plans import access, changes, cli, dhcp, endpoints, inventory, ledger, topology, traces
+from netsift.plans import access, changes, cli, dhcp, endpoints, inventory, ledger, probes, topology, traces
 from netsift.sources import tables
 from netsift.sources.input_files import csv_line, csv_records, read_csv_table, read_list, unique_csv_rows
 from netsift.sources.sinks import append_csv, read_appended_csv
@@ -115,6 +115,20 @@ def test_failure_streaks_of_odd_rows(spark):
     assert rows(access.auth_failure_streaks(log.limit(0), outcome)) == []
 
 
+def test_shared_outages_of_odd_rows(spark):
+    def target(name, first_id, *steps, run="r"):
+        return [{"run_id": run, "probe_id": first_id + i, "target": name, "ts": None if s is None else at(s),
+                 "return_code": int(not ok), "stdout": ""} for i, (s, ok) in enumerate(steps)]
+    found = [*target("a", 0, (0, True), (5, True), (10, False), (70, False), (130, True), (131, True), (140, False)),
+             *target("b", 10, (20, False), (30, True), (31, True), (65, False), (66, True), (None, False), (None, True)),
+             *target(None, 20, (1, True), (2, True), (25, False), (26, True), (90, False), (100, True), (200, True)),
+             *target("a", 30, (0, False), (9, True), run=None), *target("b", 40, (0, False), (9, True), run=None)]
+    found = table(spark, tables.PING_RESULTS, *found, *found)
+    assert sorted(rows(probes.shared_outages(probes.classify_probes(found)))) == [
+        ("r", at(20), at(30), 3, ["a", "b"]), ("r", at(65), at(66), 2, ["a", "b"]), ("r", at(90), at(130), 2, ["a"])]
+    assert rows(probes.shared_outages(probes.classify_probes(found.limit(0)))) == []
+
+
 TABLE_LINE = "  10  {}  DYNAMIC  {}"
 
 
