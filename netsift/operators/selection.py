auth_service_health: shuffle events and results once, by event

Symptom: auth_service_health wrote and read 203 MB of shuffle data for 0.07 GB of input.
Evidence: both tables were shuffled twice, by all columns to remove repeated deliveries (67 and 17 MB) and again by event for the join (70 and 19 MB).
Fix: the new operator distinct_dealt shuffles by the event alone and finds copies in sort order, which the join then uses as it is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 555 s, shuffle 2.21 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 2958 -> 2188 s, shuffle 13.19 -> 7.67 GB, spill 1.40 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 604 -> 526 s, shuffle 2.21 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -41,3 +41,14 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: i
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def distinct_dealt(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct rows, dealt to tasks by ``keys`` and sorted there by ``keys``, then the other columns.
+
+    A plain distinct shuffles by all columns and builds a hash table. Here a join or
+    window over ``keys`` can go on from the same shuffle and sort order.
+    """
+    columns = [*keys, *[c for c in df.columns if c not in keys]]
+    copies = Window.partitionBy(*columns).orderBy(*columns[:1])
+    return df.repartition(*keys).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from netsift.functions.macs import is_canonical_mac, normalize_mac
 from netsift.operators.joins import lookup
 from netsift.operators.ordering import ordered_positions, previous_values, running_totals, time_bucket
-from netsift.operators.selection import greatest_per_key
+from netsift.operators.selection import distinct_dealt, greatest_per_key
 
 NOT_FOUND = "Not Found"
 PLACEHOLDER_USERS = ["DUMMY", "ISEDUMMY"]
@@ -45,14 +45,15 @@ def window_start(as_of: str, days: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def distinct_events(auth: DataFrame) -> DataFrame:
+def distinct_events(auth: DataFrame, dealt_by: Sequence[str] | None = None) -> DataFrame:
     """One row per event_id.
 
     Repeated deliveries of an event are identical rows, so a whole-row
     distinct over the projected columns removes them with a hash aggregate
-    (combined map-side) instead of a sort-based first-value aggregate.
+    (combined map-side) instead of a sort-based first-value aggregate. With
+    ``dealt_by``, a later join or window over these columns uses the same shuffle.
     """
-    return auth.distinct()
+    return auth.distinct() if dealt_by is None else distinct_dealt(auth, dealt_by)
 
 
 def newest_first(df: DataFrame, name: str = "rank", bucket_seconds: int = 60) -> DataFrame:
@@ -329,8 +330,9 @@ def auth_service_health(auth: DataFrame, results: DataFrame) -> DataFrame:
 
     Percentiles are times that occur: the least that so many of them don't exceed.
     """
-    events = distinct_events(auth.select("event_id", "ise_node", "timestamp", "response_time"))
-    tried = events.join(results.select("event_id", "passed").distinct(), "event_id", "left")
+    events = distinct_events(auth.select("event_id", "ise_node", "timestamp", "response_time"), ["event_id"])
+    outcomes = distinct_dealt(results.select("event_id", "passed"), ["event_id"])
+    tried = events.join(outcomes, "event_id", "left")
     known = F.count("passed")
     timed = "FILTER (WHERE NOT isnan(response_time))"
     return tried.groupBy("ise_node", F.date_trunc("hour", "timestamp").alias("hour")).agg(

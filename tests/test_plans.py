@@ -80,3 +80,8 @@ def test_failure_streaks_shuffle_each_table_once(spark, large_joins):
 def test_shared_outages_classify_probes_once(spark, large_joins):
     scans, _ = scans_and_shuffles(queries.shared_outages(spark, BASE))
     assert scans == 1
+
+
+def test_service_health_shuffles_each_table_once(spark, large_joins):
+    # Both tables by event, and the hours' totals.
+    assert scans_and_shuffles(queries.auth_service_health(spark, BASE)) == (2, 3)

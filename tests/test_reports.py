@@ -115,6 +115,19 @@ def test_failure_streaks_of_odd_rows(spark):
     assert rows(access.auth_failure_streaks(log.limit(0), outcome)) == []
 
 
+def test_service_health_of_odd_rows(spark):
+    nan = float("nan")
+    found = [(1, "a", 0, 5.0), (2, "a", 9, 1.0), (3, "a", 10, None), (4, "a", 3_599, nan), (5, "a", 3_600, nan),
+             (6, None, 0, 2.0), (7, "b", 0, 1.0), (7, "b", 1, 1.0), (8, "b", 0, 4.0)]
+    log = auth(spark, *[{"event_id": i, "ise_node": n, "timestamp": at(s), "response_time": t} for i, n, s, t in found * 3])
+    outcome = spark.createDataFrame([(1, True, None), (2, False, "x"), (2, False, "y"), (3, None, None), (5, None, None),
+                                     (6, False, None), (7, True, None), (99, False, None)] * 2, tables.AUTH_RESULTS)
+    assert rows(access.auth_service_health(log, outcome)) == [
+        ("a", at(0), 4, 1, 50.0, 1.0, 5.0), ("a", at(3_600), 1, 0, None, None, None),
+        ("b", at(0), 3, 0, 0.0, 1.0, 4.0), (None, at(0), 1, 1, 100.0, 2.0, 2.0)]
+    assert rows(access.auth_service_health(log.limit(0), outcome)) == []
+
+
 def test_shared_outages_of_odd_rows(spark):
     def target(name, first_id, *steps, run="r"):
         return [{"run_id": run, "probe_id": first_id + i, "target": name, "ts": None if s is None else at(s),
