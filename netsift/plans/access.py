auth_failure_streaks: find copies of events in sort order instead of hash tables

Symptom: the data structures of the largest task of auth_failure_streaks peaked at 179 MB in all.
Evidence: each de-duplication built two hash tables of whole rows, and the running totals then sorted the same rows again.
Fix: both de-duplications use distinct_dealt, whose sort order the join by event and the running totals go on from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1411 -> 1022 s, shuffle 6.83 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.64 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 755 -> 604 MB; at 6 GB of input CPU 6504 -> 3455 s, shuffle 42.89 -> 15.81 GB, spill 3.41 -> 0.00 GB, read 7.32 -> 3.87 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1007 -> 503 MB; with hot keys, at 1 GB of input CPU 1527 -> 1035 s, shuffle 6.82 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.62 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 789 -> 638 MB.

@@ -303,11 +303,12 @@ def auth_failure_streaks(auth: DataFrame, results: DataFrame, min_failures: int
         "event_id", "timestamp", normalize_mac("calling_station_id").alias("mac"),
         F.lower("device_name").alias("switch"), F.col("nas_port_id").alias("port")).where(
         "mac IS NOT NULL AND switch IS NOT NULL AND port IS NOT NULL")
-    outcomes = results.select("event_id", "passed", "failure_reason").repartition("event_id").distinct()
-    # Copies of an event share its port and day, so one shuffle by both serves the
-    # de-duplication and the running totals.
-    dated = events.join(outcomes, "event_id").withColumn("_day", time_bucket("timestamp", 86_400))
-    tried = distinct_events(dated.repartition(*port, "_day"))
+    outcomes = distinct_dealt(results.select("event_id", "passed", "failure_reason"), ["event_id"])
+    # Copies of an event share its port and day, so one shuffle by both serves the de-duplication
+    # and the running totals. With the columns in this order, so does one sort.
+    tried = distinct_events(events.join(outcomes, "event_id").select(
+        *port, time_bucket("timestamp", 86_400).alias("_day"), "timestamp", "event_id", "passed", "failure_reason"),
+        [*port, "_day"])
     failed = F.when(~F.col("passed"), F.struct("timestamp", "event_id", "failure_reason"))
     enough = F.col("_failures") >= min_failures
     counted = running_totals(tried, port, [F.col("timestamp").asc(), F.col("event_id").asc()], F.col("_day"),
